@@ -11,8 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from encore.operators import artists as A
 from encore.operators import clean as C
 from encore.operators import load as L
+from encore.operators import maps as M
+from encore.sources import responses as R
 from encore.sources.tables import Tables
 
 
@@ -94,3 +97,148 @@ def assign_ids(spark: SparkSession, folder: str, start: int = 0) -> DataFrame:
 def venue_dedup_load(spark: SparkSession, folder: str) -> DataFrame:
     """Venues inserted into an empty store: one per key, first row wins."""
     return L.new_venues(_t(spark, folder).raw_venues)
+
+
+def key_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Store constraints checked on the raw inputs."""
+    from pyspark.sql import functions as F
+    from encore.operators.artists import resolve_names
+    from encore.sources.responses import chart_entries
+    t = _t(spark, folder)
+    entries = chart_entries(t.chart_responses).select("name")
+    names = entries.select(F.col("name").alias("artist")).distinct()
+    ids = resolve_names(names, t.search_responses).select(
+        F.col("artist").alias("name"), "artist_id")
+    return L.key_violations(t.raw_venues, entries.join(ids, "name", "left"))
+
+
+# Stored API responses.
+
+def chart_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranked name rows of the stored chart pages."""
+    return R.chart_entries(_t(spark, folder).chart_responses)
+
+
+def search_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranked catalog hits of the stored name searches."""
+    return R.search_hits(_t(spark, folder).search_responses)
+
+
+def catalog_lookups(spark: SparkSession, folder: str) -> DataFrame:
+    """One catalog record per artist id from the batch lookups."""
+    return R.catalog_lookups(_t(spark, folder).catalog_responses)
+
+
+def listener_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """One listener record per queried name."""
+    return R.listener_stats(_t(spark, folder).listener_responses)
+
+
+def poi_elements(spark: SparkSession, folder: str) -> DataFrame:
+    """Music-venue elements of the stored map responses."""
+    return R.poi_elements(_t(spark, folder).poi_responses)
+
+
+def map_venue_import(spark: SparkSession, folder: str) -> DataFrame:
+    """Map venues inserted into an empty store, each key once."""
+    t = _t(spark, folder)
+    return M.import_map_venues(t.poi_responses, t.areas).select(*M.MAP_VENUE_COLUMNS)
+
+
+def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-area and total counts of the map import."""
+    t = _t(spark, folder)
+    imported = M.import_map_venues(t.poi_responses, t.areas)
+    return M.ingest_report(t.poi_responses, imported)
+
+
+def venue_union(spark: SparkSession, folder: str) -> DataFrame:
+    """Scraped and map venues stacked in the legacy directory layout."""
+    t = _t(spark, folder)
+    return M.venue_union(C.ingest_raw_venues(t.raw_venues),
+                         M.import_map_venues(t.poi_responses, t.areas))
+
+
+# Artists and mentions.
+
+def event_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per act named in a venue's upcoming events."""
+    return A.event_mentions(_t(spark, folder).raw_venues).drop("genres")
+
+
+def distinct_mention_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Each mentioned act once, with mention and venue counts."""
+    return A.distinct_mention_names(A.event_mentions(_t(spark, folder).raw_venues))
+
+
+def fuzzy_resolve(spark: SparkSession, folder: str) -> DataFrame:
+    """Mentioned names resolved to catalog ids by name similarity."""
+    t = _t(spark, folder)
+    names = A.event_mentions(t.raw_venues).select("artist").distinct()
+    return A.resolve_names(names, t.search_responses).select(
+        "artist", "similarity", "accepted", "artist_id", "hit_name", "url", "followers", "genres")
+
+
+def follower_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Resolved mention names with follower counts filled from the catalog."""
+    from pyspark.sql import functions as F
+    t = _t(spark, folder)
+    names = A.event_mentions(t.raw_venues).select("artist").distinct()
+    accepted = A.resolve_names(names, t.search_responses).where(F.col("accepted"))
+    filled = A.backfill_followers(accepted, t.catalog_responses)
+    return filled.select("artist", "artist_id", "followers", "genres", "updated")
+
+
+def chart_artist_discovery(spark: SparkSession, folder: str) -> DataFrame:
+    """New artists found in the regional charts."""
+    t = _t(spark, folder)
+    return A.discover_chart_artists(t.chart_responses, t.areas)
+
+
+def artist_database_build(spark: SparkSession, folder: str) -> DataFrame:
+    """The artist store: discovered, resolved, backfilled and tiered."""
+    t = _t(spark, folder)
+    return A.build_artists(t.chart_responses, t.search_responses, t.catalog_responses, t.areas).select(
+        "name", "area", "country", "geo_confidence", "spotify_id", "spotify_name", "spotify_url",
+        "spotify_followers", "genres", "tier", "tier_source")
+
+
+def artist_tiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Audience metric and follower tier of each stored artist."""
+    t = _t(spark, folder)
+    built = A.build_artists(t.chart_responses, t.search_responses, t.catalog_responses, t.areas)
+    return built.select("name", "metric", "tier_source", "tier")
+
+
+def tier_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Artists per follower tier."""
+    t = _t(spark, folder)
+    built = A.build_artists(t.chart_responses, t.search_responses, t.catalog_responses, t.areas)
+    return A.tier_counts(built)
+
+
+def genre_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Genre agreement grade of each mention."""
+    t = _t(spark, folder)
+    v = A.validate_mentions(A.event_mentions(t.raw_venues), t.search_responses, t.listener_responses)
+    return v.select("ord", "position", "matched_genres", "genre_overlap_count", "validation")
+
+
+def venue_artist_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Venue-artist pairs with catalog match, listener data and genre grade."""
+    t = _t(spark, folder)
+    v = A.validate_mentions(A.event_mentions(t.raw_venues), t.search_responses, t.listener_responses)
+    return v.drop("accepted")
+
+
+def validation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals of the mention validation."""
+    t = _t(spark, folder)
+    v = A.validate_mentions(A.event_mentions(t.raw_venues), t.search_responses, t.listener_responses)
+    return A.validation_report(v)
+
+
+def mention_venue_link(spark: SparkSession, folder: str) -> DataFrame:
+    """Mentions with the ids of venues of the same exact name."""
+    t = _t(spark, folder)
+    return A.link_mentions_to_venues(A.event_mentions(t.raw_venues), L.new_venues(t.raw_venues))

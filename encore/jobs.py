@@ -15,6 +15,8 @@ from encore.operators import artists as A
 from encore.operators import clean as C
 from encore.operators import load as L
 from encore.operators import maps as M
+from encore.operators import signals as S
+from encore.operators import spatial as G
 from encore.sources import responses as R
 from encore.sources.tables import Tables
 
@@ -242,3 +244,111 @@ def mention_venue_link(spark: SparkSession, folder: str) -> DataFrame:
     """Mentions with the ids of venues of the same exact name."""
     t = _t(spark, folder)
     return A.link_mentions_to_venues(A.event_mentions(t.raw_venues), L.new_venues(t.raw_venues))
+
+
+# Ticketing flags and contact details.
+
+def domain_blocklist(spark: SparkSession, folder: str) -> DataFrame:
+    """Website host and ticket-seller domain evidence."""
+    return S.domain_blocklist(_t(spark, folder).raw_venues)
+
+
+def homepage_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """Ticketing signal of each stored site homepage."""
+    return S.homepage_signals(_t(spark, folder).web_pages)
+
+
+def ticketing_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Full flag pass over every venue row."""
+    t = _t(spark, folder)
+    return S.ticketing_evidence(t.raw_venues, t.web_pages)
+
+
+def ticketing_refresh_unflagged(spark: SparkSession, folder: str) -> DataFrame:
+    """Flag pass that evaluates only unflagged rows, starting from a store
+    flagged without homepage evidence."""
+    t = _t(spark, folder)
+    store = S.ticketing_evidence(t.raw_venues, None)
+    unflagged = t.raw_venues.join(store.where("NOT flagged").select("ord"), "ord", "left_semi")
+    return S.refresh_unflagged(store, S.ticketing_evidence(unflagged, t.web_pages))
+
+
+def _site_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return S.site_pages_ok(_t(spark, folder).web_pages)
+
+
+def email_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """First plausible email on each stored site page."""
+    return S.page_contacts(_site_rows(spark, folder)).select("ord", "email")
+
+
+def year_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Founding year stated on each stored site page."""
+    return S.page_contacts(_site_rows(spark, folder)).select("ord", "year_established")
+
+
+def owner_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """Named owner on each stored site page."""
+    return S.page_contacts(_site_rows(spark, folder)).select("ord", "owner", "owner_confidence")
+
+
+def site_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each website's stored contact pages in order."""
+    t = _t(spark, folder)
+    return S.site_pages(t.raw_venues, t.web_pages)
+
+
+def website_contact_enrichment(spark: SparkSession, folder: str) -> DataFrame:
+    """Email, founding year and owner per venue from its site pages."""
+    t = _t(spark, folder)
+    return S.contact_enrichment(t.raw_venues, t.web_pages)
+
+
+# Locations and buildings.
+
+def geocode_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Coordinates of each venue address key."""
+    t = _t(spark, folder)
+    return G.geocode_lookup(t.raw_venues, t.geocodes)
+
+
+def footprint_area(spark: SparkSession, folder: str) -> DataFrame:
+    """Planar floor area of every stored building."""
+    return G.building_areas(_t(spark, folder).buildings)
+
+
+def _pairs(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return G.nearby_pairs(G.located_venues(t.raw_venues, t.geocodes), t.buildings)
+
+
+def building_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Buildings near each located venue, at the first radius with any."""
+    return G.building_candidates(_pairs(spark, folder)).select("ord", "building_id", "radius_m")
+
+
+def building_match(spark: SparkSession, folder: str) -> DataFrame:
+    """The building each located venue occupies."""
+    return G.building_match(G.building_candidates(_pairs(spark, folder)))
+
+
+def multi_tenant(spark: SparkSession, folder: str) -> DataFrame:
+    """Matched buildings with raw and adjusted areas and the shared flag."""
+    t = _t(spark, folder)
+    fp = G.matched_footprints(G.located_venues(t.raw_venues, t.geocodes), t.buildings)
+    return fp.select("ord", "raw_area_sqft", "adj_area_sqft", "multi_tenant")
+
+
+def heuristic_capacity(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule-of-thumb capacity from usable area, floors and type."""
+    from pyspark.sql import functions as F
+    t = _t(spark, folder)
+    fp = G.matched_footprints(G.located_venues(t.raw_venues, t.geocodes), t.buildings)
+    return fp.select("ord", G.heuristic_capacity_expr(
+        F.col("adj_area_sqft"), F.col("levels"), F.col("venue_type")).alias("heuristic_capacity"))
+
+
+def venue_footprints(spark: SparkSession, folder: str) -> DataFrame:
+    """The footprint store computed from an empty start."""
+    t = _t(spark, folder)
+    return G.refresh_footprints(G.located_venues(t.raw_venues, t.geocodes), t.buildings)

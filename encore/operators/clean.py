@@ -69,13 +69,8 @@ def known_capacity(raw: DataFrame) -> DataFrame:
     return raw.select("ord", known_capacity_expr("capacity").alias("capacity_known"))
 
 
-def venue_type_expr(categories: Column | str = "categories",
-                    description: Column | str = "description",
-                    keywords=rules.VENUE_TYPE_KEYWORDS) -> Column:
-    """First venue type whose keyword occurs in categories + description."""
-    def text(c):
-        return F.when(is_null_token(c), F.lit("")).otherwise(F.lower(col(c)))
-    blob = F.concat(text(categories), F.lit(" "), text(description))
+def venue_type_of(blob: Column, keywords=rules.VENUE_TYPE_KEYWORDS) -> Column:
+    """First venue type with a keyword inside ``blob`` (already lowercased)."""
     expr = None
     for vtype, words in keywords:
         cond = None
@@ -85,23 +80,44 @@ def venue_type_expr(categories: Column | str = "categories",
     return expr.otherwise(rules.DEFAULT_VENUE_TYPE)
 
 
+def type_blob_expr(categories: Column | str = "categories",
+                   description: Column | str = "description") -> Column:
+    """Lowercased categories, a space, lowercased description (null tokens
+    count as empty)."""
+    def text(c):
+        return F.when(is_null_token(c), F.lit("")).otherwise(F.lower(col(c)))
+    return F.concat(text(categories), F.lit(" "), text(description))
+
+
+def with_venue_type(df: DataFrame, name: str = "venue_type") -> DataFrame:
+    """Add the venue type from keywords in categories and description."""
+    staged = df.withColumn("_type_blob", type_blob_expr())
+    return staged.withColumn(name, venue_type_of(F.col("_type_blob"))).drop("_type_blob")
+
+
 def classify_venues(raw: DataFrame) -> DataFrame:
-    return raw.select("ord", venue_type_expr().alias("venue_type"))
+    return with_venue_type(raw.select("ord", "categories", "description")).select("ord", "venue_type")
 
 
-def capacity_hint_expr(description: Column | str = "description",
+def capacity_hint_expr(description: Column | str = "_desc",
                        patterns=rules.CAPACITY_PATTERNS) -> Column:
     """Largest number from 20 to 30,000 among all matches of the capacity
-    phrases.  Numbers are not checked for digit boundaries."""
-    d = clean(description)
+    phrases in a cleaned description.  Numbers are not checked for digit
+    boundaries."""
+    d = col(description)
     found = F.concat(*[F.regexp_extract_all(d, F.lit(p), 1) for p in patterns])
     nums = F.transform(found, lambda x: x.cast("long"))
     ok = F.filter(nums, lambda n: (n >= rules.CAPACITY_HINT_MIN) & (n <= rules.CAPACITY_HINT_MAX))
     return F.array_max(ok)
 
 
+def with_capacity_hint(df: DataFrame, name: str = "capacity_hint") -> DataFrame:
+    staged = df.withColumn("_desc", clean("description"))
+    return staged.withColumn(name, capacity_hint_expr(F.col("_desc"))).drop("_desc")
+
+
 def capacity_hints(raw: DataFrame) -> DataFrame:
-    return raw.select("ord", capacity_hint_expr().alias("capacity_hint"))
+    return with_capacity_hint(raw.select("ord", "description")).select("ord", "capacity_hint")
 
 
 def feature_columns() -> list[Column]:
@@ -127,47 +143,58 @@ def venue_features(raw: DataFrame) -> DataFrame:
     return raw.select("ord", *feature_columns())
 
 
-def province_name_expr(region: Column | str) -> Column:
+def province_name_of(region: Column) -> Column:
     """Canadian codes (and two aliases) in any case become full names; other
-    values pass unchanged; missing gives ''."""
-    r = clean(region)
+    values pass unchanged; missing gives ''.  ``region`` is cleaned text."""
     m = F.create_map(*[F.lit(x) for kv in rules.PROVINCE_NAMES.items() for x in kv])
-    return F.coalesce(F.try_element_at(m, F.upper(r)), r, F.lit(""))
+    return F.coalesce(F.try_element_at(m, F.upper(region)), region, F.lit(""))
 
 
-def country_expr(region: Column | str) -> Column:
+def province_name_expr(region: Column | str) -> Column:
+    return province_name_of(clean(region))
+
+
+def country_of(region: Column) -> Column:
     """'CA' for Canadian codes or English names (any case), 'US' for any
-    other region, NULL when missing."""
-    r = clean(region)
-    ca = F.upper(r).isin(rules.CANADA_CODES) | F.lower(r).isin(rules.CANADA_NAMES)
-    return F.when(r.isNull(), F.lit(None).cast("string")).when(ca, "CA").otherwise("US")
+    other region, NULL when missing.  ``region`` is cleaned text."""
+    ca = F.upper(region).isin(rules.CANADA_CODES) | F.lower(region).isin(rules.CANADA_NAMES)
+    return F.when(region.isNull(), F.lit(None).cast("string")).when(ca, "CA").otherwise("US")
 
 
-def search_province_expr() -> Column:
-    """Province of a venue row: the search region when given, else the
-    page's province, as a full name ('' when both are missing)."""
-    src = province_name_expr("source_province_search")
-    return F.when(src != "", src).otherwise(province_name_expr("state_province"))
+def country_expr(region: Column | str) -> Column:
+    return country_of(clean(region))
 
 
-def region_country(raw: DataFrame) -> DataFrame:
-    return raw.select("ord", country_expr("state_province").alias("country"),
-                      province_name_expr("state_province").alias("province_name"))
+def with_province(df: DataFrame, name: str = "province") -> DataFrame:
+    """Add the venue's province: the search region when given, else the
+    page's province, as a full name ('' when both are missing)."""
+    staged = (df.withColumn("_src", province_name_expr("source_province_search"))
+              .withColumn("_st", province_name_expr("state_province")))
+    return staged.withColumn(name, F.when(F.col("_src") != "", F.col("_src")).otherwise(F.col("_st"))) \
+        .drop("_src", "_st")
 
 
-def address_key_expr(country: str = "Canada") -> Column:
-    """Geocoding key: address, then city and province unless already in the
-    address, then the country.  Missing parts are left out."""
-    addr = clean("address")
-    city = clean("city")
-    prov = search_province_expr()
+def region_country(raw: DataFrame) -> DataFrame:
+    r = raw.select("ord", clean("state_province").alias("_r"))
+    return r.select("ord", country_of(F.col("_r")).alias("country"),
+                    province_name_of(F.col("_r")).alias("province_name"))
+
+
+def with_address_key(df: DataFrame, name: str = "address_key", country: str = "Canada") -> DataFrame:
+    """Add the geocoding key: address, then city and province unless already
+    in the address, then the country.  Missing parts are left out; no key
+    without an address."""
+    staged = with_province(df.withColumn("_addr", clean("address")).withColumn("_city", clean("city")),
+                           "_prov")
+    addr, city, prov = F.col("_addr"), F.col("_city"), F.col("_prov")
     city_part = F.when(city.isNotNull() & ~F.lower(addr).contains(F.lower(city)), city)
     prov_part = F.when((prov != "") & ~addr.contains(prov), prov)
-    return F.when(addr.isNotNull(), F.concat_ws(", ", addr, city_part, prov_part, F.lit(country)))
+    key = F.when(addr.isNotNull(), F.concat_ws(", ", addr, city_part, prov_part, F.lit(country)))
+    return staged.withColumn(name, key).drop("_addr", "_city", "_prov")
 
 
 def address_keys(raw: DataFrame, country: str = "Canada") -> DataFrame:
-    return (raw.select("ord", address_key_expr(country).alias("address_key"))
+    return (with_address_key(raw, country=country).select("ord", "address_key")
             .where(F.col("address_key").isNotNull()))
 
 

@@ -161,6 +161,9 @@ OWNER_PATTERNS = [
 EARLIEST_YEAR = 1700
 AS_OF_YEAR = 2026
 
+# Venues whose websites are searched for contact details, by upper capacity bound.
+TOP_VENUES = 200
+
 # Follower tiers: half-open [low, high) buckets.
 ARTIST_TIERS = [
     ("10k-25k", 10_000, 25_000),

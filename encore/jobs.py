@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.operators import artists as A
+from encore.operators import capacity as K
+from encore.operators import model as MD
 from encore.operators import clean as C
 from encore.operators import load as L
 from encore.operators import maps as M
@@ -352,3 +354,125 @@ def venue_footprints(spark: SparkSession, folder: str) -> DataFrame:
     """The footprint store computed from an empty start."""
     t = _t(spark, folder)
     return G.refresh_footprints(G.located_venues(t.raw_venues, t.geocodes), t.buildings)
+
+
+# Capacity estimation.
+
+QUANTILE_ROUNDS = 50
+
+
+def _light_frame(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows with province, type and known capacity only (no location)."""
+    from pyspark.sql import functions as F
+    from encore.operators.clean import known_capacity_expr, type_blob_expr, venue_type_of, with_province
+    raw = _t(spark, folder).raw_venues
+    base = raw.select("ord", "source_province_search", "state_province",
+                      venue_type_of(type_blob_expr()).alias("venue_type"),
+                      known_capacity_expr("capacity").alias("capacity_known"))
+    return with_province(base).select("ord", "province", "venue_type", "capacity_known")
+
+
+def _frame(spark: SparkSession, folder: str, persist: bool = True) -> DataFrame:
+    """The estimator's venue frame, checkpointed to the shared folder when it
+    feeds several steps, so they do not recompute the spatial join."""
+    from encore.session import checkpoint_root
+    t = _t(spark, folder)
+    frame = K.venue_frame(t.raw_venues, t.geocodes, t.buildings)
+    if persist:
+        checkpoint_root(spark)
+        frame = frame.checkpoint()
+    return frame
+
+
+def capacity_medians(spark: SparkSession, folder: str) -> DataFrame:
+    """Median known capacity by (province, type), by type and overall."""
+    return K.capacity_medians(_light_frame(spark, folder))
+
+
+def top_provinces(spark: SparkSession, folder: str) -> DataFrame:
+    """The 15 provinces with the most venue rows."""
+    return K.top_provinces(_light_frame(spark, folder))
+
+
+def training_trim(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows the capacity model trains on, with their capacity."""
+    from pyspark.sql import functions as F
+    return K.training_rows(_frame(spark, folder, persist=False)).select(
+        "ord", F.col("capacity_known").alias("capacity"))
+
+
+def _rule_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    frame = _frame(spark, folder)
+    return K.estimate_cascade(frame, K.capacity_medians(frame))
+
+
+ESTIMATE_COLUMNS = ["ord", "estimate", "low", "high", "method", "confidence"]
+
+
+def rule_capacity_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimates from the non-model rules in priority order."""
+    return _rule_estimates(spark, folder).select(*ESTIMATE_COLUMNS)
+
+
+def estimation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Venues located, measured, multi-tenant and estimated per method."""
+    return K.estimation_report(_rule_estimates(spark, folder))
+
+
+def top_venues(spark: SparkSession, folder: str) -> DataFrame:
+    """The 200 venues with a website and the highest upper bound."""
+    return K.top_by_high(_rule_estimates(spark, folder))
+
+
+def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Model features of every venue, categories encoded as seen in training."""
+    frame = _frame(spark, folder)
+    return MD.feature_matrix(frame, K.training_rows(frame))
+
+
+def _models(spark: SparkSession, folder: str, quantiles: bool = True, point: bool = True):
+    frame = _frame(spark, folder)
+    models = MD.fit_models(K.training_rows(frame), quantile_rounds=QUANTILE_ROUNDS,
+                           quantiles=quantiles, point=point)
+    return frame, models
+
+
+def capacity_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted capacity of every venue with a footprint."""
+    frame, models = _models(spark, folder, quantiles=False)
+    return MD.predict_point(models, frame)
+
+
+def capacity_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """10th and 90th percentile capacity of every venue with a footprint."""
+    frame, models = _models(spark, folder, point=False)
+    return MD.predict_quantiles(models, frame)
+
+
+def model_cv(spark: SparkSession, folder: str) -> DataFrame:
+    """Cross-validated RMSE, MAPE and R squared of the capacity model."""
+    frame = _frame(spark, folder)
+    return MD.cross_validate(K.training_rows(frame))
+
+
+def model_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Guarded estimate and bounds from the model predictions."""
+    frame, models = _models(spark, folder)
+    return MD.model_intervals(models, frame)
+
+
+def _estimates(spark: SparkSession, folder: str) -> DataFrame:
+    frame, models = _models(spark, folder)
+    return K.estimate_cascade(frame, K.capacity_medians(frame), MD.model_intervals(models, frame))
+
+
+def capacity_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """The full cascade: known, model, heuristic, hint, medians or unable."""
+    return _estimates(spark, folder).select(*ESTIMATE_COLUMNS)
+
+
+def capacity_estimation_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole estimation job: the estimated venue table, written to the
+    shared folder and read back, with location, footprint and estimates."""
+    from encore.plans import estimation
+    return estimation.run(spark, _t(spark, folder), quantile_rounds=QUANTILE_ROUNDS).venues

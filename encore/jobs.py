@@ -19,6 +19,7 @@ from encore.operators import load as L
 from encore.operators import maps as M
 from encore.operators import signals as S
 from encore.operators import spatial as G
+from encore.sources import pages as P
 from encore.sources import responses as R
 from encore.sources.tables import Tables
 
@@ -476,3 +477,52 @@ def capacity_estimation_run(spark: SparkSession, folder: str) -> DataFrame:
     shared folder and read back, with location, footprint and estimates."""
     from encore.plans import estimation
     return estimation.run(spark, _t(spark, folder), quantile_rounds=QUANTILE_ROUNDS).venues
+
+
+# Crawl pages.
+
+def reject_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed crawl pages set aside with a short reason."""
+    return P.reject_records(_t(spark, folder).web_pages)
+
+
+def page_cutoff(spark: SparkSession, folder: str) -> DataFrame:
+    """Result and listing pages kept before paging stops."""
+    return P.page_cutoff(_t(spark, folder).web_pages)
+
+
+def result_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct profile links of the result pages, as first seen."""
+    return P.result_links(_t(spark, folder).web_pages)
+
+
+def crawl_resume(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile links not yet among the scraped venue rows."""
+    t = _t(spark, folder)
+    return P.unseen_links(t.web_pages, P.seen_profile_keys(t.raw_venues))
+
+
+def work_caps(spark: SparkSession, folder: str, n: int = 0) -> DataFrame:
+    """First ``n`` unseen links per region (0 keeps all)."""
+    return P.work_caps(crawl_resume(spark, folder), n)
+
+
+def listing_leads(spark: SparkSession, folder: str) -> DataFrame:
+    """Business leads from the listing pages, one per name and phone."""
+    return P.listing_leads(_t(spark, folder).web_pages)
+
+
+def directory_leads(spark: SparkSession, folder: str) -> DataFrame:
+    """Venue leads from the directory pages, one per map link."""
+    return P.directory_leads(_t(spark, folder).web_pages)
+
+
+def profile_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """21-column raw venue rows from the stored profile pages."""
+    return P.profile_extract(_t(spark, folder).web_pages)
+
+
+def profile_crawl_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole crawl: new raw venue rows from unseen profile links."""
+    from encore.plans import crawl
+    return crawl.run(spark, _t(spark, folder)).new_rows

@@ -526,3 +526,19 @@ def profile_crawl_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Whole crawl: new raw venue rows from unseen profile links."""
     from encore.plans import crawl
     return crawl.run(spark, _t(spark, folder)).new_rows
+
+
+# Streaming loads.
+
+def venue_stream_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming venue load over the raw venue files, run until caught up."""
+    from encore.streaming import loads
+    # The file source reads folders or globs; a one-character class makes
+    # the table's single file a glob that matches only itself.
+    return loads.venue_stream_load(spark, f"{folder.rstrip('/')}/raw_venues.parque[t]", base_path=folder)
+
+
+def page_signal_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming homepage scan over the fetched page files, run until caught up."""
+    from encore.streaming import loads
+    return loads.page_signal_stream(spark, f"{folder.rstrip('/')}/web_pages.parque[t]", base_path=folder)

@@ -233,7 +233,8 @@ def venue_artist_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Venue-artist pairs with catalog match, listener data and genre grade."""
     t = _t(spark, folder)
     v = A.validate_mentions(A.event_mentions(t.raw_venues), t.search_responses, t.listener_responses)
-    return v.drop("accepted")
+    return v.select("ord", "position", "venue_name", "artist", "spotify_name", "name_similarity",
+                    "lastfm_listeners", "matched_genres", "genre_overlap_count", "validation")
 
 
 def validation_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -542,3 +543,96 @@ def page_signal_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming homepage scan over the fetched page files, run until caught up."""
     from encore.streaming import loads
     return loads.page_signal_stream(spark, f"{folder.rstrip('/')}/web_pages.parque[t]", base_path=folder)
+
+
+# Stores, whole builds and delivery.
+
+def _pairs(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return A.validate_mentions(A.event_mentions(t.raw_venues), t.search_responses, t.listener_responses)
+
+
+def venue_database_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole venue build: estimated venues and pairs loaded, ticketing
+    flagged, contacts filled for the largest venues; returns the store."""
+    from encore.plans import estimation, venue_build
+    t = _t(spark, folder)
+    est = estimation.run(spark, t, quantile_rounds=QUANTILE_ROUNDS)
+    built = venue_build.run(spark, t, est.venues, _pairs(spark, folder))
+    return built.venues
+
+
+def directory_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """Legacy directory: stacked venues with dense ids (mentions linked)."""
+    from encore.plans import directory
+    t = _t(spark, folder)
+    d = directory.rebuild(spark, C.ingest_raw_venues(t.raw_venues),
+                          M.import_map_venues(t.poi_responses, t.areas), t.raw_venues)
+    return d.venues
+
+
+def table_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline counts of the venue and artist stores."""
+    from encore.operators import store as ST
+    t = _t(spark, folder)
+    return ST.table_stats(L.new_venues(t.raw_venues), S.ticketing_evidence(t.raw_venues, t.web_pages),
+                          A.discover_chart_artists(t.chart_responses, t.areas))
+
+
+def venue_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge of later venue rows into a store loaded from the earlier half:
+    new keys inserted, changed fields updated with a new time."""
+    import datetime as dt
+    from pyspark.sql import functions as F
+    from encore.operators import store as ST
+    t = _t(spark, folder)
+    raw = t.raw_venues
+    cut = raw.agg(F.percentile("ord", 0.5)).first()[0]
+    fields = ["name", "city", "region", "country"]
+    first_load = L.conform_venue_rows(raw.where(F.col("ord") <= cut))
+    store = ST.insert_new(first_load, None, "venue_key", dt.datetime(2026, 1, 1), ST.VENUE_STORE_COLUMNS)
+    later = L.first_by(L.conform_venue_rows(raw.where(F.col("ord") > cut)), ["venue_key"], ["ord"],
+                       ["venue_key", "ord"] + fields)
+    merged = ST.upsert(store, later, "venue_key", fields, dt.datetime(2026, 2, 1), ST.VENUE_STORE_COLUMNS)
+    return merged.select("id", "venue_key", "ord", *fields, "created_at", "updated_at")
+
+
+def run_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Run log of a venue load and its rerun (which writes nothing)."""
+    import datetime as dt
+    from encore.operators import store as ST
+    from encore.session import scratch_path
+    t = _t(spark, folder)
+    log = ST.RunLog("venues")
+    path = scratch_path(spark, "venue-store")
+    rows = L.conform_venue_rows(t.raw_venues)
+    as_of = dt.datetime(2026, 1, 1)
+
+    def first():
+        new = ST.insert_new(rows, None, "venue_key", as_of, ST.VENUE_STORE_COLUMNS)
+        new.write.mode("errorifexists").parquet(path)
+        return spark.read.parquet(path).count()
+
+    def again():
+        new = ST.insert_new(rows, spark.read.parquet(path), "venue_key", as_of, ST.VENUE_STORE_COLUMNS)
+        return new.count()
+
+    log.step("raw_venues", first, rows_in=t.raw_venues, notes="first load")
+    log.step("raw_venues", again, rows_in=t.raw_venues, notes="rerun")
+    return log.to_df(spark)
+
+
+def handoff_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole build delivered: venue, artist and run-log tables written in
+    fixed column order; returns the venue delivery table."""
+    from encore.operators import store as ST
+    from encore.plans import estimation, venue_build
+    from encore.session import scratch_path
+    t = _t(spark, folder)
+    est = estimation.run(spark, t, quantile_rounds=QUANTILE_ROUNDS)
+    built = venue_build.run(spark, t, est.venues, _pairs(spark, folder))
+    artists = A.build_artists(t.chart_responses, t.search_responses, t.catalog_responses, t.areas)
+    paths = ST.export_tables(built.venues, built.artists.unionByName(
+        ST.typed(artists, ST.ARTIST_EXPORT_COLUMNS), allowMissingColumns=True), built.runs,
+        scratch_path(spark, "handoff"))
+    return spark.read.parquet(paths["venues"])

@@ -162,10 +162,13 @@ def validate_mentions(mentions: DataFrame, searches: DataFrame, listeners: DataF
 
     Names are resolved once each (distinct, then joined back)."""
     names = mentions.select("artist").distinct()
-    resolved = resolve_names(names, searches).select("artist", "similarity", "accepted", "hit_name")
+    resolved = resolve_names(names, searches).select(
+        "artist", "similarity", "accepted", "hit_name", F.col("artist_id").alias("spotify_id"),
+        F.col("url").alias("spotify_url"), F.col("followers").alias("spotify_followers"),
+        F.col("genres").alias("spotify_genres"))
     stats = R.listener_stats(listeners).where("matched").select(
         F.col("query").alias("artist"), F.col("listeners").alias("lastfm_listeners"),
-        F.col("tags").alias("lastfm_tags"))
+        F.col("playcount").alias("lastfm_playcount"), F.col("tags").alias("lastfm_tags"))
     per_name = resolved.join(stats, "artist", "left")
     j = mentions.join(per_name, "artist", "left")
     vg = venue_genres_expr("genres")
@@ -178,10 +181,11 @@ def validate_mentions(mentions: DataFrame, searches: DataFrame, listeners: DataF
     return j.select(
         "ord", "position", "venue_name", "artist",
         F.col("hit_name").alias("spotify_name"), F.col("similarity").alias("name_similarity"),
-        "lastfm_listeners",
+        "lastfm_listeners", "lastfm_playcount",
         F.when(has_record, F.array_join(matched, ", ")).otherwise(F.lit("")).alias("matched_genres"),
         F.when(has_record, F.size(matched)).otherwise(F.lit(0)).cast("int").alias("genre_overlap_count"),
-        validation.alias("validation"), "accepted")
+        validation.alias("validation"), "accepted", "spotify_id", "spotify_url", "spotify_followers",
+        "spotify_genres", F.col("lastfm_tags"))
 
 
 def validation_report(validated: DataFrame) -> DataFrame:
@@ -200,3 +204,34 @@ def link_mentions_to_venues(mentions: DataFrame, venues: DataFrame) -> DataFrame
     shared by several venues yields one row per venue."""
     v = venues.select(F.col("name").alias("venue_name"), F.col("id").alias("venue_id"))
     return mentions.join(v, "venue_name", "left").select("ord", "position", "artist", "venue_id")
+
+
+PAIR_ARTIST_COLUMNS = ["name", "spotify_id", "spotify_name", "spotify_url", "spotify_followers", "genres",
+                       "lastfm_listeners", "lastfm_playcount", "lastfm_tags", "source_venue_name",
+                       "country", "geo_confidence", "source", "ord", "position"]
+
+
+def artists_from_pairs(validated: DataFrame, country: str = "CA", source: str = "venue_pairs") -> DataFrame:
+    """Artist store rows from venue-artist pairs: the scraped name, else the
+    catalog name (rows with neither are dropped); catalog id, counts and
+    tags as matched.  ``ord`` and ``position`` give the pair order."""
+    name = F.coalesce(F.col("artist"), F.col("spotify_name"))
+    return validated.where(name.isNotNull()).select(
+        name.alias("name"), F.when(F.col("accepted"), F.col("spotify_id")).alias("spotify_id"),
+        "spotify_name", "spotify_url", "spotify_followers", F.col("spotify_genres").alias("genres"),
+        "lastfm_listeners", "lastfm_playcount", "lastfm_tags",
+        F.col("venue_name").alias("source_venue_name"), F.lit(country).alias("country"),
+        F.lit("low").alias("geo_confidence"), F.lit(source).alias("source"),
+        "ord", "position")
+
+
+def new_artists(rows: DataFrame, store: DataFrame | None = None) -> DataFrame:
+    """First row of each (name, id) pair not yet stored; names compare
+    case-sensitively and missing ids are equal to each other."""
+    keyed = rows.withColumn("_id_key", F.coalesce(F.col("spotify_id"), F.lit("\u0000none")))
+    order = ["ord", "position"] if "position" in keyed.columns else ["ord"]
+    firsts = first_by(keyed, ["name", "_id_key"], order, [c for c in keyed.columns])
+    if store is not None:
+        s = store.select("name", F.coalesce(F.col("spotify_id"), F.lit("\u0000none")).alias("_id_key"))
+        firsts = firsts.join(s, ["name", "_id_key"], "left_anti")
+    return firsts.drop("_id_key")

@@ -29,7 +29,7 @@ def first_by(df: DataFrame, keys: list[str], order: list[str], values: list[str]
 
 
 def assign_dense_ids(df: DataFrame, order_col: str = "ord", start: int | Column = 0,
-                     id_col: str = "id", buckets: int | None = None) -> DataFrame:
+                     id_col: str = "id", buckets: int | None = None, then: tuple[str, ...] = ()) -> DataFrame:
     """Dense ids ``start + 1, start + 2, ...`` in ``order_col`` order.
 
     A global ``row_number()`` would pull every row into one task.  Instead
@@ -38,8 +38,8 @@ def assign_dense_ids(df: DataFrame, order_col: str = "ord", start: int | Column
     range, and each range is offset by the counts of the ranges before it.
     The count table has one row per range, so joining it back is a
     broadcast of known, small size.  Boundaries are literals in the plan, so
-    a recomputed task numbers its rows the same way.  ``order_col`` must be
-    unique.
+    a recomputed task numbers its rows the same way.  ``order_col``, with
+    the ``then`` columns as tie-breakers, must be unique.
     """
     spark = df.sparkSession
     if buckets is None:
@@ -58,7 +58,7 @@ def assign_dense_ids(df: DataFrame, order_col: str = "ord", start: int | Column
         (F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("_offset"))
     offsets = offsets.select("_bucket", F.coalesce("_offset", F.lit(0)).alias("_offset"))
-    w = Window.partitionBy("_bucket").orderBy(o)
+    w = Window.partitionBy("_bucket").orderBy(o, *then)
     start_col = start if isinstance(start, Column) else F.lit(start)
     numbered = tagged.join(F.broadcast(offsets), "_bucket")
     return numbered.withColumn(

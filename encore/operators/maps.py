@@ -64,15 +64,17 @@ def ingest_report(responses: DataFrame, imported: DataFrame) -> DataFrame:
 LEGACY_TEXT_COLUMNS = ["name", "city", "region", "address", "phone", "website", "categories", "genres"]
 
 
-def venue_union(profiles: DataFrame, map_venues: DataFrame, fill: str = "NA") -> DataFrame:
+def venue_union(profiles: DataFrame, map_venues: DataFrame, fill: str = "NA",
+                keep: list[str] | None = None) -> DataFrame:
     """Stack scraped and map venues by column name into the legacy directory
     layout.  Duplicates stay; absent or NULL text becomes ``fill``; capacity
-    stays NULL when unknown."""
-    p = profiles.select(*[F.col(c) for c in ["name", "city", "address", "phone", "website",
-                                             "categories", "genres", "capacity"]],
+    stays NULL when unknown.  ``keep`` columns (present in both) lead."""
+    keep = keep or []
+    p = profiles.select(*keep, *[F.col(c) for c in ["name", "city", "address", "phone", "website",
+                                                    "categories", "genres", "capacity"]],
                         F.col("state_province").alias("region"), F.lit("profiles").alias("origin"))
-    m = map_venues.select("name", "city", "region", "address", "phone", "website", "categories",
+    m = map_venues.select(*keep, "name", "city", "region", "address", "phone", "website", "categories",
                           F.lit("map").alias("origin"))
     stacked = p.unionByName(m, allowMissingColumns=True)
-    return stacked.select(*[F.coalesce(F.col(c), F.lit(fill)).alias(c) for c in LEGACY_TEXT_COLUMNS],
+    return stacked.select(*keep, *[F.coalesce(F.col(c), F.lit(fill)).alias(c) for c in LEGACY_TEXT_COLUMNS],
                           F.col("capacity").cast("long").alias("capacity"), "origin")

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from encore.functions import rules
 from encore.operators import artists as A
 from encore.operators import capacity as K
 from encore.operators import model as MD
@@ -636,3 +637,202 @@ def handoff_export(spark: SparkSession, folder: str) -> DataFrame:
         ST.typed(artists, ST.ARTIST_EXPORT_COLUMNS), allowMissingColumns=True), built.runs,
         scratch_path(spark, "handoff"))
     return spark.read.parquet(paths["venues"])
+
+
+# Reference SQL (DuckDB, input tables as views by name) stating what some of
+# the queries above return; the tests compare each query with its SQL.
+
+def _sql_strip(x: str) -> str:
+    return f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+
+
+_SQL_NULL_TOKENS = "(" + ", ".join("'" + t.replace("'", "''") + "'" for t in rules.NULL_TOKENS) + ")"
+
+
+def _sql_clean(x: str) -> str:
+    s = _sql_strip(x)
+    return f"(CASE WHEN {x} IS NULL OR {s} IN {_SQL_NULL_TOKENS} THEN NULL ELSE {s} END)"
+
+
+def _sql_url_key(x: str) -> str:
+    return (f"lower(regexp_replace(split_part(split_part({_sql_clean(x)}, '?', 1), '#', 1), "
+            f"'/+$', ''))")
+
+
+def _sql_list(values) -> str:
+    return "(" + ", ".join("'" + v.replace("'", "''") + "'" for v in values) + ")"
+
+
+def _sql_province(col: str) -> str:
+    c = _sql_clean(col)
+    cases = " ".join(f"WHEN upper({c}) = '{k}' THEN '{v}'" for k, v in rules.PROVINCE_NAMES.items())
+    return f"(CASE {cases} ELSE coalesce({c}, '') END)"
+
+
+_SQL_PROVINCE = (f"(CASE WHEN {_sql_province('source_province_search')} <> '' "
+                 f"THEN {_sql_province('source_province_search')} ELSE {_sql_province('state_province')} END)")
+
+
+def _sql_venue_type() -> str:
+    def text(c):
+        return f"(CASE WHEN {_sql_clean(c)} IS NULL THEN '' ELSE lower({c}) END)"
+    blob = f"({text('categories')} || ' ' || {text('description')})"
+    whens = " ".join(
+        "WHEN " + " OR ".join(f"contains({blob}, '{w}')" for w in words) + f" THEN '{vtype}'"
+        for vtype, words in rules.VENUE_TYPE_KEYWORDS)
+    return f"(CASE {whens} ELSE '{rules.DEFAULT_VENUE_TYPE}' END)"
+
+
+_SQL_DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
+
+
+def _sql_known_capacity(col: str) -> str:
+    c = f"replace({_sql_clean(col)}, ',', '')"
+    v = f"TRY_CAST(trunc(CASE WHEN regexp_matches({c}, '{_SQL_DECIMAL}') THEN TRY_CAST({c} AS DOUBLE) END) AS BIGINT)"
+    return f"(CASE WHEN {v} > 0 THEN {v} END)"
+
+
+URL_KEYS_SQL = f"SELECT ord, {_sql_url_key('profile_url')} AS url_key FROM raw_venues"
+
+WEBSITE_REPAIR_SQL = f"""
+SELECT ord, CASE WHEN starts_with(w, 'http://') OR starts_with(w, 'https://') THEN w
+                 ELSE 'http://' || w END AS website
+FROM (SELECT ord, {_sql_clean('website')} AS w FROM raw_venues)
+"""
+
+KNOWN_CAPACITY_SQL = f"SELECT ord, {_sql_known_capacity('capacity')} AS capacity_known FROM raw_venues"
+
+VENUE_CLASSIFY_SQL = f"SELECT ord, {_sql_venue_type()} AS venue_type FROM raw_venues"
+
+CAPACITY_HINTS_SQL = f"""
+SELECT ord, list_max(list_filter(list_transform(
+         flatten([{', '.join(f"regexp_extract_all(d, '{p}', 1)" for p in rules.CAPACITY_PATTERNS)}]),
+         lambda x: CAST(x AS BIGINT)), lambda n: n BETWEEN {rules.CAPACITY_HINT_MIN} AND {rules.CAPACITY_HINT_MAX}))
+       AS capacity_hint
+FROM (SELECT ord, {_sql_clean('description')} AS d FROM raw_venues)
+"""
+
+CITY_TIERS_SQL = f"""
+SELECT ord, CASE WHEN c IN {_sql_list(rules.CITY_TIER_1)} THEN 1
+                 WHEN c IN {_sql_list(rules.CITY_TIER_2)} THEN 2 ELSE 3 END AS city_tier
+FROM (SELECT ord, lower(coalesce({_sql_clean('city')}, '')) AS c FROM raw_venues)
+"""
+
+REGION_COUNTRY_SQL = f"""
+SELECT ord,
+       CASE WHEN r IS NULL THEN NULL
+            WHEN upper(r) IN {_sql_list(rules.CANADA_CODES)} OR lower(r) IN {_sql_list(rules.CANADA_NAMES)}
+            THEN 'CA' ELSE 'US' END AS country,
+       {_sql_province('state_province')} AS province_name
+FROM (SELECT ord, state_province, {_sql_clean('state_province')} AS r FROM raw_venues)
+"""
+
+ASSIGN_IDS_SQL = "SELECT ord, row_number() OVER (ORDER BY ord) AS id FROM raw_venues"
+
+_SQL_VENUE_KEY = (f"coalesce({_sql_clean('normalized_profile_url')}, {_sql_url_key('profile_url')}, "
+                  "'nokey:' || lower(trim(coalesce(name, ''))) || '|' || lower(trim(coalesce(address, ''))) "
+                  "|| '|' || lower(trim(coalesce(city, ''))))")
+
+VENUE_DEDUP_LOAD_SQL = f"""
+WITH k AS (
+  SELECT {_SQL_VENUE_KEY} AS venue_key, ord,
+         coalesce({_sql_clean('name')}, 'Unknown') AS name, {_sql_clean('city')} AS city,
+         {_sql_clean('state_province')} AS region
+  FROM raw_venues),
+f AS (SELECT *, row_number() OVER (PARTITION BY venue_key ORDER BY ord) AS rn FROM k)
+SELECT row_number() OVER (ORDER BY ord) AS id, venue_key, ord, name, city, region,
+       CASE WHEN region IS NULL THEN NULL
+            WHEN upper(region) IN {_sql_list(rules.CANADA_CODES)} OR lower(region) IN {_sql_list(rules.CANADA_NAMES)}
+            THEN 'CA' ELSE 'US' END AS country
+FROM f WHERE rn = 1
+"""
+
+SCHEMA_UPGRADE_SQL = f"""
+SELECT ord, profile_url,
+       CASE WHEN {_sql_clean('normalized_profile_url')} IS NULL THEN {_sql_url_key('profile_url')}
+            ELSE normalized_profile_url END AS normalized_profile_url
+FROM raw_venues
+"""
+
+_SQL_HOST = "(CASE WHEN contains(h, '://') THEN regexp_extract(h, '^.*?://([^/:?#]*)', 1) END)"
+
+DOMAIN_BLOCKLIST_SQL = f"""
+SELECT ord, host,
+       CASE {' '.join(f"WHEN contains(host, '{d}') THEN 'domain:{d}'" for d in rules.TICKETING_DOMAINS)} END
+       AS evidence
+FROM (SELECT ord, {_SQL_HOST} AS host
+      FROM (SELECT ord, lower({_sql_clean('website')}) AS h FROM raw_venues WHERE {_sql_clean('website')} IS NOT NULL))
+"""
+
+_SQL_SITE_PAGES = "SELECT * FROM web_pages WHERE kind = 'site' AND status = 200"
+
+EMAIL_EXTRACT_SQL = f"""
+SELECT ord, CASE WHEN NOT regexp_matches(m, '{rules.EMAIL_IMAGE_SUFFIX}') THEN m END AS email
+FROM (SELECT ord, CASE WHEN regexp_matches(html, '{rules.EMAIL_PATTERN}')
+                       THEN regexp_extract(html, '{rules.EMAIL_PATTERN}') END AS m
+      FROM ({_SQL_SITE_PAGES}))
+"""
+
+YEAR_EXTRACT_SQL = f"""
+SELECT ord, CASE WHEN y BETWEEN {rules.EARLIEST_YEAR} AND {rules.AS_OF_YEAR} THEN y END AS year_established
+FROM (SELECT ord, TRY_CAST(CASE WHEN regexp_matches(html, '{rules.YEAR_PATTERN}')
+                                THEN regexp_extract(html, '{rules.YEAR_PATTERN}', 1) END AS BIGINT) AS y
+      FROM ({_SQL_SITE_PAGES}))
+"""
+
+
+def _sql_owner() -> str:
+    parts = [f"CASE WHEN regexp_matches(html, '{p.replace(chr(39), chr(39) * 2)}') "
+             f"THEN {_sql_strip(f'regexp_extract(html, {chr(39)}{p.replace(chr(39), chr(39) * 2)}{chr(39)}, 1)')} END"
+             for p in rules.OWNER_PATTERNS]
+    return f"coalesce({', '.join(parts)})"
+
+
+OWNER_EXTRACT_SQL = f"""
+SELECT ord, owner, CASE WHEN owner IS NOT NULL THEN 'low' END AS owner_confidence
+FROM (SELECT ord, {_sql_owner()} AS owner FROM ({_SQL_SITE_PAGES}))
+"""
+
+_SQL_MENTIONS = f"""
+SELECT ord, CAST(i - 1 AS INTEGER) AS position, venue_name, venue_city, pieces[i] AS artist
+FROM (SELECT ord, {_sql_clean('name')} AS venue_name, {_sql_clean('city')} AS venue_city,
+             list_filter(list_transform(string_split(
+                 CASE WHEN {_sql_clean('upcoming_events')} IS NOT NULL THEN upcoming_events END, ';'),
+                 lambda x: {_sql_strip('x')}), lambda x: x <> '') AS pieces
+      FROM raw_venues) t, range(1, len(pieces) + 1) r(i)
+"""
+
+EVENT_MENTIONS_SQL = _SQL_MENTIONS
+
+DISTINCT_MENTION_NAMES_SQL = f"""
+SELECT artist, count(*) AS mentions, count(DISTINCT ord) AS venues FROM ({_SQL_MENTIONS}) GROUP BY artist
+"""
+
+CAPACITY_MEDIANS_SQL = f"""
+WITH k AS (SELECT {_SQL_PROVINCE} AS province, {_sql_venue_type()} AS venue_type,
+                  {_sql_known_capacity('capacity')} AS cap FROM raw_venues),
+r AS (SELECT * FROM k WHERE cap IS NOT NULL)
+SELECT 'province_type' AS level, province, venue_type, median(cap)::DOUBLE AS median, count(*) AS n
+FROM r GROUP BY province, venue_type
+UNION ALL
+SELECT 'type', NULL, venue_type, median(cap)::DOUBLE, count(*) FROM r GROUP BY venue_type
+UNION ALL
+SELECT 'overall', NULL, NULL, median(cap)::DOUBLE, count(*) FROM r
+"""
+
+TOP_PROVINCES_SQL = f"""
+SELECT CASE WHEN p = '' THEN '(unknown)' ELSE p END AS province, count(*) AS n
+FROM (SELECT {_SQL_PROVINCE} AS p FROM raw_venues)
+GROUP BY 1 ORDER BY n DESC, province ASC LIMIT 15
+"""
+
+REJECT_RECORDS_SQL = f"""
+SELECT ord, url, region,
+       CASE WHEN status IS NULL OR status <> 200 THEN 'http_status' ELSE 'empty_page' END AS error_type,
+       CASE WHEN status IS NULL OR status <> 200 THEN 'status ' || coalesce(CAST(status AS VARCHAR), 'NULL')
+            ELSE 'empty body' END AS message,
+       fetched_at
+FROM web_pages
+WHERE kind IN {_sql_list(P.REJECT_KINDS)}
+  AND (status IS NULL OR status <> 200 OR html IS NULL OR {_sql_strip('html')} = '')
+"""

@@ -1,0 +1,37 @@
+"""Queries whose result SQL can state, compared with DuckDB on the sample
+tables and on the small table of odd rows (nulls, repeats, repeated keys)."""
+
+import pytest
+
+from encore import jobs
+from oracle import assert_same
+
+CASES = [
+    ("url_keys", jobs.url_keys, jobs.URL_KEYS_SQL),
+    ("website_repair", jobs.website_repair, jobs.WEBSITE_REPAIR_SQL),
+    ("known_capacity", jobs.known_capacity, jobs.KNOWN_CAPACITY_SQL),
+    ("venue_classify", jobs.venue_classify, jobs.VENUE_CLASSIFY_SQL),
+    ("capacity_hints", jobs.capacity_hints, jobs.CAPACITY_HINTS_SQL),
+    ("city_tiers", jobs.city_tiers, jobs.CITY_TIERS_SQL),
+    ("region_country", jobs.region_country, jobs.REGION_COUNTRY_SQL),
+    ("assign_ids", jobs.assign_ids, jobs.ASSIGN_IDS_SQL),
+    ("venue_dedup_load", jobs.venue_dedup_load, jobs.VENUE_DEDUP_LOAD_SQL),
+    ("schema_upgrade", jobs.schema_upgrade, jobs.SCHEMA_UPGRADE_SQL),
+    ("domain_blocklist", jobs.domain_blocklist, jobs.DOMAIN_BLOCKLIST_SQL),
+    ("email_extract", jobs.email_extract, jobs.EMAIL_EXTRACT_SQL),
+    ("year_extract", jobs.year_extract, jobs.YEAR_EXTRACT_SQL),
+    ("owner_extract", jobs.owner_extract, jobs.OWNER_EXTRACT_SQL),
+    ("event_mentions", jobs.event_mentions, jobs.EVENT_MENTIONS_SQL),
+    ("distinct_mention_names", jobs.distinct_mention_names, jobs.DISTINCT_MENTION_NAMES_SQL),
+    ("capacity_medians", jobs.capacity_medians, jobs.CAPACITY_MEDIANS_SQL),
+    ("top_provinces", jobs.top_provinces, jobs.TOP_PROVINCES_SQL),
+    ("reject_records", jobs.reject_records, jobs.REJECT_RECORDS_SQL),
+]
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
+def test_query_matches_sql(spark, data_root, folder_name, name, query, sql):
+    import os
+    folder = os.path.join(data_root, folder_name)
+    assert_same(query(spark, folder), folder, sql)

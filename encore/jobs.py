@@ -22,7 +22,7 @@ from encore.operators import signals as S
 from encore.operators import spatial as G
 from encore.sources import pages as P
 from encore.sources import responses as R
-from encore.sources.tables import Tables
+from encore.sources.tables import RAW_VENUE_COLUMNS, Tables
 
 
 def _t(spark: SparkSession, folder: str) -> Tables:
@@ -836,3 +836,92 @@ FROM web_pages
 WHERE kind IN {_sql_list(P.REJECT_KINDS)}
   AND (status IS NULL OR status <> 200 OR html IS NULL OR {_sql_strip('html')} = '')
 """
+
+_SQL_ISO_LOCAL = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?$"
+
+
+def _sql_ingest_col(c: str) -> str:
+    v = _sql_clean(c)
+    if c == "capacity":
+        d = f"replace({v}, ',', '')"
+        return f"TRY_CAST(trunc(CASE WHEN regexp_matches({d}, '{_SQL_DECIMAL}') THEN TRY_CAST({d} AS DOUBLE) END) AS BIGINT)"
+    if c == "rating":
+        return f"(CASE WHEN regexp_matches({v}, '{_SQL_DECIMAL}') THEN TRY_CAST({v} AS DOUBLE) END)"
+    if c == "scraped_at":
+        return f"(CASE WHEN regexp_matches({v}, '{_SQL_ISO_LOCAL}') THEN TRY_CAST({v} AS TIMESTAMP) END)"
+    return v
+
+
+RAW_VENUE_INGEST_SQL = ("SELECT ord, " + ", ".join(f"{_sql_ingest_col(c)} AS {c}" for c in RAW_VENUE_COLUMNS)
+                        + " FROM raw_venues")
+
+
+def _sql_items(c: str, sep: str) -> str:
+    return (f"len(list_filter(list_transform(string_split(coalesce({_sql_clean(c)}, ''), '{sep}'), "
+            f"lambda x: {_sql_strip('x')}), lambda x: x <> ''))")
+
+
+VENUE_FEATURES_SQL = f"""
+SELECT ord,
+       CAST({_sql_items('genres', ',')} AS INTEGER) AS n_genres,
+       CAST({_sql_items('categories', ',')} AS INTEGER) AS n_categories,
+       CAST({_sql_items('upcoming_events', ';')} AS INTEGER) AS n_events,
+       CAST(coalesce(length({_sql_clean('description')}), 0) AS INTEGER) AS desc_len,
+       ln(1 + coalesce(length({_sql_clean('description')}), 0)) AS log_desc_len,
+       CAST({_sql_clean('website')} IS NOT NULL AS INTEGER) AS has_website,
+       CAST({_sql_clean('phone')} IS NOT NULL AS INTEGER) AS has_phone,
+       CAST(coalesce(contains(lower(booking_info), 'premium'), false) AS INTEGER) AS premium_booking,
+       CAST({_sql_clean('age_restriction')} IS NOT NULL
+            AND regexp_matches({_sql_strip("coalesce(age_restriction, '')")}, '^\\d+\\+') AS INTEGER) AS age_restricted
+FROM raw_venues
+"""
+
+_SQL_ADDRESS_KEY = f"""
+SELECT ord,
+       CASE WHEN a IS NOT NULL THEN concat_ws(', ', a,
+            CASE WHEN c IS NOT NULL AND NOT contains(lower(a), lower(c)) THEN c END,
+            CASE WHEN p <> '' AND NOT contains(a, p) THEN p END, 'Canada') END AS address_key
+FROM (SELECT ord, {_sql_clean('address')} AS a, {_sql_clean('city')} AS c, {_SQL_PROVINCE} AS p FROM raw_venues)
+"""
+
+ADDRESS_KEYS_SQL = f"SELECT * FROM ({_SQL_ADDRESS_KEY}) WHERE address_key IS NOT NULL"
+
+GEOCODE_LOOKUP_SQL = f"""
+WITH k AS (SELECT * FROM ({_SQL_ADDRESS_KEY}) WHERE address_key IS NOT NULL),
+g AS (SELECT address_key, lat, lon FROM (
+        SELECT *, row_number() OVER (PARTITION BY address_key ORDER BY ord) AS rn FROM geocodes) WHERE rn = 1)
+SELECT k.ord, k.address_key, g.lat, g.lon, g.lat IS NOT NULL AS geocoded
+FROM k LEFT JOIN g ON k.address_key = g.address_key
+"""
+
+
+def _sql_city_scope() -> str:
+    whens = []
+    for region, cities in rules.REGION_CITIES.items():
+        lowered = _sql_list([x.lower() for x in cities]).strip("()")
+        whens.append(f"WHEN r = '{region}' THEN len(list_filter([{lowered}], "
+                     f"lambda t: contains(c, t) OR contains(t, c))) > 0")
+    return f"(CASE {' '.join(whens)} ELSE true END)"
+
+
+CITY_SCOPE_SQL = f"""
+SELECT ord FROM (
+  SELECT ord, {_sql_clean('source_province_search')} AS r,
+         lower({_sql_strip("coalesce(city, '')")}) AS c FROM raw_venues)
+WHERE {_sql_city_scope()}
+"""
+
+def _sql_site_base(w: str) -> str:
+    return (f"(regexp_replace(CASE WHEN regexp_matches({w}, '^[A-Za-z][A-Za-z0-9+.-]*://') THEN {w} "
+            f"ELSE 'http://' || {w} END, '/+$', '') || '/')")
+
+SITE_PAGES_SQL = f"""
+WITH s AS (SELECT DISTINCT {_sql_strip('website')} AS website FROM raw_venues
+           WHERE {_sql_clean('website')} IS NOT NULL),
+c AS (SELECT website, CAST(i - 1 AS INTEGER) AS page_no,
+             {_sql_site_base('website')} || ([{', '.join(repr(p) for p in rules.CONTACT_PATHS)}])[i]
+             AS page_url
+      FROM s, range(1, {len(rules.CONTACT_PATHS) + 1}) r(i)),
+p AS (SELECT url, min(ord) AS page_ord FROM web_pages WHERE status = 200 AND length(html) > 0 GROUP BY url)
+SELECT website, page_no, page_url, page_ord FROM c JOIN p ON c.page_url = p.url
+"""

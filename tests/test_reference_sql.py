@@ -26,6 +26,12 @@ CASES = [
     ("capacity_medians", jobs.capacity_medians, jobs.CAPACITY_MEDIANS_SQL),
     ("top_provinces", jobs.top_provinces, jobs.TOP_PROVINCES_SQL),
     ("reject_records", jobs.reject_records, jobs.REJECT_RECORDS_SQL),
+    ("raw_venue_ingest", jobs.raw_venue_ingest, jobs.RAW_VENUE_INGEST_SQL),
+    ("venue_features", jobs.venue_features, jobs.VENUE_FEATURES_SQL),
+    ("address_keys", jobs.address_keys, jobs.ADDRESS_KEYS_SQL),
+    ("geocode_lookup", jobs.geocode_lookup, jobs.GEOCODE_LOOKUP_SQL),
+    ("city_scope", jobs.city_scope, jobs.CITY_SCOPE_SQL),
+    ("site_pages", jobs.site_pages, jobs.SITE_PAGES_SQL),
 ]
 
 

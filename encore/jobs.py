@@ -925,3 +925,69 @@ c AS (SELECT website, CAST(i - 1 AS INTEGER) AS page_no,
 p AS (SELECT url, min(ord) AS page_ord FROM web_pages WHERE status = 200 AND length(html) > 0 GROUP BY url)
 SELECT website, page_no, page_url, page_ord FROM c JOIN p ON c.page_url = p.url
 """
+
+
+def _sql_host(x: str) -> str:
+    h = f"lower({_sql_strip(x)})"
+    return f"(CASE WHEN contains({h}, '://') THEN regexp_extract({h}, '^.*?://([^/:?#]*)', 1) END)"
+
+
+def _sql_blocklisted(host: str) -> str:
+    return "(CASE " + " ".join(f"WHEN contains({host}, '{d}') THEN '{d}'" for d in rules.TICKETING_DOMAINS) + " END)"
+
+
+def _sql_page_signal() -> str:
+    redirect = _sql_blocklisted(_sql_host("final_url"))
+    brand = (f"(CASE WHEN regexp_matches(html, '{rules.TICKETING_BRAND_PATTERN}') "
+             f"THEN regexp_extract(html, '{rules.TICKETING_BRAND_PATTERN}') END)")
+    iframe = f"coalesce(regexp_matches(html, '{rules.TICKETING_IFRAME_PATTERN.replace(chr(39), chr(39) * 2)}'), false)"
+    return (f"(CASE WHEN {redirect} IS NOT NULL THEN 'redirect:' || {redirect} "
+            f"WHEN {brand} IS NOT NULL THEN 'html:' || substring(lower({brand}), 1, 60) "
+            f"WHEN {iframe} THEN 'iframe:ticketing' END)")
+
+
+_SQL_HOMEPAGES = ("SELECT * FROM web_pages WHERE status = 200 "
+                  "AND (starts_with(url, 'http://') OR starts_with(url, 'https://'))")
+
+HOMEPAGE_SIGNALS_SQL = f"""
+SELECT url, ord, {_sql_page_signal()} AS signal FROM (
+  SELECT *, row_number() OVER (PARTITION BY url ORDER BY ord) AS rn
+  FROM ({_SQL_HOMEPAGES}) WHERE kind = 'site') WHERE rn = 1
+"""
+
+TICKETING_SCAN_SQL = f"""
+WITH hp AS (SELECT url, {_sql_page_signal()} AS signal FROM (
+              SELECT *, row_number() OVER (PARTITION BY url ORDER BY ord) AS rn FROM ({_SQL_HOMEPAGES}))
+            WHERE rn = 1),
+v AS (SELECT ord, {_sql_strip('website')} AS site, {_sql_clean('website')} AS w,
+             {_sql_known_capacity('capacity')} AS cap FROM raw_venues),
+e AS (SELECT v.ord, coalesce('domain:' || {_sql_blocklisted(_sql_host('w'))}, hp.signal,
+                             CASE WHEN cap > {rules.LARGE_ROOM_CAPACITY} THEN 'large_room:' || CAST(cap AS VARCHAR) END)
+                    AS evidence
+      FROM v LEFT JOIN hp ON v.site = hp.url)
+SELECT ord, evidence IS NOT NULL AS flagged, evidence FROM e
+"""
+
+
+def _sql_first_in_order(c: str) -> str:
+    return f"arg_min({c}, page_no) FILTER (WHERE {c} IS NOT NULL) AS {c}"
+
+
+WEBSITE_CONTACT_ENRICHMENT_SQL = f"""
+WITH v AS (SELECT ord, {_sql_strip('website')} AS website FROM raw_venues WHERE {_sql_clean('website')} IS NOT NULL),
+c AS (SELECT website, i - 1 AS page_no,
+             {_sql_site_base('website')} || ([{', '.join(repr(p) for p in rules.CONTACT_PATHS)}])[i] AS page_url
+      FROM (SELECT DISTINCT website FROM v), range(1, {len(rules.CONTACT_PATHS) + 1}) r(i)),
+p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY url ORDER BY ord) AS rn FROM web_pages
+                     WHERE status = 200 AND length(html) > 0) WHERE rn = 1),
+f AS (SELECT url, e.email, y.year_established, o.owner FROM p
+      JOIN ({EMAIL_EXTRACT_SQL.replace("kind = 'site' AND ", "")}) e USING (ord)
+      JOIN ({YEAR_EXTRACT_SQL.replace("kind = 'site' AND ", "")}) y USING (ord)
+      JOIN ({OWNER_EXTRACT_SQL.replace("kind = 'site' AND ", "")}) o USING (ord)),
+s AS (SELECT website, CAST(count(*) AS INTEGER) AS pages_found, {_sql_first_in_order('email')},
+             {_sql_first_in_order('year_established')}, {_sql_first_in_order('owner')}
+      FROM c JOIN f ON c.page_url = f.url GROUP BY website)
+SELECT v.ord, v.website, coalesce(s.pages_found, 0) AS pages_found, s.email, s.year_established, s.owner,
+       CASE WHEN s.owner IS NOT NULL THEN 'low' END AS owner_confidence
+FROM v LEFT JOIN s USING (website)
+"""

@@ -32,6 +32,9 @@ CASES = [
     ("geocode_lookup", jobs.geocode_lookup, jobs.GEOCODE_LOOKUP_SQL),
     ("city_scope", jobs.city_scope, jobs.CITY_SCOPE_SQL),
     ("site_pages", jobs.site_pages, jobs.SITE_PAGES_SQL),
+    ("homepage_signals", jobs.homepage_signals, jobs.HOMEPAGE_SIGNALS_SQL),
+    ("ticketing_scan", jobs.ticketing_scan, jobs.TICKETING_SCAN_SQL),
+    ("website_contact_enrichment", jobs.website_contact_enrichment, jobs.WEBSITE_CONTACT_ENRICHMENT_SQL),
 ]
 
 

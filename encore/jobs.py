@@ -991,3 +991,69 @@ SELECT v.ord, v.website, coalesce(s.pages_found, 0) AS pages_found, s.email, s.y
        CASE WHEN s.owner IS NOT NULL THEN 'low' END AS owner_confidence
 FROM v LEFT JOIN s USING (website)
 """
+
+
+def _sql_json_array(body: str, path: str) -> str:
+    arr = f"json_extract({body}, '{path}')"
+    return (f"(CASE WHEN json_valid({body}) AND json_type({arr}) = 'ARRAY' "
+            f"THEN CAST({arr} AS JSON[]) END)")
+
+
+CHART_ENTRIES_SQL = f"""
+WITH p AS (SELECT ord, area, page, {_sql_json_array('body', '$.topartists.artist')} AS arr
+           FROM chart_responses WHERE page BETWEEN 1 AND {rules.MAX_CHART_PAGES}),
+e AS (SELECT ord, CAST(i AS INTEGER) AS rank, area, page,
+             {_sql_strip("json_extract_string(arr[i], '$.name')")} AS name,
+             {_sql_strip("json_extract_string(arr[i], '$.url')")} AS url
+      FROM p, range(1, len(arr) + 1) r(i) WHERE arr IS NOT NULL)
+SELECT * FROM e WHERE name IS NOT NULL AND name <> ''
+"""
+
+
+def _sql_artist_fields(m: str) -> str:
+    genres = f"json_extract({m}, '$.genres')"
+    return (f"json_extract_string({m}, '$.id') AS artist_id, json_extract_string({m}, '$.name') AS name, "
+            f"json_extract_string({m}, '$.external_urls.spotify') AS url, "
+            f"TRY_CAST(json_extract_string({m}, '$.followers.total') AS BIGINT) AS followers, "
+            f"CASE WHEN json_type({genres}) = 'ARRAY' THEN array_to_string(list_slice("
+            f"CAST({genres} AS VARCHAR[]), 1, {rules.GENRES_KEPT}), ', ') END AS genres")
+
+
+SEARCH_HITS_SQL = f"""
+WITH p AS (SELECT ord, {_sql_strip('query')} AS query, {_sql_json_array('body', '$.artists.items')} AS arr
+           FROM search_responses)
+SELECT ord, CAST(i AS INTEGER) AS rank, query, {_sql_artist_fields('arr[i]')}
+FROM p, range(1, len(arr) + 1) r(i) WHERE arr IS NOT NULL
+"""
+
+CATALOG_LOOKUPS_SQL = f"""
+WITH p AS (SELECT ord, {_sql_json_array('body', '$.artists')} AS arr FROM catalog_responses),
+m AS (SELECT ord, i, {_sql_artist_fields('arr[i]')}
+      FROM p, range(1, len(arr) + 1) r(i) WHERE arr IS NOT NULL AND json_type(arr[i]) = 'OBJECT'),
+f AS (SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY ord, i) AS rn FROM m WHERE artist_id IS NOT NULL)
+SELECT artist_id, name, url, followers, genres FROM f WHERE rn = 1
+"""
+
+LISTENER_STATS_SQL = f"""
+WITH p AS (SELECT ord, {_sql_strip('query')} AS query,
+                  CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN body END AS b
+           FROM listener_responses),
+r AS (SELECT ord, query,
+             json_extract_string(b, '$.artist.stats.listeners') AS lis,
+             json_extract_string(b, '$.artist.stats.playcount') AS play,
+             b IS NOT NULL AND json_extract(b, '$.error') IS NULL AND json_type(b, '$.artist') = 'OBJECT' AS ok,
+             CASE WHEN json_type(b, '$.artist.tags.tag') = 'ARRAY' THEN
+                  array_to_string(list_transform(CAST(json_extract(b, '$.artist.tags.tag') AS JSON[]),
+                                                 lambda t: json_extract_string(t, '$.name')), ', ')
+                  ELSE '' END AS tags
+      FROM p),
+m AS (SELECT *, ok AND (lis IS NULL OR regexp_matches(lis, '^\\d+$'))
+                   AND (play IS NULL OR regexp_matches(play, '^\\d+$')) AS matched FROM r),
+f AS (SELECT query, arg_min(struct_pack(lis := lis, play := play, tags := tags), ord) FILTER (WHERE matched) AS s
+      FROM m GROUP BY query)
+SELECT query, s IS NOT NULL AS matched,
+       CASE WHEN s IS NOT NULL THEN coalesce(TRY_CAST(s.lis AS BIGINT), 0) END AS listeners,
+       CASE WHEN s IS NOT NULL THEN coalesce(TRY_CAST(s.play AS BIGINT), 0) END AS playcount,
+       s.tags AS tags
+FROM f
+"""

@@ -35,6 +35,10 @@ CASES = [
     ("homepage_signals", jobs.homepage_signals, jobs.HOMEPAGE_SIGNALS_SQL),
     ("ticketing_scan", jobs.ticketing_scan, jobs.TICKETING_SCAN_SQL),
     ("website_contact_enrichment", jobs.website_contact_enrichment, jobs.WEBSITE_CONTACT_ENRICHMENT_SQL),
+    ("chart_entries", jobs.chart_entries, jobs.CHART_ENTRIES_SQL),
+    ("search_hits", jobs.search_hits, jobs.SEARCH_HITS_SQL),
+    ("catalog_lookups", jobs.catalog_lookups, jobs.CATALOG_LOOKUPS_SQL),
+    ("listener_stats", jobs.listener_stats, jobs.LISTENER_STATS_SQL),
 ]
 
 

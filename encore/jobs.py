@@ -548,7 +548,7 @@ def page_signal_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 # Stores, whole builds and delivery.
 
-def _pairs(spark: SparkSession, folder: str) -> DataFrame:
+def _mention_pairs(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return A.validate_mentions(A.event_mentions(t.raw_venues), t.search_responses, t.listener_responses)
 
@@ -559,7 +559,7 @@ def venue_database_build(spark: SparkSession, folder: str) -> DataFrame:
     from encore.plans import estimation, venue_build
     t = _t(spark, folder)
     est = estimation.run(spark, t, quantile_rounds=QUANTILE_ROUNDS)
-    built = venue_build.run(spark, t, est.venues, _pairs(spark, folder))
+    built = venue_build.run(spark, t, est.venues, _mention_pairs(spark, folder))
     return built.venues
 
 
@@ -631,7 +631,7 @@ def handoff_export(spark: SparkSession, folder: str) -> DataFrame:
     from encore.session import scratch_path
     t = _t(spark, folder)
     est = estimation.run(spark, t, quantile_rounds=QUANTILE_ROUNDS)
-    built = venue_build.run(spark, t, est.venues, _pairs(spark, folder))
+    built = venue_build.run(spark, t, est.venues, _mention_pairs(spark, folder))
     artists = A.build_artists(t.chart_responses, t.search_responses, t.catalog_responses, t.areas)
     paths = ST.export_tables(built.venues, built.artists.unionByName(
         ST.typed(artists, ST.ARTIST_EXPORT_COLUMNS), allowMissingColumns=True), built.runs,

@@ -433,22 +433,40 @@ def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return MD.feature_matrix(frame, K.training_rows(frame))
 
 
-def _models(spark: SparkSession, folder: str, quantiles: bool = True, point: bool = True):
-    frame = _frame(spark, folder)
-    models = MD.fit_models(K.training_rows(frame), quantile_rounds=QUANTILE_ROUNDS,
-                           quantiles=quantiles, point=point)
-    return frame, models
+_FITTED: dict = {}
+
+
+def _fit_key(spark: SparkSession, folder: str) -> tuple:
+    """Cache key of a fit: the Spark application, the folder, and (for a
+    local folder) the input files' modification times, so a changed table
+    is fitted again."""
+    import os
+    stamps = tuple(os.stat(os.path.join(folder, f"{n}.parquet")).st_mtime_ns
+                   if os.path.exists(os.path.join(folder, f"{n}.parquet")) else None
+                   for n in ("raw_venues", "geocodes", "buildings"))
+    return (spark.sparkContext.applicationId, folder.rstrip("/"), QUANTILE_ROUNDS, stamps)
+
+
+def _models(spark: SparkSession, folder: str):
+    """The venue frame and the three fitted models of a folder.  Fitting
+    takes a few hundred small Spark jobs, so the result is kept for the
+    session: every job over the same tables scores with the same models."""
+    key = _fit_key(spark, folder)
+    if key not in _FITTED:
+        frame = _frame(spark, folder)
+        _FITTED[key] = (frame, MD.fit_models(K.training_rows(frame), quantile_rounds=QUANTILE_ROUNDS))
+    return _FITTED[key]
 
 
 def capacity_model(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted capacity of every venue with a footprint."""
-    frame, models = _models(spark, folder, quantiles=False)
+    frame, models = _models(spark, folder)
     return MD.predict_point(models, frame)
 
 
 def capacity_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """10th and 90th percentile capacity of every venue with a footprint."""
-    frame, models = _models(spark, folder, point=False)
+    frame, models = _models(spark, folder)
     return MD.predict_quantiles(models, frame)
 
 
@@ -478,7 +496,8 @@ def capacity_estimation_run(spark: SparkSession, folder: str) -> DataFrame:
     """Whole estimation job: the estimated venue table, written to the
     shared folder and read back, with location, footprint and estimates."""
     from encore.plans import estimation
-    return estimation.run(spark, _t(spark, folder), quantile_rounds=QUANTILE_ROUNDS).venues
+    frame, models = _models(spark, folder)
+    return estimation.run(spark, _t(spark, folder), frame=frame, models=models).venues
 
 
 # Crawl pages.
@@ -558,7 +577,8 @@ def venue_database_build(spark: SparkSession, folder: str) -> DataFrame:
     flagged, contacts filled for the largest venues; returns the store."""
     from encore.plans import estimation, venue_build
     t = _t(spark, folder)
-    est = estimation.run(spark, t, quantile_rounds=QUANTILE_ROUNDS)
+    frame, models = _models(spark, folder)
+    est = estimation.run(spark, t, frame=frame, models=models)
     built = venue_build.run(spark, t, est.venues, _mention_pairs(spark, folder))
     return built.venues
 
@@ -630,7 +650,8 @@ def handoff_export(spark: SparkSession, folder: str) -> DataFrame:
     from encore.plans import estimation, venue_build
     from encore.session import scratch_path
     t = _t(spark, folder)
-    est = estimation.run(spark, t, quantile_rounds=QUANTILE_ROUNDS)
+    frame, models = _models(spark, folder)
+    est = estimation.run(spark, t, frame=frame, models=models)
     built = venue_build.run(spark, t, est.venues, _mention_pairs(spark, folder))
     artists = A.build_artists(t.chart_responses, t.search_responses, t.catalog_responses, t.areas)
     paths = ST.export_tables(built.venues, built.artists.unionByName(

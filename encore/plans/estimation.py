@@ -41,15 +41,19 @@ class EstimationRun:
 
 def run(spark: SparkSession, tables: Tables, footprints: DataFrame | None = None,
         out_path: str | None = None, quantile_rounds: int = MD.ROUNDS,
-        with_metrics: bool = False) -> EstimationRun:
+        with_metrics: bool = False, frame: DataFrame | None = None,
+        models: MD.CapacityModels | None = None) -> EstimationRun:
     """Estimate every raw venue row and store the result at ``out_path``
-    (a fresh folder under the checkpoint root by default)."""
+    (a fresh folder under the checkpoint root by default).  A caller that
+    already holds the venue frame and fitted models passes them in."""
     checkpoint_root(spark)
     raw = tables.raw_venues
-    frame = K.venue_frame(raw, tables.geocodes, tables.buildings, footprints).checkpoint()
+    if frame is None:
+        frame = K.venue_frame(raw, tables.geocodes, tables.buildings, footprints).checkpoint()
     medians = K.capacity_medians(frame)
     train = K.training_rows(frame)
-    models = MD.fit_models(train, quantile_rounds=quantile_rounds)
+    if models is None:
+        models = MD.fit_models(train, quantile_rounds=quantile_rounds)
     est = K.estimate_cascade(frame, medians, MD.model_intervals(models, frame))
     typed = ingest_raw_venues(raw)
     venues = typed.join(est.select("ord", *ESTIMATE_EXTRA_COLUMNS), "ord") \

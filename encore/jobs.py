@@ -146,9 +146,10 @@ def poi_elements(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def map_venue_import(spark: SparkSession, folder: str) -> DataFrame:
-    """Map venues inserted into an empty store, each key once."""
-    t = _t(spark, folder)
-    return M.import_map_venues(t.poi_responses, t.areas).select(*M.MAP_VENUE_COLUMNS)
+    """Whole map import into an empty store: each key once, with its
+    provenance record and the per-area report written beside it."""
+    from encore.plans import map_import
+    return map_import.run(spark, _t(spark, folder)).venues.select(*M.MAP_VENUE_COLUMNS)
 
 
 def ingest_report(spark: SparkSession, folder: str) -> DataFrame:

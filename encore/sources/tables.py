@@ -111,3 +111,23 @@ def read_raw_venue_csv(spark: SparkSession, path: str) -> DataFrame:
         else:
             cols.append(F.lit(None).cast("string").alias(name))
     return df.select(F.monotonically_increasing_id().alias("ord"), *cols)
+
+
+def read_keyed_json(spark: SparkSession, path: str, value_schema) -> DataFrame:
+    """Read JSON files that each hold one object of key to record (a cache
+    written by an earlier run) as rows of ``key`` and ``value``.  Each file
+    is one record of text, so such caches should be converted to Parquet
+    once; a missing path gives no rows."""
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+    if isinstance(value_schema, str):
+        value_schema = spark.createDataFrame([], f"v {value_schema}").schema["v"].dataType
+    try:
+        text = spark.read.text(path, wholetext=True)
+    except Exception as e:
+        if "PATH_NOT_FOUND" not in str(e):
+            raise
+        return spark.createDataFrame([], T.StructType([T.StructField("key", T.StringType()),
+                                                       T.StructField("value", value_schema)]))
+    parsed = text.select(F.from_json("value", T.MapType(T.StringType(), value_schema)).alias("m"))
+    return parsed.select(F.explode("m").alias("key", "value"))

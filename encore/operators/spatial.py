@@ -72,7 +72,7 @@ def _venue_cells(venues: DataFrame, max_radius: float, cell_deg: float) -> DataF
     v = v.select("*", F.explode(_cells(F.col("_lo0"), F.col("_lo1"), cell_deg)).alias("cx"))
     return v.select("*", F.floor(F.col("_la0") / cell_deg).cast("long").alias("v_cy0"),
                     F.floor(F.col("_lo0") / cell_deg).cast("long").alias("v_cx0")) \
-        .drop("_la0", "_la1", "_lo0", "_lo1")
+        .withColumnsRenamed({"_la0": "v_la0", "_la1": "v_la1", "_lo0": "v_lo0", "_lo1": "v_lo1"})
 
 
 def _building_cells(buildings: DataFrame, cell_deg: float) -> DataFrame:
@@ -87,7 +87,9 @@ def _building_cells(buildings: DataFrame, cell_deg: float) -> DataFrame:
     b = b.select("*", F.explode(_cells(F.col("_lo0"), F.col("_lo1"), cell_deg)).alias("cx"))
     return b.select("building_id", "parts", "tags", "cy", "cx",
                     F.floor(F.col("_la0") / cell_deg).cast("long").alias("b_cy0"),
-                    F.floor(F.col("_lo0") / cell_deg).cast("long").alias("b_cx0"))
+                    F.floor(F.col("_lo0") / cell_deg).cast("long").alias("b_cx0"),
+                    F.col("_la0").alias("b_la0"), F.col("_la1").alias("b_la1"),
+                    F.col("_lo0").alias("b_lo0"), F.col("_lo1").alias("b_lo1"))
 
 
 def nearby_pairs(venues: DataFrame, buildings: DataFrame, radii=SEARCH_RADII,
@@ -98,8 +100,13 @@ def nearby_pairs(venues: DataFrame, buildings: DataFrame, radii=SEARCH_RADII,
     ``centroid_m``."""
     vc = _venue_cells(venues, float(max(radii)), cell_deg)
     bc = _building_cells(buildings, cell_deg)
+    # Keep each pair once (in the lowest cell both touch), and only when the
+    # building's bounding box meets the venue's widest search box, so the
+    # exact geometry below runs on few pairs.
     pairs = vc.join(bc, ["cy", "cx"]).where(
-        (F.col("cy") == F.greatest("v_cy0", "b_cy0")) & (F.col("cx") == F.greatest("v_cx0", "b_cx0")))
+        (F.col("cy") == F.greatest("v_cy0", "b_cy0")) & (F.col("cx") == F.greatest("v_cx0", "b_cx0"))
+        & (F.col("b_la1") >= F.col("v_la0")) & (F.col("b_la0") <= F.col("v_la1"))
+        & (F.col("b_lo1") >= F.col("v_lo0")) & (F.col("b_lo0") <= F.col("v_lo1")))
     zone, north = geo.utm_zone(F.col("lon")), F.col("lat") >= 0
     keep = [c for c in venues.columns] + ["building_id", "tags"]
     p = pairs.select(*keep, "parts", geo.project_point(F.col("lon"), F.col("lat"), zone, north).alias("_v"))

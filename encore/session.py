@@ -38,12 +38,15 @@ def build_session(master: str | None = None, app_name: str = "encore",
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for cut lineage and job state.
 
-    On a cluster this is the folder named by ``spark.checkpoint.dir``.  Only
-    when the setting is absent (a local session, a test) is a private folder
-    made and recorded in the session, so later calls agree.
+    On a cluster this is the folder named by ``spark.checkpoint.dir``, and
+    a cluster session without it is refused.  Only a local session (a test,
+    a laptop run) without the setting gets a private folder, recorded in the
+    session so later calls agree.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all nodes")
         path = tempfile.mkdtemp(prefix="encore-ckpt-")
         spark.conf.set("spark.checkpoint.dir", path)
     if spark.sparkContext.getCheckpointDir() is None:

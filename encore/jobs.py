@@ -1079,3 +1079,104 @@ SELECT query, s IS NOT NULL AS matched,
        s.tags AS tags
 FROM f
 """
+
+CHART_ARTIST_DISCOVERY_SQL = f"""
+WITH e AS ({CHART_ENTRIES_SQL}),
+r AS (SELECT e.*, a.city AS area_city, a.country AS area_country,
+             row_number() OVER (PARTITION BY e.name ORDER BY coalesce(a.ord, 4611686018427387904), e.page, e.ord,
+                                e.rank) AS rn
+      FROM e LEFT JOIN areas a ON e.area = a.area)
+SELECT name, area, area_city AS city, coalesce(area_country, 'CA') AS country,
+       CASE WHEN area_city IS NOT NULL THEN 'low' ELSE 'medium' END AS geo_confidence,
+       url AS lastfm_url, 'lastfm_geo' AS source
+FROM r WHERE rn = 1
+"""
+
+
+def _sql_tag(name: str) -> str:
+    return f"json_extract_string(el, '$.tags.\"{name}\"')"
+
+
+def _sql_nonempty(x: str) -> str:
+    return f"nullif({x}, '')"
+
+
+_SQL_MAP_ELEMENTS = f"""
+SELECT ord, area, CAST(i - 1 AS INTEGER) AS position, el
+FROM (SELECT ord, area, {_sql_json_array('body', '$.elements')} AS arr FROM poi_responses) p,
+     range(1, len(arr) + 1) r(i), LATERAL (SELECT arr[i] AS el) x
+WHERE arr IS NOT NULL AND json_type(el) = 'OBJECT'
+"""
+
+_SQL_MAP_CANDIDATES = f"""
+SELECT ord, position, area, el,
+       'osm:' || json_extract_string(el, '$.type') || '/' || CAST(TRY_CAST(json_extract_string(el, '$.id') AS BIGINT) AS VARCHAR)
+           AS source_key
+FROM ({_SQL_MAP_ELEMENTS})
+WHERE json_type(el, '$.tags') = 'OBJECT' AND {_sql_tag('name')} IS NOT NULL AND {_sql_tag('name')} <> ''
+  AND ({_sql_tag('amenity')} IN {_sql_list(rules.MUSIC_AMENITIES)} OR {_sql_tag('leisure')} = '{rules.MUSIC_LEISURE}')
+"""
+
+
+def _sql_map_venue_columns() -> str:
+    vtype = ("CASE WHEN " + _sql_tag("leisure") + f" = '{rules.MUSIC_LEISURE}' THEN 'theatre' "
+             + " ".join(f"WHEN {_sql_tag('amenity')} = '{k}' THEN '{v}'" for k, v in rules.AMENITY_VENUE_TYPE.items())
+             + " END")
+    is_node = "json_extract_string(el, '$.type') = 'node'"
+    site = _sql_strip(f"coalesce({_sql_nonempty(_sql_tag('website'))}, {_sql_nonempty(_sql_tag('contact:website'))})")
+    house, street = _sql_nonempty(_sql_tag("addr:housenumber")), _sql_nonempty(_sql_tag("addr:street"))
+    return f"""source_key, c.area, {_sql_tag('name')} AS name, {vtype} AS venue_type,
+       coalesce({_sql_nonempty(_sql_tag('amenity'))}, {_sql_tag('leisure')}) AS categories,
+       CASE WHEN {is_node} THEN TRY_CAST(json_extract_string(el, '$.lat') AS DOUBLE)
+            ELSE TRY_CAST(json_extract_string(el, '$.center.lat') AS DOUBLE) END AS lat,
+       CASE WHEN {is_node} THEN TRY_CAST(json_extract_string(el, '$.lon') AS DOUBLE)
+            ELSE TRY_CAST(json_extract_string(el, '$.center.lon') AS DOUBLE) END AS lon,
+       CASE WHEN {house} IS NOT NULL AND {street} IS NOT NULL THEN {house} || ' ' || {street} END AS address,
+       coalesce({_sql_nonempty(_sql_tag('addr:city'))}, {_sql_nonempty(_sql_tag('is_in:city'))}, a.city) AS city,
+       a.region, a.country, {_sql_tag('addr:postcode')} AS zip_code,
+       coalesce({_sql_nonempty(_sql_tag('phone'))}, {_sql_nonempty(_sql_tag('contact:phone'))}) AS phone,
+       coalesce({_sql_nonempty(_sql_tag('email'))}, {_sql_nonempty(_sql_tag('contact:email'))}) AS email,
+       CASE WHEN starts_with({site}, 'http://') OR starts_with({site}, 'https://') THEN {site}
+            ELSE 'http://' || {site} END AS website,
+       'osm' AS source, 'overpass:' || a.area_name AS source_query"""
+
+
+_SQL_MAP_IMPORT = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT c.ord, {_sql_map_venue_columns()},
+         row_number() OVER (PARTITION BY source_key ORDER BY c.ord, c.position) AS rn
+  FROM ({_SQL_MAP_CANDIDATES}) c LEFT JOIN areas a ON c.area = a.area) WHERE rn = 1
+"""
+
+MAP_VENUE_IMPORT_SQL = f"""
+SELECT source_key, area, name, venue_type, categories, lat, lon, address, city, region, country, zip_code,
+       phone, email, website, source, source_query
+FROM ({_SQL_MAP_IMPORT})
+"""
+
+INGEST_REPORT_SQL = f"""
+WITH resp AS (SELECT area, count(*) AS responses,
+                     count(*) FILTER (WHERE {_sql_json_array('body', '$.elements')} IS NULL) AS failed
+              FROM poi_responses GROUP BY area),
+fetched AS (SELECT area, count(*) AS fetched FROM ({_SQL_MAP_CANDIDATES}) GROUP BY area),
+added AS (SELECT area, count(*) AS added FROM ({_SQL_MAP_IMPORT}) GROUP BY area),
+per AS (SELECT resp.area, responses, failed, coalesce(fetched, 0) AS fetched, coalesce(added, 0) AS added
+        FROM resp LEFT JOIN fetched USING (area) LEFT JOIN added USING (area)),
+tot AS (SELECT area, sum(responses)::BIGINT AS responses, sum(failed)::BIGINT AS failed,
+               sum(fetched)::BIGINT AS fetched, sum(added)::BIGINT AS added
+        FROM per GROUP BY ROLLUP (area))
+SELECT area, responses, failed, fetched, added, fetched - added AS skipped FROM tot
+"""
+
+VENUE_UNION_SQL = f"""
+WITH p AS ({RAW_VENUE_INGEST_SQL}),
+u AS (SELECT name, city, state_province AS region, address, phone, website, categories, genres, capacity,
+             'profiles' AS origin FROM p
+      UNION ALL
+      SELECT name, city, region, address, phone, website, categories, NULL, NULL, 'map' FROM ({_SQL_MAP_IMPORT}))
+SELECT coalesce(name, 'NA') AS name, coalesce(city, 'NA') AS city, coalesce(region, 'NA') AS region,
+       coalesce(address, 'NA') AS address, coalesce(phone, 'NA') AS phone, coalesce(website, 'NA') AS website,
+       coalesce(categories, 'NA') AS categories, coalesce(genres, 'NA') AS genres,
+       CAST(capacity AS BIGINT) AS capacity, origin
+FROM u
+"""

@@ -39,6 +39,10 @@ CASES = [
     ("search_hits", jobs.search_hits, jobs.SEARCH_HITS_SQL),
     ("catalog_lookups", jobs.catalog_lookups, jobs.CATALOG_LOOKUPS_SQL),
     ("listener_stats", jobs.listener_stats, jobs.LISTENER_STATS_SQL),
+    ("chart_artist_discovery", jobs.chart_artist_discovery, jobs.CHART_ARTIST_DISCOVERY_SQL),
+    ("map_venue_import", jobs.map_venue_import, jobs.MAP_VENUE_IMPORT_SQL),
+    ("ingest_report", jobs.ingest_report, jobs.INGEST_REPORT_SQL),
+    ("venue_union", jobs.venue_union, jobs.VENUE_UNION_SQL),
 ]
 
 

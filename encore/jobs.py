@@ -1180,3 +1180,76 @@ SELECT coalesce(name, 'NA') AS name, coalesce(city, 'NA') AS city, coalesce(regi
        CAST(capacity AS BIGINT) AS capacity, origin
 FROM u
 """
+
+PAGE_CUTOFF_SQL = f"""
+WITH p AS (SELECT ord, kind, regexp_replace(url, '&page=.*$', '') AS source_url, page_label,
+                  (status IS NULL OR status <> 200 OR html IS NULL OR {_sql_strip('html')} = '') AS bad,
+                  coalesce(regexp_matches(html, '{P.LISTING_BLOCK_PATTERN.replace(chr(39), chr(39) * 2)}'), false)
+                      AS has_block
+           FROM web_pages WHERE kind IN ('results', 'listing')),
+fl AS (SELECT kind, source_url, page_label, min(ord) AS label_ord FROM p WHERE page_label IS NOT NULL
+       GROUP BY kind, source_url, page_label),
+s AS (SELECT p.*, bad OR (p.kind = 'results' AND fl.label_ord IS NOT NULL AND fl.label_ord < p.ord)
+                 OR (p.kind = 'listing' AND NOT has_block) AS stop
+      FROM p LEFT JOIN fl ON p.kind = fl.kind AND p.source_url = fl.source_url AND p.page_label = fl.page_label),
+fs AS (SELECT kind, source_url, min(ord) AS stop_ord FROM s WHERE stop GROUP BY kind, source_url),
+k AS (SELECT s.ord, s.kind, s.source_url FROM s LEFT JOIN fs ON s.kind = fs.kind AND s.source_url = fs.source_url
+      WHERE fs.stop_ord IS NULL OR s.ord < fs.stop_ord),
+r AS (SELECT ord, kind, source_url,
+             CAST(row_number() OVER (PARTITION BY kind, source_url ORDER BY ord) AS INTEGER) AS page_seq FROM k)
+SELECT * FROM r
+WHERE page_seq <= CASE WHEN kind = 'results' THEN {rules.MAX_RESULT_PAGES} ELSE {rules.MAX_LISTING_PAGES} END
+"""
+
+MENTION_VENUE_LINK_SQL = f"""
+SELECT m.ord, m.position, m.artist, v.id AS venue_id
+FROM ({EVENT_MENTIONS_SQL}) m LEFT JOIN ({VENUE_DEDUP_LOAD_SQL}) v ON m.venue_name = v.name
+"""
+
+TABLE_STATS_SQL = f"""
+WITH v AS ({VENUE_DEDUP_LOAD_SQL}), f AS ({TICKETING_SCAN_SQL})
+SELECT count(*) AS venues, count(*) FILTER (WHERE country = 'CA') AS venues_ca,
+       count(*) FILTER (WHERE country = 'US') AS venues_us,
+       count(*) FILTER (WHERE coalesce(f.flagged, false)) AS venues_flagged,
+       (SELECT count(*) FROM ({CHART_ARTIST_DISCOVERY_SQL})) AS artists
+FROM v LEFT JOIN f USING (ord)
+"""
+
+_SQL_NO_HOMEPAGE_SCAN = f"""
+SELECT ord, e IS NOT NULL AS flagged, e AS evidence FROM (
+  SELECT ord, coalesce('domain:' || {_sql_blocklisted(_sql_host(_sql_clean('website')))},
+                       CASE WHEN {_sql_known_capacity('capacity')} > {rules.LARGE_ROOM_CAPACITY}
+                            THEN 'large_room:' || CAST({_sql_known_capacity('capacity')} AS VARCHAR) END) AS e
+  FROM raw_venues)
+"""
+
+TICKETING_REFRESH_UNFLAGGED_SQL = f"""
+SELECT s.ord, s.flagged OR coalesce(n.flagged, false) AS flagged,
+       CASE WHEN s.flagged THEN s.evidence ELSE n.evidence END AS evidence
+FROM ({_SQL_NO_HOMEPAGE_SCAN}) s LEFT JOIN ({TICKETING_SCAN_SQL}) n ON s.ord = n.ord AND NOT s.flagged
+"""
+
+
+def _sql_venue_genres() -> str:
+    padded = "coalesce(genres, '')"
+    whole = f"lower({_sql_strip(padded)})"
+    items = (f"list_distinct(list_filter(list_transform(string_split(genres, ','), "
+             f"lambda x: lower({_sql_strip('x')})), lambda x: x <> ''))")
+    return f"(CASE WHEN {whole} IN {_sql_list(rules.NO_GENRE_VALUES)} THEN []::VARCHAR[] ELSE {items} END)"
+
+
+GENRE_VALIDATION_SQL = f"""
+WITH m AS (SELECT me.ord, me.position, me.artist, {_sql_venue_genres()} AS vg
+           FROM ({EVENT_MENTIONS_SQL}) me JOIN raw_venues r ON me.ord = r.ord),
+l AS (SELECT query, lower(tags) AS tags FROM ({LISTENER_STATS_SQL}) WHERE matched),
+j AS (SELECT m.*, l.tags, l.query IS NOT NULL AS has_record,
+             list_sort(list_filter(vg, lambda x: contains(coalesce(l.tags, ''), x))) AS matched
+      FROM m LEFT JOIN l ON m.artist = l.query)
+SELECT ord, position,
+       CASE WHEN has_record THEN array_to_string(matched, ', ') ELSE '' END AS matched_genres,
+       CAST(CASE WHEN has_record THEN len(matched) ELSE 0 END AS INTEGER) AS genre_overlap_count,
+       CASE WHEN len(vg) = 0 THEN 'venue genres unspecified'
+            WHEN has_record AND len(matched) > 0 THEN 'confirmed'
+            WHEN has_record THEN 'genre mismatch' ELSE 'unverified' END AS validation
+FROM j
+"""

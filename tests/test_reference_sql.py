@@ -43,6 +43,11 @@ CASES = [
     ("map_venue_import", jobs.map_venue_import, jobs.MAP_VENUE_IMPORT_SQL),
     ("ingest_report", jobs.ingest_report, jobs.INGEST_REPORT_SQL),
     ("venue_union", jobs.venue_union, jobs.VENUE_UNION_SQL),
+    ("page_cutoff", jobs.page_cutoff, jobs.PAGE_CUTOFF_SQL),
+    ("mention_venue_link", jobs.mention_venue_link, jobs.MENTION_VENUE_LINK_SQL),
+    ("table_stats", jobs.table_stats, jobs.TABLE_STATS_SQL),
+    ("ticketing_refresh_unflagged", jobs.ticketing_refresh_unflagged, jobs.TICKETING_REFRESH_UNFLAGGED_SQL),
+    ("genre_validation", jobs.genre_validation, jobs.GENRE_VALIDATION_SQL),
 ]
 
 

@@ -126,8 +126,10 @@ def assign_tiers(artists: DataFrame) -> DataFrame:
             .withColumn("tier", tier_expr(F.col("metric"))))
 
 
-def tier_counts(tiered: DataFrame) -> DataFrame:
-    return (tiered.groupBy(F.coalesce("tier", F.lit("(none)")).alias("tier"))
+def tier_counts(tiered: DataFrame, none_label: str = "(none)") -> DataFrame:
+    """Artists per tier; a missing tier shows as ``none_label`` ('(none)' in
+    the stats report, 'untiered' in the tier step's result)."""
+    return (tiered.groupBy(F.coalesce("tier", F.lit(none_label)).alias("tier"))
             .agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -235,3 +237,29 @@ def new_artists(rows: DataFrame, store: DataFrame | None = None) -> DataFrame:
         s = store.select("name", F.coalesce(F.col("spotify_id"), F.lit("\u0000none")).alias("_id_key"))
         firsts = firsts.join(s, ["name", "_id_key"], "left_anti")
     return firsts.drop("_id_key")
+
+
+def refresh_artist_store(store: DataFrame, searches: DataFrame, catalog: DataFrame,
+                         only_missing: bool = True) -> DataFrame:
+    """Resolve and backfill a stored artist table.  Rows without an id are
+    resolved by name (search overwrites name, URL, followers and genres of
+    accepted rows); rows with an id and no follower count are backfilled
+    from the catalog.  With ``only_missing`` (the default) rows that already
+    have a follower count are left alone."""
+    todo = store.where(F.col("spotify_followers").isNull()) if only_missing else store
+    rest = store.join(todo.select("name", "spotify_id"), ["name", "spotify_id"], "left_anti") \
+        if only_missing else None
+    names = todo.where(F.col("spotify_id").isNull()).select(F.col("name").alias("artist")).distinct()
+    hits = resolve_names(names, searches).where("accepted").select(
+        F.col("artist").alias("name"), F.col("artist_id").alias("_id"), F.col("hit_name").alias("_hn"),
+        F.col("url").alias("_url"), F.col("followers").alias("_f"), F.col("genres").alias("_g"))
+    j = todo.join(hits, "name", "left")
+    hit = F.col("spotify_id").isNull() & F.col("_id").isNotNull()
+    j = (j.withColumn("spotify_id", F.when(hit, F.col("_id")).otherwise(F.col("spotify_id")))
+         .withColumn("spotify_name", F.when(hit, F.col("_hn")).otherwise(F.col("spotify_name")))
+         .withColumn("spotify_url", F.when(hit, F.col("_url")).otherwise(F.col("spotify_url")))
+         .withColumn("spotify_followers", F.when(hit, F.col("_f")).otherwise(F.col("spotify_followers")))
+         .withColumn("genres", F.when(hit, F.col("_g")).otherwise(F.col("genres")))
+         .drop("_id", "_hn", "_url", "_f", "_g"))
+    filled = backfill_followers(j, catalog, "spotify_id", "spotify_followers", "genres").drop("updated")
+    return filled if rest is None else rest.unionByName(filled)

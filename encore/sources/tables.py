@@ -94,13 +94,20 @@ def read_raw_venue_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read crawler CSV exports as all-text raw venue rows.
 
     Quoted fields may hold newlines and doubled quotes.  Header names map to
-    the snake-case columns; absent columns are added empty, and ``ord`` is the
-    file name plus the row's position, so "first" keeps its meaning.
+    the snake-case columns; absent columns are added empty, and ``ord``
+    increases with each row's position in its file and is stable for a given
+    set of files, so "first" keeps its meaning.  A missing
+    path reads as zero rows.
     """
     from pyspark.sql import functions as F
 
-    df = (spark.read.option("header", True).option("multiLine", True)
-          .option("escape", '"').option("inferSchema", False).csv(path))
+    try:
+        df = (spark.read.option("header", True).option("multiLine", True)
+              .option("escape", '"').option("inferSchema", False).csv(path))
+    except Exception as e:
+        if "PATH_NOT_FOUND" not in str(e):
+            raise
+        return spark.createDataFrame([], SCHEMAS["raw_venues"])
     present = set(df.columns)
     cols = []
     for header, name in zip(RAW_VENUE_CSV_HEADERS, RAW_VENUE_COLUMNS):

@@ -101,3 +101,15 @@ def test_tier_counts_sum_to_artists(spark, sf001):
     counts = jobs.tier_counts(spark, sf001)
     total = counts.agg(F.sum("n")).first()[0]
     assert total == jobs.artist_database_build(spark, sf001).count()
+
+
+def test_store_refresh_leaves_counted_rows(spark, sf001):
+    from encore.sources.tables import Tables
+    t = Tables(spark, sf001)
+    built = A.build_artists(t.chart_responses, t.search_responses, t.catalog_responses, t.areas)
+    store = built.select("name", "spotify_id", "spotify_name", "spotify_url", "spotify_followers", "genres")
+    again = A.refresh_artist_store(store, t.search_responses, t.catalog_responses)
+    assert sorted(again.collect()) == sorted(store.collect())
+    cleared = store.withColumn("spotify_followers", F.lit(None).cast("bigint"))
+    redone = A.refresh_artist_store(cleared, t.search_responses, t.catalog_responses)
+    assert redone.where("spotify_followers IS NOT NULL").count() > 0

@@ -247,8 +247,7 @@ def refresh_artist_store(store: DataFrame, searches: DataFrame, catalog: DataFra
     from the catalog.  With ``only_missing`` (the default) rows that already
     have a follower count are left alone."""
     todo = store.where(F.col("spotify_followers").isNull()) if only_missing else store
-    rest = store.join(todo.select("name", "spotify_id"), ["name", "spotify_id"], "left_anti") \
-        if only_missing else None
+    rest = store.where(F.col("spotify_followers").isNotNull()) if only_missing else None
     names = todo.where(F.col("spotify_id").isNull()).select(F.col("name").alias("artist")).distinct()
     hits = resolve_names(names, searches).where("accepted").select(
         F.col("artist").alias("name"), F.col("artist_id").alias("_id"), F.col("hit_name").alias("_hn"),

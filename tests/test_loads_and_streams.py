@@ -69,3 +69,21 @@ def test_page_signal_stream_equals_batch(spark, sf001):
     contacts = S.page_contacts(S.site_pages_ok(pages)).select("ord", "email", "year_established", "owner")
     want = sig.join(contacts, "ord", "left").select(*loads.SIGNAL_COLUMNS)
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_page_signal_stream_takes_late_pages(spark, sf001):
+    # Files arrive newest first: the pages with the lowest ord come last.
+    src = os.path.join(sf001, "web_pages.parquet")
+    table = pq.read_table(src)
+    out = tempfile.mkdtemp(prefix="late-")
+    step = -(-table.num_rows // 3)
+    for n, i in enumerate(reversed(range(3))):
+        path = os.path.join(out, f"part-{n:03d}.parquet")
+        pq.write_table(table.slice(i * step, step), path)
+        os.utime(path, (1_700_000_000 + n, 1_700_000_000 + n))
+    got = loads.page_signal_stream(spark, out)
+    pages = read_table(spark, sf001, "web_pages")
+    sig = S.homepage_signals(pages)
+    contacts = S.page_contacts(S.site_pages_ok(pages)).select("ord", "email", "year_established", "owner")
+    want = sig.join(contacts, "ord", "left").select(*loads.SIGNAL_COLUMNS)
+    assert sorted(got.collect()) == sorted(want.collect())

@@ -1253,3 +1253,33 @@ SELECT ord, position,
             WHEN has_record THEN 'genre mismatch' ELSE 'unverified' END AS validation
 FROM j
 """
+
+
+# Further jobs of the same builds.
+
+def map_provenance(spark: SparkSession, folder: str) -> DataFrame:
+    """Provenance records written by the map import: one per new map venue,
+    with the source, the element key and its raw tags."""
+    from encore.plans import map_import
+    return map_import.run(spark, _t(spark, folder)).provenance
+
+
+def crawl_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per search region: result pages kept, profile links on them, links
+    not yet scraped, raw rows added and pages that failed in one crawl pass."""
+    from encore.plans import crawl
+    return crawl.run(spark, _t(spark, folder)).report
+
+
+def artist_store_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """A stored artist table (the chart discovery) refreshed in place:
+    resolution and follower backfill for rows still without a count."""
+    t = _t(spark, folder)
+    from pyspark.sql import functions as F
+    found = A.discover_chart_artists(t.chart_responses, t.areas)
+    store = found.select("name", F.lit(None).cast("string").alias("spotify_id"),
+                         F.lit(None).cast("string").alias("spotify_name"),
+                         F.lit(None).cast("string").alias("spotify_url"),
+                         F.lit(None).cast("long").alias("spotify_followers"),
+                         F.lit(None).cast("string").alias("genres"))
+    return A.refresh_artist_store(store, t.search_responses, t.catalog_responses)

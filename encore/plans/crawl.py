@@ -49,9 +49,18 @@ def run(spark: SparkSession, tables: Tables, seen: DataFrame | None = None, per_
     path = seen_path or scratch_path(spark, "seen-profile-keys")
     new_keys = in_scope.select(F.col("normalized_profile_url").alias("link_key"))
     seen.select("link_key").unionByName(new_keys).distinct().write.mode("errorifexists").parquet(path)
-    per_region = (links.groupBy("region").agg(F.count(F.lit(1)).alias("links"))
-                  .join(in_scope.groupBy(F.col("source_province_search").alias("region"))
-                        .agg(F.count(F.lit(1)).alias("added")), "region", "full")
-                  .join(rejects.groupBy("region").agg(F.count(F.lit(1)).alias("failed")), "region", "full")
-                  .na.fill(0, ["links", "added", "failed"]))
+    def count_by_region(df: DataFrame, region: str, name: str) -> DataFrame:
+        return df.groupBy(F.col(region).alias("region")).agg(F.count(F.lit(1)).alias(name))
+
+    all_links = P.result_links(result_pages, host)
+    parts = [count_by_region(pages.join(kept_pages, "ord", "left_semi").where(F.col("kind") == "results"),
+                             "region", "result_pages"),
+             count_by_region(all_links, "region", "links"),
+             count_by_region(links, "region", "unseen"),
+             count_by_region(in_scope, "source_province_search", "added"),
+             count_by_region(rejects, "region", "failed")]
+    per_region = parts[0]
+    for p in parts[1:]:
+        per_region = per_region.join(p, "region", "full")
+    per_region = per_region.na.fill(0, ["result_pages", "links", "unseen", "added", "failed"])
     return CrawlRun(in_scope, rejects, links, per_region, path)

@@ -661,8 +661,8 @@ def handoff_export(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(paths["venues"])
 
 
-# Reference SQL (DuckDB, input tables as views by name) stating what some of
-# the queries above return; the tests compare each query with its SQL.
+# SQL (DuckDB, input tables as views by name) stating what some of the
+# queries above return; the tests compare each query with its SQL.
 
 def _sql_strip(x: str) -> str:
     return f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"

@@ -1,5 +1,5 @@
-"""Helpers that run a reference SQL statement in DuckDB over the input
-Parquet tables and compare its rows with a Spark result."""
+"""Helpers that run a SQL statement stating a query's result in DuckDB over
+the input Parquet tables and compare its rows with the Spark result."""
 
 from __future__ import annotations
 

@@ -4,7 +4,7 @@ tables and on the small table of odd rows (nulls, repeats, repeated keys)."""
 import pytest
 
 from encore import jobs
-from oracle import assert_same
+from sqlcheck import assert_same
 
 CASES = [
     ("url_keys", jobs.url_keys, jobs.URL_KEYS_SQL),

@@ -31,9 +31,23 @@ def _t(spark: SparkSession, folder: str) -> Tables:
 
 # Cleaning and typing of scraped venue rows.
 
+# Metrics of the latest ingest per folder (rows read, capture times that
+# failed to parse), filled when the caller runs an action on the result.
+INGEST_METRICS: dict = {}
+
+
 def raw_venue_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed raw venue rows, null tokens as NULL."""
-    return C.ingest_raw_venues(_t(spark, folder).raw_venues)
+    """Typed raw venue rows, null tokens as NULL.  The count of rows and of
+    unparseable capture times is observed while the rows stream by, and can
+    be read from ``INGEST_METRICS[folder].get`` after an action."""
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+    raw = _t(spark, folder).raw_venues
+    obs = Observation("raw_venue_ingest")
+    INGEST_METRICS[folder] = obs
+    watched = raw.observe(obs, F.count(F.lit(1)).alias("rows"),
+                          C.capture_time_failures(raw).alias("bad_capture_times"))
+    return C.ingest_raw_venues(watched)
 
 
 def url_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,6 +216,13 @@ def chart_artist_discovery(spark: SparkSession, folder: str) -> DataFrame:
     return A.discover_chart_artists(t.chart_responses, t.areas)
 
 
+def chart_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per chart area and in total: entries fetched, artists added (first
+    area wins) and entries skipped."""
+    t = _t(spark, folder)
+    return A.chart_report(t.chart_responses, A.discover_chart_artists(t.chart_responses, t.areas))
+
+
 def artist_database_build(spark: SparkSession, folder: str) -> DataFrame:
     """The artist store: discovered, resolved, backfilled and tiered."""
     t = _t(spark, folder)
@@ -355,9 +376,14 @@ def heuristic_capacity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def venue_footprints(spark: SparkSession, folder: str) -> DataFrame:
-    """The footprint store computed from an empty start."""
+    """The footprint store computed from an empty start, written to a new
+    folder and read back."""
+    from encore.session import scratch_path
     t = _t(spark, folder)
-    return G.refresh_footprints(G.located_venues(t.raw_venues, t.geocodes), t.buildings)
+    store = G.refresh_footprints(G.located_venues(t.raw_venues, t.geocodes), t.buildings)
+    path = scratch_path(spark, "footprints")
+    store.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 # Capacity estimation.

@@ -262,3 +262,14 @@ def refresh_artist_store(store: DataFrame, searches: DataFrame, catalog: DataFra
          .drop("_id", "_hn", "_url", "_f", "_g"))
     filled = backfill_followers(j, catalog, "spotify_id", "spotify_followers", "genres").drop("updated")
     return filled if rest is None else rest.unionByName(filled)
+
+
+def chart_report(charts: DataFrame, added: DataFrame) -> DataFrame:
+    """Per area and in total (area NULL): chart entries fetched, new
+    artists added there, and entries skipped (fetched minus added)."""
+    fetched = R.chart_entries(charts).groupBy("area").agg(F.count(F.lit(1)).alias("fetched"))
+    new = added.groupBy("area").agg(F.count(F.lit(1)).alias("added"))
+    per = fetched.join(new, "area", "left").select("area", "fetched", F.coalesce("added", F.lit(0)).alias("added"))
+    out = per.rollup("area").agg(F.sum("fetched").cast("long").alias("fetched"),
+                                 F.sum("added").cast("long").alias("added"))
+    return out.select("area", "fetched", "added", (F.col("fetched") - F.col("added")).alias("skipped"))

@@ -33,9 +33,12 @@ class CrawlRun:
 
 
 def run(spark: SparkSession, tables: Tables, seen: DataFrame | None = None, per_region_cap: int = 0,
-        host: str = rules.DIRECTORY_HOST, seen_path: str | None = None) -> CrawlRun:
+        host: str = rules.DIRECTORY_HOST, seen_path: str | None = None,
+        rejects_path: str | None = None) -> CrawlRun:
     """One crawl pass.  ``seen`` holds stored keys (``link_key``); by
-    default they come from the scraped venue rows."""
+    default they come from the scraped venue rows.  Failed pages are
+    appended to ``rejects_path`` (a new folder by default) and the pass
+    goes on without them."""
     pages = tables.web_pages
     seen = seen if seen is not None else P.seen_profile_keys(tables.raw_venues)
     kept_pages = P.page_cutoff(pages).select("ord")
@@ -45,7 +48,9 @@ def run(spark: SparkSession, tables: Tables, seen: DataFrame | None = None, per_
     fetched = profiles.join(links.select("link_key"), "link_key", "left_semi").drop("link_key")
     rows = P.profile_extract(fetched, host)
     in_scope = rows.where(in_city_scope_expr())
-    rejects = P.reject_records(fetched)
+    rejects_path = rejects_path or scratch_path(spark, "crawl-rejects")
+    P.reject_records(fetched).write.mode("append").parquet(rejects_path)
+    rejects = spark.read.parquet(rejects_path)
     path = seen_path or scratch_path(spark, "seen-profile-keys")
     new_keys = in_scope.select(F.col("normalized_profile_url").alias("link_key"))
     seen.select("link_key").unionByName(new_keys).distinct().write.mode("errorifexists").parquet(path)

@@ -87,3 +87,18 @@ def test_page_signal_stream_takes_late_pages(spark, sf001):
     contacts = S.page_contacts(S.site_pages_ok(pages)).select("ord", "email", "year_established", "owner")
     want = sig.join(contacts, "ord", "left").select(*loads.SIGNAL_COLUMNS)
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_ingest_observes_bad_capture_times(spark, sf001):
+    import duckdb
+    df = jobs.raw_venue_ingest(spark, sf001)
+    df.write.format("noop").mode("overwrite").save()
+    metrics = jobs.INGEST_METRICS[sf001].get
+    path = os.path.join(sf001, "raw_venues.parquet")
+    rows, bad = duckdb.sql(
+        f"SELECT count(*), count(*) FILTER (WHERE s IS NOT NULL AND NOT regexp_matches(s, "
+        f"'^\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}}(:\\d{{2}}(\\.\\d{{1,6}})?)?$')) "
+        f"FROM (SELECT CASE WHEN trim(scraped_at) IN ('', 'N/A', 'NA', 'NULL', 'None', 'nan', 'n/a', '#N/A') "
+        f"THEN NULL ELSE trim(scraped_at) END AS s FROM read_parquet('{path}'))").fetchall()[0]
+    assert metrics["rows"] == rows
+    assert metrics["bad_capture_times"] == bad > 0

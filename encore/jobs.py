@@ -1309,3 +1309,37 @@ def artist_store_refresh(spark: SparkSession, folder: str) -> DataFrame:
                          F.lit(None).cast("long").alias("spotify_followers"),
                          F.lit(None).cast("string").alias("genres"))
     return A.refresh_artist_store(store, t.search_responses, t.catalog_responses)
+
+_SQL_RESULT_ANCHORS = f"""
+SELECT ord, region, CAST(i - 1 AS INTEGER) AS position, hrefs[i] AS href
+FROM (SELECT ord, region,
+             regexp_extract_all(regexp_extract(html,
+                 '(?s)<tbody[^>]*class="[^"]*\\bbg-white\\b[^"]*"[^>]*>(.*?)</tbody>', 1),
+                 '<a\\s[^>]*href="([^"]*)"', 1) AS hrefs
+      FROM web_pages WHERE kind = 'results' AND status = 200) p, range(1, len(hrefs) + 1) r(i)
+"""
+
+_SQL_PROFILE_ANCHORS = f"""
+SELECT * FROM ({_SQL_RESULT_ANCHORS})
+WHERE contains(href, '{rules.DIRECTORY_HOST}') AND contains(href, '/venues/')
+  AND regexp_extract(split_part(split_part(href, '?', 1), '#', 1), '([^/]*)$', 1) NOT IN {_sql_list(P.NON_PROFILE_SLUGS)}
+"""
+
+RESULT_LINKS_SQL = f"""
+SELECT link, ord AS first_ord, position AS first_position, region FROM (
+  SELECT *, row_number() OVER (PARTITION BY link ORDER BY ord, position) AS rn
+  FROM (SELECT *, split_part(split_part(href, '?', 1), '#', 1) AS link FROM ({_SQL_PROFILE_ANCHORS})))
+WHERE rn = 1
+"""
+
+CRAWL_RESUME_SQL = f"""
+WITH a AS (SELECT *, {_sql_url_key('href')} AS link_key FROM ({_SQL_PROFILE_ANCHORS})),
+f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY link_key ORDER BY ord, position) AS rn FROM a)
+      WHERE rn = 1),
+seen AS (SELECT DISTINCT coalesce({_sql_clean('normalized_profile_url')}, {_sql_url_key('profile_url')}) AS k
+         FROM raw_venues)
+SELECT link_key, {_sql_strip('href')} AS url, region, ord AS first_ord FROM f
+WHERE link_key NOT IN (SELECT k FROM seen WHERE k IS NOT NULL)
+"""
+
+WORK_CAPS_SQL = f"SELECT link_key, region, first_ord FROM ({CRAWL_RESUME_SQL})"

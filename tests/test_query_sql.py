@@ -48,6 +48,9 @@ CASES = [
     ("table_stats", jobs.table_stats, jobs.TABLE_STATS_SQL),
     ("ticketing_refresh_unflagged", jobs.ticketing_refresh_unflagged, jobs.TICKETING_REFRESH_UNFLAGGED_SQL),
     ("genre_validation", jobs.genre_validation, jobs.GENRE_VALIDATION_SQL),
+    ("result_links", jobs.result_links, jobs.RESULT_LINKS_SQL),
+    ("crawl_resume", jobs.crawl_resume, jobs.CRAWL_RESUME_SQL),
+    ("work_caps", jobs.work_caps, jobs.WORK_CAPS_SQL),
 ]
 
 

@@ -92,3 +92,30 @@ def test_models_meet_acceptance_on_held_out_folds(spark, data_root):
     q = MD.predict_quantiles(fit, held).join(held.select("ord", "capacity_known"), "ord")
     inside = q.where("capacity_known BETWEEN q10 AND q90").count() / q.count()
     assert n > 20 and 0.6 <= inside <= 0.95
+
+
+def test_quantile_intervals_cover_held_out_folds(spark, data_root):
+    import os
+    from concurrent.futures import ThreadPoolExecutor
+    from encore.operators.load import assign_dense_ids
+    folder = os.path.join(data_root, "sf0.1")
+    t = Tables(spark, folder)
+    frame = K.venue_frame(t.raw_venues, t.geocodes, t.buildings).checkpoint()
+    train = K.training_rows(frame).checkpoint()
+    n = train.count()
+    k = min(5, max(2, n // 4))
+    folded = assign_dense_ids(train, "ord", 0, "_rank").withColumn("_fold", MD.fold_of(F.col("_rank"), n, k))
+    folded = folded.checkpoint()
+
+    def run(i):
+        fit = MD.fit_models(folded.where(F.col("_fold") != i), quantile_rounds=50, point=False)
+        held = folded.where(F.col("_fold") == i)
+        return MD.predict_quantiles(fit, held).join(held.select("ord", "capacity_known"), "ord").collect()
+
+    with ThreadPoolExecutor(max_workers=k) as pool:
+        rows = [r for part in pool.map(run, range(k)) for r in part]
+    inside = sum(r["q10"] <= r["capacity_known"] <= r["q90"] for r in rows) / len(rows)
+    ordered = sum(r["q10"] <= r["q90"] for r in rows) / len(rows)
+    assert len(rows) == n
+    assert 0.7 <= inside <= 0.9, inside
+    assert ordered >= 0.95

@@ -80,7 +80,7 @@ def chart_first_entries(charts: DataFrame, areas: DataFrame) -> DataFrame:
     entries = R.chart_entries(charts)
     a = areas.select("area", F.col("ord").alias("area_ord"), F.col("city").alias("area_city"),
                      F.col("country").alias("area_country"))
-    e = entries.join(F.broadcast(a), "area", "left").withColumn(
+    e = entries.join(a, "area", "left").withColumn(
         "area_rank", F.coalesce("area_ord", F.lit(2**62)))
     return first_by(e, ["name"], ["area_rank", "page", "ord", "rank"],
                     ["name", "area", "area_city", "area_country", "url", "ord", "page", "rank"])

@@ -1343,3 +1343,26 @@ WHERE link_key NOT IN (SELECT k FROM seen WHERE k IS NOT NULL)
 """
 
 WORK_CAPS_SQL = f"SELECT link_key, region, first_ord FROM ({CRAWL_RESUME_SQL})"
+
+
+def _sql_inner(block: str, tag: str, cls: str) -> str:
+    pattern = f'<{tag} class="{cls}">([^<]*)<'
+    return (f"(CASE WHEN regexp_matches({block}, '{pattern}') "
+            f"THEN regexp_extract({block}, '{pattern}', 1) END)")
+
+
+LISTING_LEADS_SQL = f"""
+WITH p AS (SELECT ord, string_split(html, '<div class="listing__content__wrapper">') AS parts
+           FROM web_pages WHERE kind = 'listing' AND status = 200),
+b AS (SELECT ord, CAST(i - 2 AS INTEGER) AS block, parts[i] AS h FROM p, range(2, len(parts) + 1) r(i)),
+f AS (SELECT ord, block,
+             {_sql_strip(_sql_inner('h', 'a', 'listing__name--link'))} AS name,
+             {_sql_strip(_sql_inner('h', 'span', 'listing__address--full'))} AS address,
+             {_sql_strip("replace(" + _sql_inner('h', 'li', 'mlr__item--phone') + ", 'Phone Number', '')")} AS phone,
+             coalesce({_sql_strip(_sql_inner('h', 'div', 'listing__relevant_categories'))},
+                      '{P.DEFAULT_LISTING_CATEGORY}') AS category
+      FROM b),
+k AS (SELECT *, coalesce(name, '') || '_' || coalesce(phone, '') AS lead_key FROM f)
+SELECT lead_key, name, address, phone, category, ord AS first_ord FROM (
+  SELECT *, row_number() OVER (PARTITION BY lead_key ORDER BY ord, block) AS rn FROM k) WHERE rn = 1
+"""

@@ -51,6 +51,7 @@ CASES = [
     ("result_links", jobs.result_links, jobs.RESULT_LINKS_SQL),
     ("crawl_resume", jobs.crawl_resume, jobs.CRAWL_RESUME_SQL),
     ("work_caps", jobs.work_caps, jobs.WORK_CAPS_SQL),
+    ("listing_leads", jobs.listing_leads, jobs.LISTING_LEADS_SQL),
 ]
 
 

@@ -77,3 +77,25 @@ def test_top_n_per_group_is_exact_under_skew(spark):
     top = P.top_n_per_group(df, ["g"], ["o"], 3).collect()
     got = sorted((r["g"], r["o"], r["rank"]) for r in top)
     assert got == [("hot", 1, 1), ("hot", 2, 2), ("hot", 3, 3), ("small", 0, 1), ("small", 10, 2), ("small", 20, 3)]
+
+
+def test_directory_leads_read_enclosing_block(spark):
+    # A made-up directory page: two list items and a stray map link outside any block.
+    html = ("<ul><li>Made Up Hall page<br>Made Up Hall<br>Sun (555) 111-2222 "
+            "<a href='https://maps.example.com/?q=1'>map link</a><a href='https://madeup.example.com/'>Website</a></li>"
+            "<li>Other Room page<br>Events Only (555) 333-4444 <a href='https://maps.example.com/?q=2'>Map Link</a>"
+            "<a href='#'>website</a></li></ul><a href='x'>map link</a>")
+    rows = [(1, "https://dir.example.net/list", None, 200, html, "directory", "R", None, None, None)]
+    got = [tuple(r) for r in P.directory_leads(_pages(spark, rows)).orderBy("position").collect()]
+    assert got == [
+        (1, 0, "Made Up Hall", "Made Up Hall", "(555) 111-2222", "Check Website", "https://madeup.example.com/"),
+        (1, 1, "Other Room", "Events Only (555) 333-4444", "(555) 333-4444", "Events Only", "#"),
+    ]
+
+
+def test_html_tree_tolerates_broken_markup():
+    from encore.functions.html import parse
+    doc = parse("<div class='a b'><p>one<p>two</div></span><table><tbody class='bg-white'><tr><td><a href=u>x")
+    assert [p.text() for p in doc.find_all("p")] == ["one\ntwo", "two"]
+    assert doc.find("tbody", ("bg-white",)).find("a").get("href") == "u"
+    assert doc.find("div", ("b", "a")) is not None and doc.find("div", ("c",)) is None

@@ -114,3 +114,26 @@ def test_building_match_agrees_with_plain_python(spark, sf001):
             assert abs(g["distance_m"] - best[2]) <= max(0.05, 0.002 * best[2])
             checked += 1
     assert checked > 20
+
+
+def test_footprint_area_agrees_with_plain_python(spark, sf001):
+    t = Tables(spark, sf001)
+    got = {r["building_id"]: r["area_sqft"] for r in jobs.footprint_area(spark, sf001).collect()}
+    checked = 0
+    for b in t.buildings.collect():
+        if not b["parts"]:
+            assert got[b["building_id"]] is None
+            continue
+        first = b["parts"][0][0][0]
+        proj = _local(first["lat"], first["lon"])
+        total = 0.0
+        for part in b["parts"]:
+            for k, ring in enumerate(part):
+                pts = [proj(p["lon"], p["lat"]) for p in ring]
+                a = abs(sum(x1 * y2 - x2 * y1 for (x1, y1), (x2, y2) in zip(pts, pts[1:]))) / 2
+                total += a if k == 0 else -a
+        want = total * 10.7639
+        # UTM's scale factor varies by a few parts in ten thousand across a zone.
+        assert abs(got[b["building_id"]] - want) <= 0.003 * abs(want) + 0.01
+        checked += 1
+    assert checked > 100

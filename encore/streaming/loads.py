@@ -7,8 +7,9 @@ off and never writes a micro-batch twice.
 * ``venue_stream_load``: rows arrive in capture order; each micro-batch is
   reduced to the first row per store key, keys already stored are dropped
   by an anti join, and the new rows are written under the batch's own
-  folder.  A replayed batch rewrites only its own folder and compares
-  against earlier batches only, so replays are idempotent.
+  folder.  A replayed batch finds its folder already committed and writes
+  nothing, and each batch compares against earlier batches only, so
+  replays are idempotent and nothing is ever deleted.
 * ``page_signal_stream``: pages are reduced to small signal rows right away
   (no HTML in state), then a streaming aggregation keeps, per URL, the row
   with the lowest ``ord`` seen so far.  A late page with a lower ``ord``
@@ -29,6 +30,22 @@ from encore.sources.tables import SCHEMAS
 STORE_COLUMNS = ["venue_key", "ord", "name", "city", "region", "country"]
 
 
+def _committed(spark: SparkSession, path: str) -> bool:
+    """True when a Parquet write to ``path`` finished (its success marker
+    exists), on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def _write_batch(spark: SparkSession, df: DataFrame, path: str) -> None:
+    """Write one micro-batch's rows to its own folder.  A batch replayed
+    after a restart finds its folder committed and writes nothing; a write
+    cut short left only uncommitted temporary files, which readers skip."""
+    if not _committed(spark, path):
+        df.write.mode("append").parquet(path)
+
+
 def _state_store(spark: SparkSession) -> None:
     """State kept on local disk of each executor (RocksDB), not the heap,
     unless the session already chose a provider."""
@@ -64,7 +81,7 @@ def venue_stream_load(spark: SparkSession, source: str, store_path: str | None =
         except Exception as e:  # no batch stored yet
             if "PATH_NOT_FOUND" not in str(e) and "UNABLE_TO_INFER_SCHEMA" not in str(e):
                 raise
-        new.write.mode("overwrite").parquet(f"{store_path}/batch={batch_id}")
+        _write_batch(spark, new, f"{store_path}/batch={batch_id}")
 
     q = (stream.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
@@ -101,7 +118,7 @@ def page_signal_stream(spark: SparkSession, source: str, out_path: str | None =
         "ord", "signal", "email", "year_established", "owner")).alias("b"))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.select("url", "b.*").write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+        _write_batch(spark, batch.select("url", "b.*"), f"{out_path}/batch={batch_id}")
 
     q = (best.writeStream.outputMode("update").foreachBatch(store)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -102,3 +102,10 @@ def test_ingest_observes_bad_capture_times(spark, sf001):
         f"THEN NULL ELSE trim(scraped_at) END AS s FROM read_parquet('{path}'))").fetchall()[0]
     assert metrics["rows"] == rows
     assert metrics["bad_capture_times"] == bad > 0
+
+
+def test_replayed_batch_writes_nothing(spark):
+    out = os.path.join(tempfile.mkdtemp(prefix="replay-"), "batch=0")
+    loads._write_batch(spark, spark.createDataFrame([(1,)], "x int"), out)
+    loads._write_batch(spark, spark.createDataFrame([(2,), (3,)], "x int"), out)
+    assert [r["x"] for r in spark.read.parquet(out).collect()] == [1]

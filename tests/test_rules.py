@@ -1,5 +1,6 @@
 """Rule-level checks on rows built here, including odd ones; the expected
-values are the documented examples of each rule."""
+values are the documented examples of each rule.  Names, hosts and page
+text in these rows are made up for the tests."""
 
 from decimal import Decimal
 

@@ -41,6 +41,7 @@ def assign_dense_ids(df: DataFrame, order_col: str = "ord", start: int | Column
     a recomputed task numbers its rows the same way.  ``order_col``, with
     the ``then`` columns as tie-breakers, must be unique.
     """
+    from pyspark.ml.feature import Bucketizer
     spark = df.sparkSession
     if buckets is None:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -48,22 +49,27 @@ def assign_dense_ids(df: DataFrame, order_col: str = "ord", start: int | Column
     probs = [i / buckets for i in range(1, buckets)]
     bounds = sorted(set(df.approxQuantile(order_col, probs, 0.001))) if probs else []
     o = F.col(order_col)
-    bucket = F.lit(0)
-    for i, b in enumerate(bounds):
-        bucket = F.when(o > F.lit(b), F.lit(i + 1)).otherwise(bucket)
-    tagged = df.withColumn("_bucket", bucket)
-    counts = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    # Range index by binary search over the boundaries (JVM-side).
+    if bounds:
+        splits = [float("-inf")] + [float(b) for b in bounds] + [float("inf")]
+        staged = df.withColumn("_okey", o.cast("double"))
+        tagged = Bucketizer(splits=splits, inputCol="_okey", outputCol="_bucket").transform(staged).drop("_okey")
+    else:
+        tagged = df.withColumn("_bucket", F.lit(0.0))
+    w = Window.partitionBy("_bucket").orderBy(o, *then)
+    numbered = tagged.withColumn("_rn", F.row_number().over(w))
+    # Range sizes come from the same shuffle as the numbering (the exchange
+    # is reused), so the input is computed once.
+    counts = numbered.groupBy("_bucket").agg(F.max("_rn").alias("_n"))
     offsets = counts.select(
         "_bucket",
         (F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("_offset"))
     offsets = offsets.select("_bucket", F.coalesce("_offset", F.lit(0)).alias("_offset"))
-    w = Window.partitionBy("_bucket").orderBy(o, *then)
     start_col = start if isinstance(start, Column) else F.lit(start)
-    numbered = tagged.join(F.broadcast(offsets), "_bucket")
-    return numbered.withColumn(
-        id_col, (start_col + F.col("_offset") + F.row_number().over(w)).cast("long")
-    ).drop("_bucket", "_offset")
+    out = numbered.join(F.broadcast(offsets), "_bucket")
+    return out.withColumn(id_col, (start_col + F.col("_offset") + F.col("_rn")).cast("long")) \
+        .drop("_bucket", "_offset", "_rn")
 
 
 def venue_key_expr() -> Column:

@@ -81,6 +81,7 @@ def tagged_rings(parts: Column) -> Column:
 
 
 def project_rings(rings: Column, zone: Column, north: Column, x0: Column, y0: Column) -> Column:
+    """Project every ring of tagged rings to UTM metres relative to (x0, y0)."""
     return F.transform(rings, lambda r: F.struct(
         r["outer"].alias("outer"), project_points(r["pts"], zone, north, x0, y0).alias("pts")))
 
@@ -127,6 +128,7 @@ def shape_centroid(moments: Column, area: Column) -> tuple[Column, Column]:
 
 
 def all_edges(edged: Column) -> Column:
+    """All edges of all rings as one flat array."""
     return F.flatten(F.transform(edged, lambda r: r["edges"]))
 
 

@@ -9,6 +9,7 @@ from encore.functions.rules import NULL_TOKENS, TICKETING_DOMAINS
 
 
 def col(c: Column | str) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -29,6 +30,7 @@ def clean(c: Column | str) -> Column:
 
 
 def blank_to_null(c: Column | str) -> Column:
+    """Stripped text, NULL when blank."""
     s = strip(c)
     return F.when(s == "", F.lit(None).cast("string")).otherwise(s)
 

@@ -191,6 +191,7 @@ def validate_mentions(mentions: DataFrame, searches: DataFrame, listeners: DataF
 
 
 def validation_report(validated: DataFrame) -> DataFrame:
+    """One row of mention totals: all, confirmed, mismatched, unverified, unspecified and without a catalog match."""
     v = F.col("validation")
     return validated.agg(
         F.count(F.lit(1)).alias("mentions"),

@@ -58,14 +58,17 @@ def capture_time_failures(raw: DataFrame) -> Column:
 
 
 def url_keys(raw: DataFrame) -> DataFrame:
+    """ord and the deduplication key of each profile URL."""
     return raw.select("ord", url_key("profile_url").alias("url_key"))
 
 
 def repair_websites(raw: DataFrame) -> DataFrame:
+    """ord and each website with an explicit web scheme."""
     return raw.select("ord", website_repair("website").alias("website"))
 
 
 def known_capacity(raw: DataFrame) -> DataFrame:
+    """ord and the stated capacity as a positive whole number."""
     return raw.select("ord", known_capacity_expr("capacity").alias("capacity_known"))
 
 
@@ -96,6 +99,7 @@ def with_venue_type(df: DataFrame, name: str = "venue_type") -> DataFrame:
 
 
 def classify_venues(raw: DataFrame) -> DataFrame:
+    """ord and the venue type from keywords."""
     return with_venue_type(raw.select("ord", "categories", "description")).select("ord", "venue_type")
 
 
@@ -112,11 +116,13 @@ def capacity_hint_expr(description: Column | str = "_desc",
 
 
 def with_capacity_hint(df: DataFrame, name: str = "capacity_hint") -> DataFrame:
+    """Add the largest capacity stated in the description."""
     staged = df.withColumn("_desc", clean("description"))
     return staged.withColumn(name, capacity_hint_expr(F.col("_desc"))).drop("_desc")
 
 
 def capacity_hints(raw: DataFrame) -> DataFrame:
+    """ord and the largest capacity stated in the description."""
     return with_capacity_hint(raw.select("ord", "description")).select("ord", "capacity_hint")
 
 
@@ -140,6 +146,7 @@ def feature_columns() -> list[Column]:
 
 
 def venue_features(raw: DataFrame) -> DataFrame:
+    """ord and the numeric text features."""
     return raw.select("ord", *feature_columns())
 
 
@@ -151,6 +158,7 @@ def province_name_of(region: Column) -> Column:
 
 
 def province_name_expr(region: Column | str) -> Column:
+    """Full province name of a raw region column ('' when missing)."""
     return province_name_of(clean(region))
 
 
@@ -162,6 +170,7 @@ def country_of(region: Column) -> Column:
 
 
 def country_expr(region: Column | str) -> Column:
+    """Country code of a raw region column."""
     return country_of(clean(region))
 
 
@@ -175,6 +184,7 @@ def with_province(df: DataFrame, name: str = "province") -> DataFrame:
 
 
 def region_country(raw: DataFrame) -> DataFrame:
+    """ord, country code and full province name of each row's region."""
     r = raw.select("ord", clean("state_province").alias("_r"))
     return r.select("ord", country_of(F.col("_r")).alias("country"),
                     province_name_of(F.col("_r")).alias("province_name"))
@@ -194,21 +204,25 @@ def with_address_key(df: DataFrame, name: str = "address_key", country: str = "C
 
 
 def address_keys(raw: DataFrame, country: str = "Canada") -> DataFrame:
+    """ord and the geocoding key of rows with an address."""
     return (with_address_key(raw, country=country).select("ord", "address_key")
             .where(F.col("address_key").isNotNull()))
 
 
 def city_tier_expr(city: Column | str = "city") -> Column:
+    """City size class: 1 major metro, 2 mid-size, 3 other."""
     c = F.lower(F.coalesce(clean(city), F.lit("")))
     return (F.when(c.isin(rules.CITY_TIER_1), 1)
             .when(c.isin(rules.CITY_TIER_2), 2).otherwise(3))
 
 
 def city_tiers(raw: DataFrame) -> DataFrame:
+    """ord and the city size class."""
     return raw.select("ord", city_tier_expr().alias("city_tier"))
 
 
 def unit_flag_expr(address: Column | str = "address") -> Column:
+    """True when the address names a unit, suite, floor or level, or '#' and a digit."""
     return F.coalesce(col(address), F.lit("")).rlike(rules.UNIT_PATTERN)
 
 
@@ -226,6 +240,7 @@ def in_city_scope_expr(region_cities=rules.REGION_CITIES) -> Column:
 
 
 def city_scope(raw: DataFrame, region_cities=rules.REGION_CITIES) -> DataFrame:
+    """ord of rows inside their search region's city list."""
     return raw.where(in_city_scope_expr(region_cities)).select("ord")
 
 

@@ -110,6 +110,7 @@ def new_venues(raw: DataFrame, store: DataFrame | None = None) -> DataFrame:
 
 
 def merge_store(store: DataFrame | None, inserted: DataFrame) -> DataFrame:
+    """The store with inserted rows appended (the inserted rows when there is no store)."""
     return inserted if store is None else store.unionByName(inserted)
 
 

@@ -50,6 +50,7 @@ _JSON_OPTS = {"mode": "PERMISSIVE"}
 
 
 def parse(body: Column | str, schema: T.StructType) -> Column:
+    """Parse a JSON text column with a fixed schema; bad text gives NULL."""
     c = F.col(body) if isinstance(body, str) else body
     return F.from_json(c, schema, _JSON_OPTS)
 
@@ -99,6 +100,7 @@ def first_search_response(searches: DataFrame) -> DataFrame:
 
 
 def catalog_members(catalog: DataFrame) -> DataFrame:
+    """Every non-null artist record of every parseable batch lookup, with its position."""
     parsed = catalog.select("ord", parse("body", CATALOG_BODY)["artists"].alias("arr"))
     rows = parsed.select("ord", F.posexplode("arr").alias("pos", "a")).where(F.col("a").isNotNull())
     return rows.select("ord", "pos", *_artist_cols("a")).where(F.col("artist_id").isNotNull())
@@ -162,6 +164,7 @@ def map_elements(responses: DataFrame) -> DataFrame:
 
 
 def music_venue_filter() -> Column:
+    """Named elements whose amenity is a music-venue kind or whose leisure is a concert hall."""
     name = _tag("name")
     return (name.isNotNull() & (name != "")
             & (_tag("amenity").isin(rules.MUSIC_AMENITIES) | (_tag("leisure") == rules.MUSIC_LEISURE)))

@@ -108,3 +108,42 @@ def test_fold_sizes_match_contiguous_kfold(spark):
     df = spark.range(1, n + 1).withColumnRenamed("id", "rank")
     folds = [r[0] for r in df.select(MD.fold_of(F.col("rank"), n, k)).collect()]
     assert folds == [0] * 6 + [1] * 5
+
+
+def test_venue_type_keywords_are_substrings(spark):
+    from encore.operators.clean import type_blob_expr, venue_type_of
+    rows = [("Public House", None), (None, "Record attendance last night"), ("N/A", "Our Café"),
+            (None, None), ("Concert Hall", "a dance floor")]
+    df = spark.createDataFrame(rows, "categories string, description string")
+    got = [r[0] for r in df.select(venue_type_of(type_blob_expr())).collect()]
+    assert got == ["bar", "club", "restaurant", "venue", "club"]
+
+
+def test_region_country_aliases(spark):
+    from encore.operators.clean import country_of, province_name_of
+    from encore.functions.text import clean
+    df = spark.createDataFrame([("on",), ("PEI",), ("NF",), ("Québec",), ("Quebec",), (" N/A ",), ("Texas",)],
+                               "r string")
+    got = [tuple(r) for r in df.select(country_of(clean("r")), province_name_of(clean("r"))).collect()]
+    assert got == [("CA", "Ontario"), ("US", "Prince Edward Island"), ("US", "Newfoundland and Labrador"),
+                   ("US", "Québec"), ("CA", "Quebec"), (None, ""), ("US", "Texas")]
+
+
+def test_genre_grading_rules(spark):
+    from encore.operators import artists as A
+    # Made-up venues, acts and listener answers.
+    venues = spark.createDataFrame(
+        [(1, "V1", "Town", "Rock, jazz, , ", "Band A"), (2, "V2", "Town", "All Genres", "Band A"),
+         (3, "V3", "Town", "Blues,", "Band B"), (4, "V4", "Town", "Folk", "Band C")],
+        "ord bigint, name string, city string, genres string, upcoming_events string")
+    listeners = spark.createDataFrame(
+        [(1, "Band A", '{"artist": {"stats": {"listeners": "10", "playcount": "20"}, '
+                       '"tags": {"tag": [{"name": "Jazz Fusion"}, {"name": "rock"}]}}}'),
+         (2, "Band B", '{"artist": {"stats": {"listeners": "5"}}}')],
+        "ord bigint, query string, body string")
+    searches = spark.createDataFrame([], "ord bigint, query string, body string")
+    got = {r["ord"]: r for r in A.validate_mentions(A.event_mentions(venues), searches, listeners).collect()}
+    assert (got[1]["matched_genres"], got[1]["genre_overlap_count"], got[1]["validation"]) == ("jazz, rock", 2, "confirmed")
+    assert got[2]["validation"] == "venue genres unspecified"
+    assert (got[3]["matched_genres"], got[3]["validation"]) == ("", "genre mismatch")
+    assert got[4]["validation"] == "unverified"

@@ -75,3 +75,20 @@ def test_run_log_records_each_step(spark, sf001):
     assert [r["status"] for r in rows] == ["ok", "failed"]
     assert rows[0]["rows_in"] == raw.count() and rows[0]["rows_written"] > 0
     assert rows[1]["error"].startswith("ZeroDivisionError")
+
+
+def test_csv_ingest_old_layout_and_quoting(spark):
+    from encore.operators.clean import upgrade_schema
+    # A made-up crawler export in the older layout (no normalised URL column),
+    # with a quoted newline and doubled quotes in the description.
+    folder = tempfile.mkdtemp()
+    with open(os.path.join(folder, "venues.csv"), "w") as f:
+        f.write("Name,City,Description,Profile_URL\n")
+        f.write('"Made Up Hall",Town,"Line one\nline ""two""",HTTPS://Dir.example.com/venues/Made-Up/?x=1\n')
+        f.write("Other Room,Town,,\n")
+    raw = read_raw_venue_csv(spark, os.path.join(folder, "venues.csv"))
+    rows = upgrade_schema(raw).orderBy("ord").collect()
+    assert rows[0]["description"] == 'Line one\nline "two"'
+    assert rows[0]["normalized_profile_url"] == "https://dir.example.com/venues/made-up"
+    assert rows[1]["normalized_profile_url"] is None and rows[1]["zip_code"] is None
+    assert read_raw_venue_csv(spark, os.path.join(folder, "absent.csv")).count() == 0

@@ -402,16 +402,23 @@ def _light_frame(spark: SparkSession, folder: str) -> DataFrame:
     return with_province(base).select("ord", "province", "venue_type", "capacity_known")
 
 
+_FRAMES: dict = {}
+
+
 def _frame(spark: SparkSession, folder: str, persist: bool = True) -> DataFrame:
     """The estimator's venue frame, checkpointed to the shared folder when it
-    feeds several steps, so they do not recompute the spatial join."""
+    feeds several steps, so they do not recompute the spatial join.  The
+    checkpointed frame is kept for the session and reused by every
+    estimation job over the same, unchanged tables."""
     from encore.session import checkpoint_root
     t = _t(spark, folder)
-    frame = K.venue_frame(t.raw_venues, t.geocodes, t.buildings)
-    if persist:
+    if not persist:
+        return K.venue_frame(t.raw_venues, t.geocodes, t.buildings)
+    key = _fit_key(spark, folder)
+    if key not in _FRAMES:
         checkpoint_root(spark)
-        frame = frame.checkpoint()
-    return frame
+        _FRAMES[key] = K.venue_frame(t.raw_venues, t.geocodes, t.buildings).checkpoint()
+    return _FRAMES[key]
 
 
 def capacity_medians(spark: SparkSession, folder: str) -> DataFrame:

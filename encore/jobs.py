@@ -344,9 +344,19 @@ def footprint_area(spark: SparkSession, folder: str) -> DataFrame:
     return G.building_areas(_t(spark, folder).buildings)
 
 
+_PAIRS: dict = {}
+
+
 def _pairs(spark: SparkSession, folder: str) -> DataFrame:
-    t = _t(spark, folder)
-    return G.nearby_pairs(G.located_venues(t.raw_venues, t.geocodes), t.buildings)
+    """Venue-building pairs with their exact geometry, checkpointed once per
+    session and unchanged tables: the building steps below all start here."""
+    from encore.session import checkpoint_root
+    key = _fit_key(spark, folder)
+    if key not in _PAIRS:
+        t = _t(spark, folder)
+        checkpoint_root(spark)
+        _PAIRS[key] = G.nearby_pairs(G.located_venues(t.raw_venues, t.geocodes), t.buildings).checkpoint()
+    return _PAIRS[key]
 
 
 def building_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -362,7 +372,8 @@ def building_match(spark: SparkSession, folder: str) -> DataFrame:
 def multi_tenant(spark: SparkSession, folder: str) -> DataFrame:
     """Matched buildings with raw and adjusted areas and the shared flag."""
     t = _t(spark, folder)
-    fp = G.matched_footprints(G.located_venues(t.raw_venues, t.geocodes), t.buildings)
+    fp = G.matched_footprints(G.located_venues(t.raw_venues, t.geocodes), t.buildings,
+                              pairs=_pairs(spark, folder))
     return fp.select("ord", "raw_area_sqft", "adj_area_sqft", "multi_tenant")
 
 
@@ -370,7 +381,8 @@ def heuristic_capacity(spark: SparkSession, folder: str) -> DataFrame:
     """Rule-of-thumb capacity from usable area, floors and type."""
     from pyspark.sql import functions as F
     t = _t(spark, folder)
-    fp = G.matched_footprints(G.located_venues(t.raw_venues, t.geocodes), t.buildings)
+    fp = G.matched_footprints(G.located_venues(t.raw_venues, t.geocodes), t.buildings,
+                              pairs=_pairs(spark, folder))
     return fp.select("ord", G.heuristic_capacity_expr(
         F.col("adj_area_sqft"), F.col("levels"), F.col("venue_type")).alias("heuristic_capacity"))
 

@@ -188,10 +188,12 @@ def multi_tenant_expr(area: Column, venue_type: Column, unit_flag: Column,
 
 
 def matched_footprints(venues: DataFrame, buildings: DataFrame, radii=SEARCH_RADII,
-                       cell_deg: float = CELL_DEG) -> DataFrame:
+                       cell_deg: float = CELL_DEG, pairs: DataFrame | None = None) -> DataFrame:
     """Per located venue with candidates: the chosen building, its areas,
-    the multi-tenant flag and floors."""
-    pairs = nearby_pairs(venues, buildings, radii, cell_deg)
+    the multi-tenant flag and floors.  ``pairs`` may hold the venues'
+    ``nearby_pairs`` already computed."""
+    if pairs is None:
+        pairs = nearby_pairs(venues, buildings, radii, cell_deg)
     match = building_match(building_candidates(pairs))
     areas = building_areas(buildings)
     j = match.join(venues.select("ord", "venue_type", "unit_flag"), "ord").join(areas, "building_id", "left")

@@ -49,3 +49,24 @@ def test_upsert_and_run_log(spark, sf001):
     log = {r["notes"]: r for r in jobs.run_log(spark, sf001).collect()}
     assert log["first load"]["rows_written"] > 0 and log["rerun"]["rows_written"] == 0
     assert all(r["status"] == "ok" for r in log.values())
+
+
+def test_session_caches_follow_changed_tables(spark, sf001):
+    import os
+    import shutil
+    import tempfile
+    import time
+
+    import pyarrow.parquet as pq
+
+    folder = tempfile.mkdtemp(prefix="tables-")
+    for name in ("raw_venues", "geocodes", "buildings"):
+        shutil.copy(os.path.join(sf001, f"{name}.parquet"), folder)
+    before = jobs.rule_capacity_estimates(spark, folder).count()
+    pairs_before = jobs.building_candidates(spark, folder).count()
+    time.sleep(0.01)
+    table = pq.read_table(os.path.join(sf001, "raw_venues.parquet"))
+    pq.write_table(table.slice(0, table.num_rows // 2), os.path.join(folder, "raw_venues.parquet"))
+    after = jobs.rule_capacity_estimates(spark, folder).count()
+    assert after == table.num_rows // 2 < before
+    assert jobs.building_candidates(spark, folder).count() <= pairs_before

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import bpe, exact_dedup, mixing, phrases, simhash, token_files, toxicity, url_filter
+from encore.llm import bpe, exact_dedup, mixing, phrases, restaurant_lm, simhash, token_files, toxicity, url_filter
 from encore.session import scratch_path
 
 URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
@@ -86,6 +86,13 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of each document by word counts and by the language
+    model, which learn from six folds in seven."""
+    scores = restaurant_lm.score(table(spark, folder, "documents"), ~held_out(7, 2))
+    return scores.select("doc_id", (~F.col("trains")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Host, path, deciding rule and verdict of each page's URL."""
     return url_filter.judge(table(spark, folder, "pages"), spark.createDataFrame(URL_RULES, "host string, path string, verdict string"))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import bpe, exact_dedup, mixing, phrases, restaurant_lm, simhash, token_files, toxicity, url_filter
+from encore.llm import bpe, exact_dedup, mixing, phrases, pii, restaurant_lm, simhash, token_files, toxicity, url_filter
 from encore.session import scratch_path
 
 URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
@@ -52,6 +52,15 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.find_copies(table(spark, folder, "documents"))
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document by kind, and the words that reveal it."""
+    found = pii.find(table(spark, folder, "documents"))
+    terms = F.transform("terms", lambda s: F.struct(F.lit("term").alias("kind"), s.start.alias("start"), s.stop.alias("stop")))
+    counts = [F.expr(f"CAST(size(filter(base, s -> s.kind = '{kind}')) AS LONG) AS n_{kind}") for kind in ("email", "ip", "card", "phone")]
+    return found.select("doc_id", *counts, F.sha2(pii.listed(F.col("base")), 256).alias("base_sha256"),
+                        pii.listed(F.concat("base", terms)).alias("spans"))
+
+
 def toxicity_model(spark: SparkSession, folder: str) -> toxicity.Model:
     labels = table(spark, folder, "labels").where(~held_out(5, 0))
     return toxicity.learn(table(spark, folder, "documents"), labels)

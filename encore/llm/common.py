@@ -18,7 +18,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     and values drawn from task order stay as they were written.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -106,18 +106,17 @@ def in_ranges(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
     one, of the whole table).  Ties follow ``columns``.  Null keys come first.
     """
     spark = df.sparkSession
-    ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
     found = df.agg(F.percentile_approx(key, [i / ranges for i in range(1, ranges)]).alias("cuts"),
                    F.min(key).alias("least"), F.count_if(F.col(key).isNull()).alias("nulls")).first()
     cuts = sorted(set(found.cuts or []) - {found.least})
-    # One number for each range, as many as partitions ask for, whatever the input.
+    # One number for each range: as many as shuffle partitions, whatever the input.
     cut = F.array(*map(F.lit, cuts)).cast("array<long>")
-    at = F.when(F.col(key).isNull() | (not cuts), 0).otherwise(
-        F.coalesce(F.array_position(cut, F.col(key)), F.aggregate(cut, F.lit(0).cast("long"), lambda n, c: n + (c <= F.col(key)).cast("long"))))
+    at = F.size(F.filter(cut, lambda c: c <= F.col(key)))  # 0 for null keys
     first = F.col(key).isNull() if found.nulls else F.col(key) == F.lit(found.least)
     before = F.when(first, len(cuts)).when(F.array_contains(cut, F.col(key)), F.col("_at") - 1)
     here = F.struct(F.col("_at").alias("_range"), F.lit(False).alias("_guest"))
-    there = F.struct(before.cast("long").alias("_range"), F.lit(True).alias("_guest"))
-    return (df.withColumn("_at", at.cast("long")).withColumn("_to", F.explode(F.array(here, there)))
+    there = F.struct(before.cast("int").alias("_range"), F.lit(True).alias("_guest"))
+    return (df.withColumn("_at", at).withColumn("_to", F.explode(F.array(here, there)))
             .where("_to._range IS NOT NULL").select(*columns, "_to._range", "_to._guest")
-            .repartition("_range").sortWithinPartitions("_range", "_guest", *columns))
+            .repartitionById(len(cuts) + 1, F.col("_range")).sortWithinPartitions("_range", "_guest", *columns))

@@ -689,6 +689,13 @@ def run_log(spark: SparkSession, folder: str) -> DataFrame:
     return log.to_df(spark)
 
 
+def recent_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Log of earlier runs, newest first, with what each step added or why it
+    failed."""
+    from encore.operators.store import recent_runs as newest_first
+    return newest_first(spark.read.parquet(f"{folder}/run_records.parquet"))
+
+
 def handoff_export(spark: SparkSession, folder: str) -> DataFrame:
     """Whole build delivered: venue, artist and run-log tables written in
     fixed column order; returns the venue delivery table."""

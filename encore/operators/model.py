@@ -89,7 +89,7 @@ def feature_stages() -> list:
     hot = [f"{c}_hot" for c in CAT_FEATURES]
     return [
         StringIndexer(inputCols=CAT_FEATURES, outputCols=idx, handleInvalid="keep", stringOrderType="alphabetAsc"),
-        OneHotEncoder(inputCols=idx, outputCols=hot, handleInvalid="keep", dropLast=True),
+        OneHotEncoder(inputCols=idx, outputCols=hot, handleInvalid="error", dropLast=True),
         VectorAssembler(inputCols=NUM_FEATURES + hot, outputCol="features", handleInvalid="keep"),
     ]
 

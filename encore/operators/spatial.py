@@ -51,9 +51,11 @@ def building_areas(buildings: DataFrame) -> DataFrame:
     first vertex; NULL without a shape."""
     first = F.get(F.get(F.get(F.col("parts"), 0), 0), 0)
     b = buildings.select("building_id", "parts", geo.utm_zone(first["lon"]).alias("_zone"),
-                         (first["lat"] >= 0).alias("_north"), first.isNotNull().alias("_has"))
+                         (first["lat"] >= 0).alias("_north"), first.isNotNull().alias("_has"), first.alias("_first"))
+    # Coordinates from the first vertex on keep the products of the area small and exact.
+    b = b.withColumn("_origin", geo.project_point(F.col("_first.lon"), F.col("_first.lat"), F.col("_zone"), F.col("_north")))
     b = b.select("building_id", "_has", geo.project_rings(
-        geo.tagged_rings(F.col("parts")), F.col("_zone"), F.col("_north"), F.lit(0.0), F.lit(0.0)).alias("_r"))
+        geo.tagged_rings(F.col("parts")), F.col("_zone"), F.col("_north"), F.col("_origin.x"), F.col("_origin.y")).alias("_r"))
     b = b.select("building_id", "_has", geo.ring_moments(geo.ring_edges(F.col("_r"))).alias("_m"))
     area = F.when(F.col("_has"), geo.shape_area(F.col("_m")) * rules.SQM_TO_SQFT)
     return b.select("building_id", area.alias("area_sqft"))
@@ -161,14 +163,15 @@ def levels_expr() -> Column:
 def building_match(candidates: DataFrame, near_m: float = NEAR_METRES) -> DataFrame:
     """The building each venue occupies: a near building (within ``near_m``)
     with the best positive tag score, else the near one with the closest
-    centroid, else the closest centroid of all; ties by building id."""
+    centroid, else the closest centroid of all; ties by building id.  A shape
+    without area has no centroid and comes after those that have one."""
     c = candidates.select("*", tag_score_expr(F.col("venue_type")).alias("score"),
                           levels_expr().alias("levels"))
     near = F.col("distance_m") <= near_m
     cls = F.when(near & (F.col("score") > 0), 0).when(near, 1).otherwise(2)
     key = F.struct(cls.alias("k0"),
                    F.when(cls == 0, -F.col("score")).otherwise(0).alias("k1"),
-                   F.when(cls == 0, F.lit(0.0)).otherwise(F.col("centroid_m")).alias("k2"),
+                   F.when(cls == 0, F.lit(0.0)).otherwise(F.coalesce("centroid_m", F.lit(float("inf")))).alias("k2"),
                    F.col("building_id").alias("k3"),
                    F.col("distance_m"), F.col("score"), F.col("levels"))
     best = c.groupBy("ord").agg(F.min(key).alias("b"))

@@ -35,7 +35,7 @@ def rebuild(spark: SparkSession, profiles: DataFrame, map_venues: DataFrame, raw
     # Profiles come first in input order, then map venues in theirs.
     p = assign_dense_ids(profiles, "ord", 0)
     n_profiles = p.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-    m = assign_dense_ids(map_venues, "ord", n_profiles)
+    m = assign_dense_ids(map_venues, "ord", n_profiles, then=("source_key",))
     venues = M.venue_union(p, m, keep=["id"])
     vpath = f"{root}/venues"
     venues.write.mode("errorifexists").parquet(vpath)

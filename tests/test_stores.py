@@ -8,6 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from encore import jobs
 from encore.operators import load as L
 from encore.operators import store as ST
 from encore.plans import map_import
@@ -92,3 +93,11 @@ def test_csv_ingest_old_layout_and_quoting(spark):
     assert rows[0]["normalized_profile_url"] == "https://dir.example.com/venues/made-up"
     assert rows[1]["normalized_profile_url"] is None and rows[1]["zip_code"] is None
     assert read_raw_venue_csv(spark, os.path.join(folder, "absent.csv")).count() == 0
+
+
+def test_recent_runs_are_numbered_from_the_newest(spark, sf001):
+    rows = jobs.recent_runs(spark, sf001).collect()
+    assert [r.position for r in rows] == list(range(1, len(rows) + 1))
+    assert [r.run_id for r in rows] == sorted((r.run_id for r in rows), reverse=True)
+    stored = {r.run_id: r for r in spark.read.parquet(f"{sf001}/run_records.parquet").collect()}
+    assert len(rows) == len(stored) and all(tuple(r)[1:] == tuple(stored[r.run_id]) for r in rows)

@@ -61,7 +61,7 @@ def test_session_caches_follow_changed_tables(spark, sf001):
 
     folder = tempfile.mkdtemp(prefix="tables-")
     for name in ("raw_venues", "geocodes", "buildings"):
-        shutil.copy(os.path.join(sf001, f"{name}.parquet"), folder)
+        shutil.copyfile(os.path.join(sf001, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
     before = jobs.rule_capacity_estimates(spark, folder).count()
     pairs_before = jobs.building_candidates(spark, folder).count()
     time.sleep(0.01)

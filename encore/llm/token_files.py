@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -45,7 +46,7 @@ def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
         tokenizer.encode_special_tokens = True
 
         def encode(pieces: list[str]) -> list[bytes]:
-            return [np.array(e.ids, np.int32).tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+            return [array("i", e.ids).tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
         memory, end = PieceMemory(encode), np.array([end_id], np.int32).tobytes()
         for batch in batches:

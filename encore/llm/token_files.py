@@ -8,7 +8,7 @@ number of rows with an index.  A reader can thus fetch the ids of a few
 documents, or the counts alone, without reading the rest.
 
 Texts are cut before single blanks, where the tokenizer never joins
-characters, and each different piece is encoded once in a while: words repeat.
+characters, and each different word of a few thousand texts is encoded once.
 
 Null texts count as empty and have the end id alone.  Rows that repeat an id
 follow each other.
@@ -18,22 +18,91 @@ from __future__ import annotations
 
 import os
 import zlib
-from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.common import running_total, text_or_empty
-from encore.llm.pieces import PieceMemory
+from encore.llm.common import running_total, stored, text_or_empty
 
 #: Parquet's own settings: bytes of a row group, rows and bytes of a page.
 LAYOUT = {"parquet.writer.version": "v2", "parquet.block.size": str(64 << 20), "parquet.page.row.count.limit": "1000",
           "parquet.page.size": str(1 << 20), "compression": "zstd"}
 
 
+#: White space as the tokenizer means it, and separators near it.
+WHITE = r"[\s\x0B\x1C-\x1F\x{85}\p{Z}]"
+#: Words that are encoded as one text, and bytes of text that are held at once.
+TOGETHER, PART = 50, 16 << 20
+
+
+def lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    """The values cut into lists of the given sizes."""
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(values, pa.int32()))
+
+
+class WordIds:
+    """Encodes texts by their words, each different one once."""
+
+    def __init__(self, settings: str, end_id: int):
+        from tokenizers import Tokenizer
+        self.tokenizer, self.end_id = Tokenizer.from_str(settings), end_id
+        self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, i in vocabulary.items():
+            self.n_bytes[i] = len(token)  # byte-level tokens write each byte as one character
+
+    def ids(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many each has."""
+        each = [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
+        return np.concatenate([np.zeros(0, np.int32), *each]), np.array([len(x) for x in each], np.int64)
+
+    def joined_ids(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words that start with a blank and end without white
+        space.  Many are encoded as one text, and each one's ids are told by
+        their number of bytes."""
+        groups = np.append(np.arange(0, len(words), TOGETHER), len(words))
+        ids, _ = self.ids(pc.binary_join(pa.ListArray.from_arrays(pa.array(groups, pa.int32()), words), ""))
+        ends = np.cumsum(pc.binary_length(words).to_numpy(), dtype=np.int64)
+        return ids, np.diff(np.searchsorted(np.cumsum(self.n_bytes[ids]), ends, "right"), prepend=0)
+
+    def encode(self, texts: pa.StringArray) -> pa.ListArray:
+        """Ids of each text, and the end id."""
+        # A text with a blank after other white space can't be cut at every blank.
+        whole = pc.match_substring_regex(texts, f"{WHITE} ")
+        cut = pc.split_pattern(pc.if_else(whole, "", texts), " ")
+        starts, words = cut.offsets.to_numpy(), cut.flatten()
+        first = np.zeros(len(words), bool)
+        first[starts[:-1]] = True
+        coded = pc.binary_join_element_wise(pc.if_else(pa.array(first), "", " "), words, "").dictionary_encode()
+        different = coded.dictionary
+        joined = pc.and_not(pc.starts_with(different, " "), pc.match_substring_regex(different, f"{WHITE}$"))
+        found = [self.joined_ids(different.filter(joined)), self.ids(different.filter(pc.invert(joined))),
+                 self.ids(texts.filter(whole)), (np.array([self.end_id]), np.array([1]))]
+        table = lists(*map(np.concatenate, zip(*found)))
+
+        # Each word's place in that table, then that of texts that stay whole, and the end after each text.
+        place = np.empty(len(different), np.int64)
+        place[np.argsort(~joined.to_numpy(zero_copy_only=False), kind="stable")] = np.arange(len(different))
+        places = place[coded.indices.to_numpy()]
+        at = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
+        places[starts[at]] = len(different) + np.arange(len(at))
+        ids = table.take(pa.array(np.insert(places, starts[1:], len(table) - 1)))
+        ends = ids.offsets.to_numpy()[starts + np.arange(len(starts))]
+        return lists(ids.flatten().to_numpy(), np.diff(ends))
+
+
+def parts(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+    """The batch in pieces of about PART bytes of text, of one row at least."""
+    piece = np.cumsum(pc.binary_length(batch.column(column)).to_numpy(), dtype=np.int64) // PART
+    cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), batch.num_rows]
+    return (batch.slice(i, j - i) for i, j in zip(cuts, cuts[1:]) if i < j)
+
+
 def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """Rows (doc_id, n_tokens, tokens) in ascending doc_id order."""
     with open(tokenizer_path, encoding="utf-8") as file:
@@ -41,22 +110,11 @@ def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
-        from tokenizers import Tokenizer
-        tokenizer = Tokenizer.from_str(settings)
-        tokenizer.encode_special_tokens = True
-
-        def encode(pieces: list[str]) -> list[bytes]:
-            return [array("i", e.ids).tobytes() for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-
-        memory, end = PieceMemory(encode), np.array([end_id], np.int32).tobytes()
+        words = WordIds(settings, end_id)
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                ids = [x + end for x in memory.encode([t.as_py() for t in part.column(1)])]
-                sizes = np.array([len(x) // 4 for x in ids])
-                ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes), lists], ["doc_id", "n_tokens", "tokens"])
+            for part in parts(batch, 1):
+                ids = words.encode(part.column(1))
+                yield pa.RecordBatch.from_arrays([part.column(0), ids.value_lengths().cast(pa.int64()), ids], ["doc_id", "n_tokens", "tokens"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
     return (rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
@@ -78,6 +136,7 @@ def offsets(files: DataFrame) -> DataFrame:
             sums, sizes = pa.array([zlib.crc32(x.tobytes()) for x in ids], pa.int64()), pa.array([len(x) for x in ids], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), sizes, sums], ["doc_id", "n_tokens", "ids_crc32"])
 
-    read = files.select("doc_id", "tokens").mapInArrow(run, "doc_id long, n_tokens long, ids_crc32 long")
+    # Written first, as dealing rows to ranges computes them twice.
+    read = stored(files.select("doc_id", "tokens").mapInArrow(run, "doc_id long, n_tokens long, ids_crc32 long"), "token-sums")
     return (running_total(read, ["doc_id", "n_tokens", "ids_crc32"], "n_tokens", "start", "token-counts")
             .select("doc_id", "start", "n_tokens", "ids_crc32"))

@@ -36,7 +36,7 @@ LAYOUT = {"parquet.writer.version": "v2", "parquet.block.size": str(64 << 20), "
 #: White space as the tokenizer means it, and separators near it.
 WHITE = r"[\s\x0B\x1C-\x1F\x{85}\p{Z}]"
 #: Words that are encoded as one text, and bytes of text that are held at once.
-TOGETHER, PART = 50, 16 << 20
+TOGETHER, PART = 50, 8 << 20
 
 
 def lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
@@ -58,7 +58,9 @@ class WordIds:
 
     def ids(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each has."""
-        each = [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
+        # A few at a time, as the library's results take far more memory than the ids.
+        each = [np.array(e.ids, np.int32) for at in range(0, len(texts), 500)
+                for e in self.tokenizer.encode_batch_fast(texts.slice(at, 500).to_pylist(), add_special_tokens=False)]
         return np.concatenate([np.zeros(0, np.int32), *each]), np.array([len(x) for x in each], np.int64)
 
     def joined_ids(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:

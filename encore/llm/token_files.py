@@ -19,6 +19,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,7 @@ LAYOUT = {"parquet.writer.version": "v2", "parquet.block.size": str(64 << 20), "
 #: White space as the tokenizer means it, and separators near it.
 WHITE = r"[\s\x0B\x1C-\x1F\x{85}\p{Z}]"
 #: Words that are encoded as one text, and bytes of text that are held at once.
-TOGETHER, PART = 50, 8 << 20
+TOGETHER, PART = 50, 4 << 20
 
 
 def lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
@@ -98,6 +99,12 @@ class WordIds:
         return lists(ids.flatten().to_numpy(), np.diff(ends))
 
 
+@lru_cache(1)
+def word_ids(settings: str, end_id: int) -> WordIds:
+    """One encoder for all tasks of a Python worker: each takes much memory."""
+    return WordIds(settings, end_id)
+
+
 def parts(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
     """The batch in pieces of about PART bytes of text, of one row at least."""
     piece = np.cumsum(pc.binary_length(batch.column(column)).to_numpy(), dtype=np.int64) // PART
@@ -112,11 +119,12 @@ def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
-        words = WordIds(settings, end_id)
+        words = word_ids(settings, end_id)
         for batch in batches:
             for part in parts(batch, 1):
                 ids = words.encode(part.column(1))
                 yield pa.RecordBatch.from_arrays([part.column(0), ids.value_lengths().cast(pa.int64()), ids], ["doc_id", "n_tokens", "tokens"])
+                pa.default_memory_pool().release_unused()
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
     return (rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")

@@ -20,6 +20,7 @@ from encore.operators import load as L
 from encore.operators import maps as M
 from encore.operators import signals as S
 from encore.operators import spatial as G
+from encore.plans.kept import keep
 from encore.sources import pages as P
 from encore.sources import responses as R
 from encore.sources.tables import RAW_VENUE_COLUMNS, Tables
@@ -114,9 +115,27 @@ def assign_ids(spark: SparkSession, folder: str, start: int = 0) -> DataFrame:
     return L.assign_dense_ids(raw, "ord", start).select("ord", "id")
 
 
-def venue_dedup_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Venues inserted into an empty store: one per key, first row wins."""
-    return L.new_venues(_t(spark, folder).raw_venues)
+def venue_dedup_load(spark: SparkSession, folder: str, store_path: str | None = None,
+                     root: str | None = None) -> DataFrame:
+    """Venues appended to the store at ``store_path`` (a new one by default):
+    the first row of each key that it lacks.  ``root`` takes the added rows
+    and the run's log."""
+    from encore.operators.store import RunLog
+    from encore.session import scratch_path
+    raw = _t(spark, folder).raw_venues
+    store = spark.read.parquet(store_path) if store_path else None
+    root = root or scratch_path(spark, "venue-load")
+    log = RunLog("venues")
+
+    def load():
+        L.new_venues(raw, store).write.mode("errorifexists").parquet(f"{root}/added")
+        added = spark.read.parquet(f"{root}/added")
+        added.write.mode("append").parquet(store_path or f"{root}/venues")
+        return added.count()
+
+    log.step("raw_venues", load, rows_in=raw)
+    log.to_df(spark).write.mode("errorifexists").parquet(f"{root}/runs")
+    return spark.read.parquet(f"{root}/added")
 
 
 def key_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -154,9 +173,12 @@ def listener_stats(spark: SparkSession, folder: str) -> DataFrame:
     return R.listener_stats(_t(spark, folder).listener_responses)
 
 
-def poi_elements(spark: SparkSession, folder: str) -> DataFrame:
-    """Music-venue elements of the stored map responses."""
-    return R.poi_elements(_t(spark, folder).poi_responses)
+def poi_elements(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Music-venue elements of the stored map responses; the report counts
+    each area's responses that could not be read."""
+    responses = _t(spark, folder).poi_responses
+    return keep(spark, "map-elements", R.poi_elements(responses),
+                lambda _: R.failed_map_responses(responses).groupBy("area").count(), root).rows
 
 
 def map_venue_import(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,10 +232,13 @@ def follower_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return filled.select("artist", "artist_id", "followers", "genres", "updated")
 
 
-def chart_artist_discovery(spark: SparkSession, folder: str) -> DataFrame:
-    """New artists found in the regional charts."""
+def chart_artist_discovery(spark: SparkSession, folder: str, stored: DataFrame | None = None,
+                           root: str | None = None) -> DataFrame:
+    """Artists found in the regional charts whose name is not ``stored``; the
+    report has entries fetched, artists added and entries skipped per area."""
     t = _t(spark, folder)
-    return A.discover_chart_artists(t.chart_responses, t.areas)
+    return keep(spark, "chart-artists", A.discover_chart_artists(t.chart_responses, t.areas, stored),
+                lambda new: A.chart_report(t.chart_responses, new), root).rows
 
 
 def chart_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -223,10 +248,12 @@ def chart_report(spark: SparkSession, folder: str) -> DataFrame:
     return A.chart_report(t.chart_responses, A.discover_chart_artists(t.chart_responses, t.areas))
 
 
-def artist_database_build(spark: SparkSession, folder: str) -> DataFrame:
-    """The artist store: discovered, resolved, backfilled and tiered."""
+def artist_database_build(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The artist store: discovered, resolved, backfilled and tiered; the
+    report counts artists per tier."""
     t = _t(spark, folder)
-    return A.build_artists(t.chart_responses, t.search_responses, t.catalog_responses, t.areas).select(
+    built = A.build_artists(t.chart_responses, t.search_responses, t.catalog_responses, t.areas)
+    return keep(spark, "artists", built, A.tier_counts, root).rows.select(
         "name", "area", "country", "geo_confidence", "spotify_id", "spotify_name", "spotify_url",
         "spotify_followers", "genres", "tier", "tier_source")
 
@@ -252,10 +279,10 @@ def genre_validation(spark: SparkSession, folder: str) -> DataFrame:
     return v.select("ord", "position", "matched_genres", "genre_overlap_count", "validation")
 
 
-def venue_artist_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Venue-artist pairs with catalog match, listener data and genre grade."""
-    t = _t(spark, folder)
-    v = A.validate_mentions(A.event_mentions(t.raw_venues), t.search_responses, t.listener_responses)
+def venue_artist_validation(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Venue-artist pairs with catalog match, listener data and genre grade;
+    the report counts mentions by grade."""
+    v = keep(spark, "venue-artists", _mention_pairs(spark, folder), A.validation_report, root).rows
     return v.select("ord", "position", "venue_name", "artist", "spotify_name", "name_similarity",
                     "lastfm_listeners", "matched_genres", "genre_overlap_count", "validation")
 
@@ -285,10 +312,13 @@ def homepage_signals(spark: SparkSession, folder: str) -> DataFrame:
     return S.homepage_signals(_t(spark, folder).web_pages)
 
 
-def ticketing_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Full flag pass over every venue row."""
+def ticketing_scan(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Full flag pass over every venue row.  The written table replaces
+    earlier flags; the report counts flagged venues."""
+    from pyspark.sql import functions as F
     t = _t(spark, folder)
-    return S.ticketing_evidence(t.raw_venues, t.web_pages)
+    return keep(spark, "ticketing-flags", S.ticketing_evidence(t.raw_venues, t.web_pages),
+                lambda v: v.agg(F.count("*").alias("venues"), F.count_if("flagged").alias("flagged")), root).rows
 
 
 def ticketing_refresh_unflagged(spark: SparkSession, folder: str) -> DataFrame:
@@ -325,10 +355,20 @@ def site_pages(spark: SparkSession, folder: str) -> DataFrame:
     return S.site_pages(t.raw_venues, t.web_pages)
 
 
-def website_contact_enrichment(spark: SparkSession, folder: str) -> DataFrame:
-    """Email, founding year and owner per venue from its site pages."""
+def website_contact_enrichment(spark: SparkSession, folder: str, held: DataFrame | None = None,
+                               root: str | None = None) -> DataFrame:
+    """Email, founding year and owner per venue from its site pages; the
+    report counts sites and fields found.  With ``held``, a venue table that
+    has ``ord`` and these fields, its empty ones are filled and the table
+    written beside the report."""
+    from pyspark.sql import functions as F
     t = _t(spark, folder)
-    return S.contact_enrichment(t.raw_venues, t.web_pages)
+    fields = ["email", "year_established", "owner", "owner_confidence"]
+    kept = keep(spark, "contacts", S.contact_enrichment(t.raw_venues, t.web_pages),
+                lambda v: v.agg(F.count_distinct("website").alias("sites"), *(F.count(c).alias(c) for c in fields[:3])), root)
+    if held is not None:
+        S.fill_empty(held, kept.rows, "ord", fields).write.mode("errorifexists").parquet(f"{kept.root}/venues")
+    return kept.rows
 
 
 # Locations and buildings.
@@ -528,14 +568,10 @@ def model_intervals(spark: SparkSession, folder: str) -> DataFrame:
     return MD.model_intervals(models, frame)
 
 
-def _estimates(spark: SparkSession, folder: str) -> DataFrame:
-    frame, models = _models(spark, folder)
-    return K.estimate_cascade(frame, K.capacity_medians(frame), MD.model_intervals(models, frame))
-
-
 def capacity_estimates(spark: SparkSession, folder: str) -> DataFrame:
-    """The full cascade: known, model, heuristic, hint, medians or unable."""
-    return _estimates(spark, folder).select(*ESTIMATE_COLUMNS)
+    """The full cascade: known, model, heuristic, hint, medians or unable.
+    The estimated venues are written with counts per method and province."""
+    return capacity_estimation_run(spark, folder).select(*ESTIMATE_COLUMNS)
 
 
 def capacity_estimation_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -548,9 +584,13 @@ def capacity_estimation_run(spark: SparkSession, folder: str) -> DataFrame:
 
 # Crawl pages.
 
-def reject_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Failed crawl pages set aside with a short reason."""
-    return P.reject_records(_t(spark, folder).web_pages)
+def reject_records(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Failed crawl pages with a short reason, appended to the table of
+    rejects at ``path`` (a new one by default); returns that table."""
+    from encore.session import scratch_path
+    path = path or scratch_path(spark, "rejects")
+    P.reject_records(_t(spark, folder).web_pages).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
 
 
 def page_cutoff(spark: SparkSession, folder: str) -> DataFrame:
@@ -563,10 +603,17 @@ def result_links(spark: SparkSession, folder: str) -> DataFrame:
     return P.result_links(_t(spark, folder).web_pages)
 
 
-def crawl_resume(spark: SparkSession, folder: str) -> DataFrame:
-    """Profile links not yet among the scraped venue rows."""
+def crawl_resume(spark: SparkSession, folder: str, seen: DataFrame | None = None,
+                 root: str | None = None) -> DataFrame:
+    """Profile links neither among the scraped venue rows nor in ``seen``.
+    The report is the set of keys seen so far, these links included: the
+    next run's ``seen``."""
     t = _t(spark, folder)
-    return P.unseen_links(t.web_pages, P.seen_profile_keys(t.raw_venues))
+    known = P.seen_profile_keys(t.raw_venues)
+    if seen is not None:
+        known = known.unionByName(seen).distinct()
+    return keep(spark, "unseen-links", P.unseen_links(t.web_pages, known),
+                lambda links: known.unionByName(links.select("link_key")).distinct(), root).rows
 
 
 def work_caps(spark: SparkSession, folder: str, n: int = 0) -> DataFrame:

@@ -61,7 +61,8 @@ def run(spark: SparkSession, tables: Tables, footprints: DataFrame | None = None
     path = out_path or scratch_path(spark, "estimated-venues")
     venues.write.mode("errorifexists").parquet(path)
     stored = spark.read.parquet(path)
-    report = K.estimation_report(stored, K.METHODS)
-    provinces = K.top_provinces(stored)
+    K.estimation_report(stored, K.METHODS).write.mode("errorifexists").parquet(f"{path}-report")
+    K.top_provinces(stored).write.mode("errorifexists").parquet(f"{path}-provinces")
+    report, provinces = spark.read.parquet(f"{path}-report"), spark.read.parquet(f"{path}-provinces")
     metrics = MD.cross_validate(train) if with_metrics else None
     return EstimationRun(stored, report, provinces, metrics, path)

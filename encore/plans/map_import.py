@@ -37,4 +37,5 @@ def run(spark: SparkSession, tables: Tables, provenance: DataFrame | None = None
     new_prov.write.mode("errorifexists").parquet(f"{root}/provenance")
     prov = spark.read.parquet(f"{root}/provenance")
     all_prov = prov if provenance is None else provenance.unionByName(prov)
-    return MapImport(venues, all_prov, M.ingest_report(tables.poi_responses, venues), root)
+    M.ingest_report(tables.poi_responses, venues).write.mode("errorifexists").parquet(f"{root}/report")
+    return MapImport(venues, all_prov, spark.read.parquet(f"{root}/report"), root)

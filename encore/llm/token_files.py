@@ -8,7 +8,7 @@ number of rows with an index.  A reader can thus fetch the ids of a few
 documents, or the counts alone, without reading the rest.
 
 Texts are cut before single blanks, where the tokenizer never joins
-characters, and each different word of a few thousand texts is encoded once.
+characters, and words are encoded once for as long as a worker remembers them.
 
 Null texts count as empty and have the end id alone.  Rows that repeat an id
 follow each other.
@@ -38,6 +38,8 @@ LAYOUT = {"parquet.writer.version": "v2", "parquet.block.size": str(64 << 20), "
 WHITE = r"[\s\x0B\x1C-\x1F\x{85}\p{Z}]"
 #: Words that are encoded as one text, and bytes of text that are held at once.
 TOGETHER, PART = 50, 4 << 20
+#: Bytes of known words and their ids, after which an encoder forgets them.
+REMEMBERED = 48 << 20
 
 
 def lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
@@ -56,6 +58,11 @@ class WordIds:
         self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, i in vocabulary.items():
             self.n_bytes[i] = len(token)  # byte-level tokens write each byte as one character
+        self.forget()
+
+    def forget(self) -> None:
+        """Start anew with the end id alone, which no word stands for."""
+        self.known, self.known_ids = pa.array([None], pa.string()), lists(np.array([self.end_id]), np.array([1]))
 
     def ids(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each has."""
@@ -73,6 +80,21 @@ class WordIds:
         ends = np.cumsum(pc.binary_length(words).to_numpy(), dtype=np.int64)
         return ids, np.diff(np.searchsorted(np.cumsum(self.n_bytes[ids]), ends, "right"), prepend=0)
 
+    def places(self, words: pa.StringArray) -> np.ndarray:
+        """Where the ids of different words are among the known ones, which new words join."""
+        if self.known.nbytes + self.known_ids.nbytes > REMEMBERED:
+            self.forget()
+        place = pc.fill_null(pc.index_in(words, self.known), -1).to_numpy().astype(np.int64)
+        new = np.flatnonzero(place < 0)
+        words = words.take(pa.array(new))
+        joined = pc.and_not(pc.starts_with(words, " "), pc.match_substring_regex(words, f"{WHITE}$"))
+        groups = words.filter(joined), words.filter(pc.invert(joined))
+        found = [self.joined_ids(groups[0]), self.ids(groups[1])]
+        place[new[np.argsort(~joined.to_numpy(zero_copy_only=False), kind="stable")]] = len(self.known) + np.arange(len(new))
+        self.known = pa.concat_arrays([self.known, *groups])
+        self.known_ids = pa.concat_arrays([self.known_ids, lists(*map(np.concatenate, zip(*found)))])
+        return place
+
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         """Ids of each text, and the end id."""
         # A text with a blank after other white space can't be cut at every blank.
@@ -82,19 +104,13 @@ class WordIds:
         first = np.zeros(len(words), bool)
         first[starts[:-1]] = True
         coded = pc.binary_join_element_wise(pc.if_else(pa.array(first), "", " "), words, "").dictionary_encode()
-        different = coded.dictionary
-        joined = pc.and_not(pc.starts_with(different, " "), pc.match_substring_regex(different, f"{WHITE}$"))
-        found = [self.joined_ids(different.filter(joined)), self.ids(different.filter(pc.invert(joined))),
-                 self.ids(texts.filter(whole)), (np.array([self.end_id]), np.array([1]))]
-        table = lists(*map(np.concatenate, zip(*found)))
-
-        # Each word's place in that table, then that of texts that stay whole, and the end after each text.
-        place = np.empty(len(different), np.int64)
-        place[np.argsort(~joined.to_numpy(zero_copy_only=False), kind="stable")] = np.arange(len(different))
-        places = place[coded.indices.to_numpy()]
+        places = self.places(coded.dictionary)[coded.indices.to_numpy()]
+
+        # Texts that stay whole come after the known words; the end id is the first of those.
         at = np.flatnonzero(whole.to_numpy(zero_copy_only=False))
-        places[starts[at]] = len(different) + np.arange(len(at))
-        ids = table.take(pa.array(np.insert(places, starts[1:], len(table) - 1)))
+        places[starts[at]] = len(self.known) + np.arange(len(at))
+        table = pa.concat_arrays([self.known_ids, lists(*self.ids(texts.filter(whole)))]) if len(at) else self.known_ids
+        ids = table.take(pa.array(np.insert(places, starts[1:], 0)))
         ends = ids.offsets.to_numpy()[starts + np.arange(len(starts))]
         return lists(ids.flatten().to_numpy(), np.diff(ends))
 

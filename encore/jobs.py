@@ -16,6 +16,7 @@ from encore.operators import artists as A
 from encore.operators import capacity as K
 from encore.operators import model as MD
 from encore.operators import clean as C
+from encore.operators import imports as I
 from encore.operators import load as L
 from encore.operators import maps as M
 from encore.operators import signals as S
@@ -743,6 +744,76 @@ def recent_runs(spark: SparkSession, folder: str) -> DataFrame:
     return newest_first(spark.read.parquet(f"{folder}/run_records.parquet"))
 
 
+# Existing files, and what several sources say together.
+
+
+def _load_file(spark: SparkSession, name: str, source: DataFrame, rows: DataFrame, keys: list[str],
+               store_path: str | None, root: str | None) -> DataFrame:
+    """Append rows with new keys to the store; ``root`` takes them and the log."""
+    from encore.operators.store import RunLog
+    from encore.session import scratch_path
+    store = spark.read.parquet(store_path) if store_path else None
+    root = root or scratch_path(spark, name)
+    log = RunLog(name)
+
+    def load():
+        I.not_stored(rows, keys, store).write.mode("errorifexists").parquet(f"{root}/added")
+        added = spark.read.parquet(f"{root}/added")
+        added.write.mode("append").parquet(store_path or f"{root}/store")
+        return added.count()
+
+    log.step(name, load, rows_in=source)
+    log.to_df(spark).write.mode("errorifexists").parquet(f"{root}/runs")
+    return spark.read.parquet(f"{root}/added")
+
+
+def estimated_venue_import(spark: SparkSession, folder: str, store_path: str | None = None,
+                           root: str | None = None) -> DataFrame:
+    """An existing file of estimated venues loaded into the venue store, each profile once."""
+    rows = _t(spark, folder).estimated_venues
+    return _load_file(spark, "estimated-venues", rows, I.estimated_venues(rows), ["venue_key"], store_path, root)
+
+
+def artist_pair_import(spark: SparkSession, folder: str, store_path: str | None = None,
+                       root: str | None = None) -> DataFrame:
+    """An existing file of artist and venue pairs loaded into the artist store, each name and id once."""
+    rows = _t(spark, folder).artist_pairs
+    return _load_file(spark, "artist-pairs", rows, I.paired_artists(rows), ["name", "spotify_id"], store_path, root)
+
+
+def cached_venue_locations(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Venues located and measured from saved lookup caches alone; the report counts hits and misses."""
+    t = _t(spark, folder)
+    return keep(spark, "cached-locations", I.cached_locations(t.raw_venues, t.cache_files), I.cache_hits, root).rows
+
+
+def venue_genre_profiles(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Listener tags of the acts that each venue books, ranked by number of acts."""
+    from encore.session import scratch_path
+    t = _t(spark, folder)
+    path = f"{root or scratch_path(spark, 'genre-profiles')}/rows"
+    A.genre_profiles(t.raw_venues, t.listener_responses).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def cross_source_venues(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of the same venue in profiles, listings, directories and map data, under one id."""
+    from pyspark.sql import functions as F
+    from encore.operators.identity import same_venues
+    t = _t(spark, folder)
+
+    def records(rows, source, *parts, website="website"):
+        site = F.col(website) if website else F.lit(None).cast("string")
+        return rows.select(F.concat(F.lit(f"{source}:"), *parts).alias("record_id"), "phone", site.alias("website"))
+
+    profiles = L.first_by(t.raw_venues.withColumn("venue_key", L.venue_key_expr()), ["venue_key"], ["ord"], ["ord", "phone", "website"])
+    return same_venues(
+        records(profiles, "profile", "ord")
+        .unionByName(records(P.listing_leads(t.web_pages), "listing", "lead_key", website=None))
+        .unionByName(records(P.directory_leads(t.web_pages), "directory", "ord", F.lit(":"), "position"))
+        .unionByName(records(M.import_map_venues(t.poi_responses, t.areas), "map", "source_key")))
+
+
 def handoff_export(spark: SparkSession, folder: str) -> DataFrame:
     """Whole build delivered: venue, artist and run-log tables written in
     fixed column order; returns the venue delivery table."""

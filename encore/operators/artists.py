@@ -3,7 +3,7 @@ tiers, and validation of artist mentions at venues."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from encore.functions import rules
@@ -274,3 +274,21 @@ def chart_report(charts: DataFrame, added: DataFrame) -> DataFrame:
     out = per.rollup("area").agg(F.sum("fetched").cast("long").alias("fetched"),
                                  F.sum("added").cast("long").alias("added"))
     return out.select("area", "fetched", "added", (F.col("fetched") - F.col("added")).alias("skipped"))
+
+
+def genre_profiles(raw_venues: DataFrame, listeners: DataFrame) -> DataFrame:
+    """Listener tags of the acts that each venue announces, by number of acts.
+
+    Each act also counts under no tag, which gives the venue's number of acts
+    without another pass."""
+    acts = event_mentions(raw_venues).select("venue_name", "venue_city", "artist").distinct()
+    matched = R.listener_records(listeners).where("matched")
+    first = first_by(matched, ["query"], ["ord"], ["tag_names"])
+    tags = F.array_distinct(F.filter(F.transform("tag_names", lambda t: F.lower(strip(t))), lambda t: t != ""))
+    known = first.select(F.col("query").alias("artist"), F.array_append(tags, F.lit(None).cast("string")).alias("tags"))
+    counts = (acts.join(known, "artist").select("venue_name", "venue_city", F.explode("tags").alias("tag"))
+              .groupBy("venue_name", "venue_city", "tag").agg(F.count("*").alias("artists")))
+    venue = Window.partitionBy("venue_name", "venue_city")
+    shares = counts.withColumn("share", F.col("artists") / F.max(F.when(F.col("tag").isNull(), F.col("artists"))).over(venue))
+    return (shares.where("tag IS NOT NULL")
+            .withColumn("rank", F.row_number().over(venue.orderBy(F.desc("artists"), "tag"))))

@@ -15,7 +15,7 @@ from encore.functions.text import clean, col, is_null_token, split_items, strip,
 from encore.sources.tables import RAW_VENUE_COLUMNS
 
 _DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
-_ISO_LOCAL = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?$"
+ISO_LOCAL = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?$"
 
 
 def to_decimal(c: Column) -> Column:
@@ -45,7 +45,7 @@ def ingest_raw_venues(raw: DataFrame) -> DataFrame:
         elif c == "rating":
             v = to_decimal(v)
         elif c == "scraped_at":
-            v = F.when(v.rlike(_ISO_LOCAL), v.try_cast("timestamp_ntz"))
+            v = F.when(v.rlike(ISO_LOCAL), v.try_cast("timestamp_ntz"))
         cols.append(v.alias(c))
     return raw.select(*cols)
 
@@ -53,7 +53,7 @@ def ingest_raw_venues(raw: DataFrame) -> DataFrame:
 def capture_time_failures(raw: DataFrame) -> Column:
     """Aggregate: rows with a capture time that is present but unparseable."""
     v = clean("scraped_at")
-    parsed = F.when(v.rlike(_ISO_LOCAL), v.try_cast("timestamp_ntz"))
+    parsed = F.when(v.rlike(ISO_LOCAL), v.try_cast("timestamp_ntz"))
     return F.count_if(v.isNotNull() & parsed.isNull())
 
 

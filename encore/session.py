@@ -40,15 +40,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster this is the folder named by ``spark.checkpoint.dir``, and
     a cluster session without it is refused.  Only a local session (a test,
-    a laptop run) without the setting gets a private folder, recorded in the
-    session so later calls agree.
+    a laptop run) without the setting gets a private folder, which the
+    session's context remembers for later calls.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all nodes")
         path = tempfile.mkdtemp(prefix="encore-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", path)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(path)
     return path

@@ -127,7 +127,7 @@ def listener_records(listeners: DataFrame) -> DataFrame:
         "ord", "query", ok.alias("matched"),
         F.coalesce(lis.try_cast("long"), F.lit(0)).alias("listeners"),
         F.coalesce(play.try_cast("long"), F.lit(0)).alias("playcount"),
-        F.array_join(names, ", ").alias("tags"))
+        F.array_join(names, ", ").alias("tags"), names.alias("tag_names"))
 
 
 def listener_stats(listeners: DataFrame) -> DataFrame:

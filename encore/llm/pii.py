@@ -10,7 +10,8 @@ the corpus tells.  For each word within 60 characters of an entity,
 * the logarithm of that share over the entity's share of all documents is the
   information in bits that the word discloses.
 
-A word that passes both thresholds is a span of kind ``term``.  Near certainty
+A word that passes both thresholds is a span of kind ``term`` wherever it
+stands, as it discloses most where the entity is absent.  Near certainty
 removes it; between the thresholds it is generalised to its class.  The word
 must have stood beside the entity in several different surroundings, so copies
 of one text are no evidence.
@@ -36,9 +37,11 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BYTE = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 WORD = r"(?<![\p{L}\p{N}])\p{L}[\p{L}'-]{3,}+(?![\p{N}@])"
+LETTER = r"[\p{L}\p{N}'-]"
 #: Characters on either side of an entity in which words can reveal it.
 NEAR = 60
 SPAN = "struct<start:int,stop:int,value:string>"
+TERMS = "array<struct<start:int,stop:int,known:double>>"
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -91,37 +94,60 @@ def entities(text: Column) -> Column:
         spans_of("phone", text, PHONE, F.contains(text, F.lit("+")), lambda v: F.length(digits(v)).between(9, 15)))
 
 
+def without(text: Column, spans: Column) -> Column:
+    """The text with blanks in place of its spans, so that places stay."""
+    def blank(state: Column, s: Column) -> Column:
+        start, stop = F.greatest(state.at, s.start), F.greatest(state.at, s.stop)
+        return F.struct(stop.alias("at"), F.concat(state.out, F.substring(text, state.at + 1, start - state.at),
+                                                   F.repeat(F.lit(" "), stop - start)).alias("out"))
+
+    rest = F.aggregate(F.array_sort(spans), F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), blank,
+                       lambda s: F.concat(s.out, F.substring(text, s.at + 1, F.length(text))))
+    return F.when(F.size(spans) > 0, rest).otherwise(text)
+
+
+def words_of(text: Column) -> Column:
+    """The different words of a text, in lower case."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), F.lower))
+
+
+def places_of(text: Column, known: Column) -> Column:
+    """Where the words stand that are keys of the map ``known``, with its values."""
+    parts = F.arrays_zip(F.split(text, WORD, -1).alias("gap"), F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("word"))
+    empty = F.struct(F.lit(0).alias("at"), F.array().cast(TERMS).alias("found"))
+
+    def add(state: Column, part: Column) -> Column:
+        start = state.at + F.length(part.gap)
+        stop = start + F.coalesce(F.length(part.word), F.lit(0))
+        value = F.try_element_at(known, F.lower(F.coalesce(part.word, F.lit(""))))
+        span = F.struct(start.alias("start"), stop.alias("stop"), value.alias("known"))
+        return F.struct(stop.alias("at"), F.when(value.isNotNull(), F.concat(state.found, F.array(span)).cast(TERMS))
+                        .otherwise(state.found).alias("found"))
+
+    return F.when(known.isNotNull(), F.aggregate(parts, empty, add, lambda s: s.found)).otherwise(F.array().cast(TERMS))
+
+
 def words_near(found: DataFrame) -> DataFrame:
-    """One row for each word near an entity: row_key, entity, term, place and
-    a hash of the surroundings."""
+    """One row for each word near an entity: row_key, entity, term and a hash
+    of the surroundings."""
     each = found.select("row_key", F.explode("near").alias("n")).select("row_key", "n.*")
-    sides = [("left", F.col("start") - F.length("left"), F.col("start") <= NEAR, F.lit(True)),
-             ("right", F.col("stop"), F.lit(True), F.length("right") < NEAR)]
-    rows = []
-    for side, shift, from_start, to_end in sides:
-        words = each.select("row_key", "entity", F.xxhash64("left", "right").alias("around"), shift.alias("shift"), F.length(side).alias("n"),
-                            from_start.alias("whole_start"), to_end.alias("whole_end"), F.explode(matches(F.col(side), WORD)).alias("w"))
-        # A word that touches the edge of the window may go on outside it.
-        inside = ((F.col("w.start") > 0) | (F.col("whole_start") if side == "left" else True)) & ((F.col("w.stop") < F.col("n")) | F.col("whole_end"))
-        rows.append(words.where(inside).select("row_key", "entity", "around", F.lower("w.value").alias("term"),
-                                               (F.col("shift") + F.col("w.start")).alias("start"), (F.col("shift") + F.col("w.stop")).alias("stop")))
-    return rows[0].unionByName(rows[1])
+    return each.select("row_key", "entity", "around", F.explode("words").alias("term"))
 
 
-def revealing(docs: DataFrame, near: DataFrame, share: float, bits: float, surroundings: int) -> DataFrame:
-    """Pairs (term, entity) over the thresholds, with the share as ``known``."""
+def revealing(found: DataFrame, share: float, bits: float, surroundings: int) -> DataFrame:
+    """Words over the thresholds for some entity, with the highest share as ``known``."""
+    near = words_near(found)
     pairs = (near.groupBy("term", "entity", "around", "row_key").agg(F.lit(1).alias("one"))
              .groupBy("term", "entity", "around").agg(F.count("*").alias("docs"))
              .groupBy("term", "entity").agg(F.count("*").alias("places"), F.sum("docs").alias("together")))
     pairs = pairs.where(F.col("places") >= surroundings)
     carriers = near.groupBy("entity", "row_key").agg(F.lit(1).alias("one")).groupBy("entity").agg(F.count("*").alias("carriers"))
-    words = F.array_distinct(F.regexp_extract_all(F.lower(text_or_empty()), F.lit(WORD), F.lit(0)))
-    spread = docs.select(F.explode(words).alias("term")).groupBy("term").agg(F.count("*").alias("spread"))
+    spread = found.select(F.explode(words_of(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("spread"))
     known = F.least(F.lit(1.0), F.col("together") / F.col("spread"))
-    total = docs.count()
+    total = found.count()
     return (pairs.join(spread, "term").join(carriers, "entity").withColumn("known", known)
             .where((F.col("known") >= share) & (F.log2(F.col("known") * total / F.col("carriers")) >= bits))
-            .select("term", "entity", "known"))
+            .groupBy("term").agg(F.max("known").alias("known")))
 
 
 def find(docs: DataFrame, share: float = 0.5, bits: float = 3.0, surroundings: int = 3) -> DataFrame:
@@ -129,19 +155,26 @@ def find(docs: DataFrame, share: float = 0.5, bits: float = 3.0, surroundings: i
     text), base (spans by pattern) and terms (spans of revealing words, with
     the chance of guessing the entity from each)."""
     rows = (docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), text_or_empty().alias("text"))
-            .withColumn("base", entities(F.col("text"))))
-    near = F.transform("base", lambda s: F.struct(
-        s.start.alias("start"), s.stop.alias("stop"), F.xxhash64(s.kind, s.value).alias("entity"),
-        F.substring("text", F.greatest(s.start - NEAR, F.lit(0)) + 1, F.least(s.start, F.lit(NEAR))).alias("left"),
-        F.substring("text", s.stop + 1, F.lit(NEAR)).alias("right")))
+            .withColumn("base", entities(F.col("text"))).withColumn("rest", without(F.col("text"), F.col("base"))))
+
+    def sides(text: str, start: Column, stop: Column) -> tuple[Column, Column]:
+        return F.substring(text, F.greatest(start - NEAR, F.lit(0)) + 1, F.least(start, F.lit(NEAR))), F.substring(text, stop + 1, F.lit(NEAR))
+
+    def surrounded(s: Column) -> Column:
+        left, right = sides("rest", s.start, s.stop)
+        # A word that touches the edge of the window may go on outside it.
+        left = F.when(s.start > NEAR, F.regexp_replace(left, rf"^{LETTER}++", "")).otherwise(left)
+        right = F.when(F.length(right) == NEAR, F.regexp_replace(right, rf"{LETTER}++$", "")).otherwise(right)
+        return F.struct(F.xxhash64(s.kind, s.value).alias("entity"), F.xxhash64(*sides("text", s.start, s.stop)).alias("around"),
+                        words_of(F.concat_ws(" ", left, right)).alias("words"))
+
     base = F.transform("base", lambda s: F.struct(s.kind.alias("kind"), s.start.alias("start"), s.stop.alias("stop")))
-    found = stored(rows.select("doc_id", "row_key", base.alias("base"), near.alias("near")), "entities")
-    near = stored(words_near(found), "words-near")
-    terms = (near.join(revealing(docs, near, share, bits, surroundings), ["term", "entity"])
-             .groupBy("row_key", "start", "stop").agg(F.max("known").alias("known")).groupBy("row_key")
-             .agg(F.array_sort(F.collect_list(F.struct("start", "stop", "known"))).alias("terms")))
-    return (found.select("doc_id", "row_key", "base").join(terms, "row_key", "left")
-            .withColumn("terms", F.coalesce("terms", F.array().cast("array<struct<start:int,stop:int,known:double>>"))))
+    found = stored(rows.select("doc_id", "row_key", base.alias("base"), F.transform("base", surrounded).alias("near"), F.col("rest").alias("text")), "entities")
+    # Stored tables have a known size, so small ones are sent to the texts and not the texts to them.
+    terms = stored(revealing(found, share, bits, surroundings), "revealing-words")
+    held = stored(found.select("row_key", F.explode(words_of(F.col("text"))).alias("term")).join(terms, "term")
+                  .groupBy("row_key").agg(F.map_from_entries(F.collect_set(F.struct("term", "known"))).alias("known")), "words-held")
+    return found.join(held, "row_key", "left").select("doc_id", "row_key", "base", places_of(F.col("text"), F.col("known")).alias("terms"))
 
 
 def listed(spans: Column) -> Column:

@@ -43,3 +43,13 @@ def test_words_that_reveal_an_entity(spark):
     assert clean[0] == near[0].replace("Marlowe", "").replace("m.lowe@x.example", "[email]")
     assert clean[7] == rest[1] and len(clean) == 45
     assert pii.find(df.limit(0)).count() == 0
+
+
+def test_revealing_words_are_found_without_the_entity(spark):
+    # The name and its address are made up for the test.
+    texts = [f"{prose(i, 12)} Marlowe, m.lowe@x.example {prose(i + 50, 12)}" for i in range(6)]
+    texts += [f"Marlowe {prose(90, 30)} MARLOWE", f"{prose(91, 40)} Marlowe."] + [prose(i + 200, 24) for i in range(40)]
+    df = documents(spark, texts)
+    found = {r.doc_id: [texts[r.doc_id][s.start:s.stop] for s in r.terms] for r in pii.find(df, bits=2.0).collect()}
+    assert found == {i: ["Marlowe"] if i < 6 or i == 7 else ["Marlowe", "MARLOWE"] if i == 6 else [] for i in range(len(texts))}
+    assert not any("marlowe" in r.text.lower() for r in pii.sanitised(df, bits=2.0).collect())

@@ -1,20 +1,22 @@
 """Personal data in texts, and the words that give it away.
 
 Emails, IP addresses, card numbers and phone numbers are found by pattern and
-check.  A word near one of them can reveal it by itself: a name that stands
-beside one address in all the texts is as good as the address.  How strongly,
-the corpus tells.  For each word within 60 characters of an entity,
+check.  A word in the same text can reveal one of them by itself: a name that
+comes with one address in all the texts is as good as the address.  How
+strongly, the corpus tells.  For each word of a text with an entity, of any
+length and with or without digits,
 
-* the share of the word's documents that have this entity near it is the
-  chance of guessing the entity from the word, and
+* the share of the word's documents that have this entity is the chance of
+  guessing the entity from the word, and
 * the logarithm of that share over the entity's share of all documents is the
   information in bits that the word discloses.
 
 A word that passes both thresholds is a span of kind ``term`` wherever it
 stands, as it discloses most where the entity is absent.  Near certainty
 removes it; between the thresholds it is generalised to its class.  The word
-must have stood beside the entity in several different surroundings, so copies
-of one text are no evidence.
+must have come with the entity in several texts that differ around it, or have
+stood within 60 characters of it in several surroundings, so copies of one text
+are no evidence.
 
 Everything is DataFrame functions.  Positions are in characters, the end is
 exclusive.  Null texts count as empty.  Rows that repeat an id are documents of
@@ -36,9 +38,9 @@ IP = r"[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 BYTE = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
-WORD = r"(?<![\p{L}\p{N}])\p{L}[\p{L}'-]{3,}+(?![\p{N}@])"
-LETTER = r"[\p{L}\p{N}'-]"
-#: Characters on either side of an entity in which words can reveal it.
+LETTER = r"[\p{L}\p{M}\p{N}_]"
+WORD = rf"{LETTER}++(?:['-]++{LETTER}++)*+"
+#: Characters on either side of an entity that count as its surroundings.
 NEAR = 60
 SPAN = "struct<start:int,stop:int,value:string>"
 TERMS = "array<struct<start:int,stop:int,known:double>>"
@@ -127,25 +129,27 @@ def places_of(text: Column, known: Column) -> Column:
     return F.when(known.isNotNull(), F.aggregate(parts, empty, add, lambda s: s.found)).otherwise(F.array().cast(TERMS))
 
 
-def words_near(found: DataFrame) -> DataFrame:
-    """One row for each word near an entity: row_key, entity, term and a hash
-    of the surroundings."""
-    each = found.select("row_key", F.explode("near").alias("n")).select("row_key", "n.*")
-    return each.select("row_key", "entity", "around", F.explode("words").alias("term"))
-
-
 def revealing(found: DataFrame, share: float, bits: float, surroundings: int) -> DataFrame:
     """Words over the thresholds for some entity, with the highest share as ``known``."""
-    near = words_near(found)
-    pairs = (near.groupBy("term", "entity", "around", "row_key").agg(F.lit(1).alias("one"))
-             .groupBy("term", "entity", "around").agg(F.count("*").alias("docs"))
-             .groupBy("term", "entity").agg(F.count("*").alias("places"), F.sum("docs").alias("together")))
-    pairs = pairs.where(F.col("places") >= surroundings)
-    carriers = near.groupBy("entity", "row_key").agg(F.lit(1).alias("one")).groupBy("entity").agg(F.count("*").alias("carriers"))
-    spread = found.select(F.explode(words_of(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("spread"))
-    known = F.least(F.lit(1.0), F.col("together") / F.col("spread"))
     total = found.count()
-    return (pairs.join(spread, "term").join(carriers, "entity").withColumn("known", known)
+    each = found.select("row_key", F.explode("near").alias("n")).select("row_key", "n.*")
+    seen = found.select(F.explode(F.array_distinct("near.entity")).alias("entity")).groupBy("entity").agg(F.count("*").alias("carriers"))
+    # No word can pass for an entity with fewer surroundings, or in too many texts.
+    often = (each.groupBy("entity", "around").agg(F.lit(1).alias("one")).groupBy("entity").agg(F.count("*").alias("arounds"))
+             .where(F.col("arounds") >= surroundings).join(seen, "entity").where(F.log2(total / F.col("carriers")) >= bits))
+    each = stored(each.join(often, "entity"), "frequent-entities")
+    beside = (each.select("entity", "around", F.explode("words").alias("term")).distinct()
+              .groupBy("term", "entity").agg(F.count("*").alias("beside")))
+    # A text counts once for an entity, however often it has it.
+    once = each.groupBy("row_key", "entity", "carriers").agg(F.min("around").alias("around"))
+    held = stored(once.groupBy("row_key").agg(F.collect_list(F.struct("entity", "carriers", "around")).alias("has")), "entities-held")
+    pairs = (found.join(held, "row_key").select("has", F.explode(words_of(F.col("text"))).alias("term"))
+             .select("term", F.explode("has").alias("e")).select("term", "e.*")
+             .groupBy("term", "entity", "carriers", "around").agg(F.count("*").alias("docs"))
+             .groupBy("term", "entity", "carriers").agg(F.count("*").alias("places"), F.sum("docs").alias("together"))
+             .join(beside, ["term", "entity"], "left").where(F.greatest("places", "beside") >= surroundings))
+    spread = found.select(F.explode(words_of(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("spread"))
+    return (pairs.join(spread, "term").withColumn("known", F.col("together") / F.col("spread"))
             .where((F.col("known") >= share) & (F.log2(F.col("known") * total / F.col("carriers")) >= bits))
             .groupBy("term").agg(F.max("known").alias("known")))
 
@@ -163,8 +167,8 @@ def find(docs: DataFrame, share: float = 0.5, bits: float = 3.0, surroundings: i
     def surrounded(s: Column) -> Column:
         left, right = sides("rest", s.start, s.stop)
         # A word that touches the edge of the window may go on outside it.
-        left = F.when(s.start > NEAR, F.regexp_replace(left, rf"^{LETTER}++", "")).otherwise(left)
-        right = F.when(F.length(right) == NEAR, F.regexp_replace(right, rf"{LETTER}++$", "")).otherwise(right)
+        left = F.when(s.start > NEAR, F.regexp_replace(left, rf"^(?:{LETTER}|['-])++", "")).otherwise(left)
+        right = F.when(F.length(right) == NEAR, F.regexp_replace(right, rf"(?:{LETTER}|['-])++$", "")).otherwise(right)
         return F.struct(F.xxhash64(s.kind, s.value).alias("entity"), F.xxhash64(*sides("text", s.start, s.stop)).alias("around"),
                         words_of(F.concat_ws(" ", left, right)).alias("words"))
 

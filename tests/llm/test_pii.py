@@ -1,4 +1,5 @@
 import hashlib
+import math
 import re
 
 from encore.llm import pii
@@ -36,12 +37,20 @@ def test_words_that_reveal_an_entity(spark):
     rest = [f"{prose(i + 200, 12)} write to someone {prose(i + 300, 12)}" for i in range(30)]
     copies = [f"Copycat c@x.example {prose(7, 20)}"] * 9
     df = documents(spark, near + rest + copies)
+    # In so few texts, "at" and some invented words come with the address as the name does.
+    texts = [re.sub(r"\S+@\S+", "[email]", t) for t in near + rest + copies]
+    words = [set(t.lower().replace("[email]", "").split()) for t in texts]
+    known = {w: sum(w in x for x in words[:6]) / sum(w in x for x in words) for w in set().union(*words[:6]) if sum(w in x for x in words[:6]) >= 3}
+    known = {w: k for w, k in known.items() if k >= 0.5 and math.log2(k * len(texts) / 6) >= 2}
+    assert {"marlowe", "at"} <= set(known) and not {"write", "to", "copycat"} & set(known)
     for r in pii.find(df, bits=2.0).collect():
         text = (near + rest + copies)[r.doc_id]
-        assert {text[s.start:s.stop] for s in r.terms} == ({"Marlowe"} if r.doc_id < 6 else set())
+        assert {text[s.start:s.stop].lower() for s in r.terms} == words[r.doc_id] & set(known)
     clean = {r.doc_id: r.text for r in pii.sanitised(df, bits=2.0).collect()}
-    assert clean[0] == near[0].replace("Marlowe", "").replace("m.lowe@x.example", "[email]")
-    assert clean[7] == rest[1] and len(clean) == 45
+    for i, text in enumerate(texts):
+        by = [("" if known[w.lower()] >= 0.9 else "[word]") if w.lower() in known else w for w in text.split(" ")]
+        assert clean[i] == " ".join(by)
+    assert len(clean) == 45
     assert pii.find(df.limit(0)).count() == 0
 
 
@@ -53,3 +62,12 @@ def test_revealing_words_are_found_without_the_entity(spark):
     found = {r.doc_id: [texts[r.doc_id][s.start:s.stop] for s in r.terms] for r in pii.find(df, bits=2.0).collect()}
     assert found == {i: ["Marlowe"] if i < 6 or i == 7 else ["Marlowe", "MARLOWE"] if i == 6 else [] for i in range(len(texts))}
     assert not any("marlowe" in r.text.lower() for r in pii.sanitised(df, bits=2.0).collect())
+
+
+def test_short_words_user_names_and_distant_names_reveal_too(spark):
+    # The people and their addresses are made up for the test.
+    texts = [f"Kim {prose(i, 60)} k-h@x.example" for i in range(5)] + [f"{prose(i + 20, 60)} +1 555 010 9999 {prose(i + 40, 60)} jdoe42" for i in range(5)]
+    texts += [prose(i + 200, 60) for i in range(60)] + [f"{prose(80, 30)} Kim's {prose(81, 9)} Kim, jdoe42."]
+    found = {r.doc_id: [texts[r.doc_id][s.start:s.stop] for s in r.terms] for r in pii.find(documents(spark, texts)).collect()}
+    assert all("Kim" in found[i] and "jdoe42" in found[i + 5] for i in range(5))
+    assert {"Kim", "jdoe42"} <= set(found[70])

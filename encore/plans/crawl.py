@@ -36,8 +36,8 @@ def run(spark: SparkSession, tables: Tables, seen: DataFrame | None = None, per_
         host: str = rules.DIRECTORY_HOST, seen_path: str | None = None,
         rejects_path: str | None = None) -> CrawlRun:
     """One crawl pass.  ``seen`` holds stored keys (``link_key``); by
-    default they come from the scraped venue rows.  Failed pages are
-    appended to ``rejects_path`` (a new folder by default) and the pass
+    default they come from the scraped venue rows.  Failed pages of every
+    kind, but for profiles already seen, are appended to ``rejects_path`` (a new folder by default) and the pass
     goes on without them."""
     pages = tables.web_pages
     seen = seen if seen is not None else P.seen_profile_keys(tables.raw_venues)
@@ -49,7 +49,11 @@ def run(spark: SparkSession, tables: Tables, seen: DataFrame | None = None, per_
     rows = P.profile_extract(fetched, host)
     in_scope = rows.where(in_city_scope_expr())
     rejects_path = rejects_path or scratch_path(spark, "crawl-rejects")
-    P.reject_records(fetched).write.mode("append").parquet(rejects_path)
+    # Profile pages scraped in an earlier pass are no part of this one.
+    failed = P.reject_records(pages.where(F.col("kind") != "profile")).unionByName(
+        P.reject_records(pages.where(F.col("kind") == "profile")).withColumn("link_key", url_key(F.col("url")))
+        .join(seen, "link_key", "left_anti").drop("link_key"))
+    failed.write.mode("append").parquet(rejects_path)
     rejects = spark.read.parquet(rejects_path)
     path = seen_path or scratch_path(spark, "seen-profile-keys")
     new_keys = in_scope.select(F.col("normalized_profile_url").alias("link_key"))

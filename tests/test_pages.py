@@ -2,7 +2,10 @@
 markup included, and on the sample tables."""
 
 from encore import jobs
+from encore.functions.text import url_key
+from encore.plans import crawl
 from encore.sources import pages as P
+from encore.sources.tables import Tables
 
 PROFILE = ('<html><head><meta property="og:title" content="Made Up Hall - Town, Region">'
            '<meta name="og:locality" content="Town"><meta name="og:region" content="Ontario"></head><body>'
@@ -71,6 +74,18 @@ def test_links_and_resume_on_sample(spark, sf001):
     assert jobs.crawl_resume(spark, sf001).count() <= links.count()
 
 
+def test_crawl_sets_aside_failed_pages_of_all_kinds(spark, sf001, tmp_path):
+    # Made-up pages; the second profile was scraped before.
+    rows = [(i, f"https://d.example/{kind}/{i}", None, status, html, kind, "R", 1, "1", None) for i, (kind, status, html) in enumerate([
+        ("results", 500, None), ("profile", 404, "gone"), ("profile", 404, "gone"), ("listing", 200, " "), ("directory", 503, None), ("directory", 200, "fine")])]
+    tables = Tables(spark, sf001)
+    tables.web_pages = _pages(spark, rows)
+    seen = tables.web_pages.where("ord = 2").select(url_key("url").alias("link_key"))
+    done = crawl.run(spark, tables, seen, seen_path=str(tmp_path / "seen"), rejects_path=str(tmp_path / "rejects"))
+    assert sorted(r["ord"] for r in done.rejects.collect()) == [0, 1, 3, 4]
+    assert [(r["region"], r["failed"]) for r in done.report.collect()] == [("R", 4)]
+
+
 def test_top_n_per_group_is_exact_under_skew(spark):
     df = spark.range(0, 5000).selectExpr("CASE WHEN id % 10 = 0 THEN 'small' ELSE 'hot' END AS g",
                                          "id AS o")

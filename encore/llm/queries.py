@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import bpe, exact_dedup, mixing, phrases, pii, restaurant_lm, simhash, token_files, toxicity, url_filter
+from encore.llm import (bpe, collocations, exact_dedup, mixing, phrases, pii, quality, restaurant_lm, simhash, token_files, toxicity,
+                        url_filter)
 from encore.session import scratch_path
 
 URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
@@ -112,3 +113,13 @@ def token_offsets(spark: SparkSession, folder: str) -> DataFrame:
     files = token_files.write_tokens(table(spark, folder, "documents"), scratch_path(spark, "token-files"),
                                      tokenizer_file("byte_bpe_50k.json"), end_id=2)
     return token_files.offsets(files)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of each document that quality rules use, and whether it passes."""
+    return quality.judge(table(spark, folder, "documents")).drop("row_key")
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's phrases whose words keep together the most."""
+    return collocations.collocations(table(spark, folder, "documents"))

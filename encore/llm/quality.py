@@ -38,8 +38,9 @@ PASSAGE, LEAST_WORDS, MOST_REPEATED = 8, 20, 0.3
 GROWTH = 1.02
 #: Documents that a group's own sketch needs, and band width that is tolerated beyond the band.
 GROUP, REACH = 200, 1.5
+#: Ten more lines are added, so that one repeat in a short text says little.
 MEASURES = {"word_length": "word_chars / n_words", "symbols": "n_symbols / word_chars",
-            "repeated_lines": "n_dup_lines / n_lines", "repeated_words": "n_repeat_words / n_words"}
+            "repeated_lines": "n_dup_lines / (n_lines + 10)", "repeated_words": "n_repeat_words / n_words"}
 
 
 def using(value: Column, f: Callable[[Column], Column]) -> Column:

@@ -5,14 +5,14 @@ punctuation or line ends.  A phrase is as good as its weakest cut: how much
 oftener it occurs than its two parts would meet by chance.
 
 Counts come from the longest phrases alone.  Each word starts one window of
-five words, padded where the piece ends.  Equal windows are counted, and a
+five words, padded where its piece ends.  Equal windows are counted, and a
 ROLLUP over their columns sums them for ever shorter beginnings.  As every
 occurrence of a phrase begins some window, these sums are the counts of all
 phrases, and no shorter phrase is ever listed.
 
-A phrase can't be frequent unless each of its words and neighbouring pairs is,
-so windows end early where a rare word or pair follows.  That changes no count
-that matters, and leaves few different windows.  Which words and pairs are
+A phrase can't be frequent unless each word, pair and triple in it is, so
+windows end early where a rare one follows.  That changes no count that
+matters, and leaves few different windows.  Which words, pairs and triples are
 frequent is kept in bit tables of fixed size: one that is rare may pass for
 frequent and only makes a window longer.
 
@@ -99,10 +99,17 @@ def word_keys(lang: bytes, words: list[bytes]) -> np.ndarray:
     return np.array([xxhash.xxh64_intdigest(w, seed) for w in words], np.uint64)
 
 
-def pair_keys(keys: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-    """A key for each word and the one after it."""
-    keys = keys[numbers]
-    return keys[:-1] * np.uint64(0x9E3779B97F4A7C15) + keys[1:]
+def runs(keys: np.ndarray, numbers: np.ndarray, tables: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For pairs, triples and so on: a key for the run at each place, and
+    whether it may be frequent.  ``tables`` has the frequent runs of each size;
+    of the size after them, those may be whose shorter runs both are."""
+    words, possible = keys[numbers], numbers > 0
+    key = words
+    for size, table in enumerate([*tables, None], 2):
+        key, possible = key[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[size - 1:], possible[:-1] & possible[1:]
+        if table is not None:
+            possible &= in_table(table, key)
+        yield key, possible
 
 
 def frequent_words(lang: bytes, words: list[bytes], numbers: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -113,14 +120,17 @@ def frequent_words(lang: bytes, words: list[bytes], numbers: np.ndarray, table:
     return keys, np.where(common[numbers], numbers, 0)
 
 
-def windows(words: list[bytes], numbers: np.ndarray, joined: np.ndarray) -> tuple[list[list[bytes]], np.ndarray]:
-    """The different windows of a text, as columns of words, and their counts.
-    ``joined`` tells which words may be followed by the next."""
+def windows(words: list[bytes], numbers: np.ndarray, *going_on: np.ndarray) -> tuple[list[list[bytes]], np.ndarray]:
+    """The different windows of two words and more, as columns of words, and
+    their counts.  ``going_on`` tells where windows may have two words, three,
+    and so on; the last one holds for longer ones too."""
     columns = [numbers]
-    for _ in range(LONGEST - 1):
-        columns.append(np.where(np.append(joined, False), np.append(columns[-1][1:], 0), 0))
+    for size in range(2, LONGEST + 1):
+        here = going_on[min(size - 2, len(going_on) - 1)]
+        columns.append(np.where(np.pad(here, (0, len(numbers) - len(here))), np.append(columns[-1][1:], 0), 0))
+    columns = [column[columns[1] > 0] for column in columns]
     # The window of a word is the word and the window of the next, less its last word.
-    codes = numbers
+    codes = columns[0]
     for column in columns[1:]:
         _, codes = np.unique(codes * len(words) + column, return_inverse=True)
     _, first, count = np.unique(codes, return_index=True, return_counts=True)
@@ -139,30 +149,35 @@ def phrase_counts(docs: DataFrame, least: int) -> DataFrame:
     words = stored(over_chunks(texts, count_words, "lang binary, word binary, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")), "word-counts")
     word_table = bit_table(words.where(F.col("n") >= least).select(F.xxhash64("lang", "word").alias("key")))
 
-    def count_pairs(lang, words, numbers):
-        keys, numbers = frequent_words(lang, words, numbers, word_table)
-        found, n = np.unique(pair_keys(keys, numbers)[(numbers[:-1] > 0) & (numbers[1:] > 0)], return_counts=True)
+    run_tables = []
+
+    def count_runs(lang, words, numbers):
+        *_, (key, possible) = runs(*frequent_words(lang, words, numbers, word_table), run_tables)
+        found, n = np.unique(key[possible], return_counts=True)
         return found.view(np.int64), n
 
-    pairs = over_chunks(texts, count_pairs, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    pair_table = bit_table(pairs.where(F.col("n") >= least))
+    for _ in ("pairs", "triples"):
+        counts = over_chunks(texts, count_runs, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+        run_tables = [*run_tables, bit_table(counts.where(F.col("n") >= least))]
 
     def count_windows(lang, words, numbers):
         keys, numbers = frequent_words(lang, words, numbers, word_table)
-        joined = in_table(pair_table, pair_keys(keys, numbers)) & (numbers[:-1] > 0) & (numbers[1:] > 0)
-        columns, n = windows(words, numbers, joined)
+        columns, n = windows(words, numbers, *(possible for _, possible in runs(keys, numbers, run_tables)))
         return [lang] * len(n), *columns, n
 
     names = [f"w{i + 1}" for i in range(LONGEST)]
     top = over_chunks(texts, count_windows, ", ".join(["lang binary", *(f"{n} binary" for n in names), "n long"]))
-    top = top.where("w1 <> X''").groupBy("lang", *names).agg(F.sum("n").alias("n"))
+    top = top.groupBy("lang", *names).agg(F.sum("n").alias("n"))
     top = top.select(*[F.col(c).cast("string").alias(c) for c in ["lang", *names]], "n")
     # Columns that are summed over are null; the last one that isn't must hold a word, not padding.
     size = sum(F.when(F.grouping(n) == 0, 1).otherwise(0) for n in names)
     sums = top.rollup("lang", *names).agg(F.sum("n").alias("f"), size.alias("size"))
-    phrases = sums.where(f"size > 0 AND f >= {int(least)} AND element_at(array({', '.join(names)}), size) <> ''")
-    totals = words.groupBy(F.col("lang").cast("string").alias("lang")).agg(F.sum("n").alias("f"))
+    phrases = sums.where(f"size > 1 AND f >= {int(least)} AND element_at(array({', '.join(names)}), size) <> ''")
+    # Words by themselves have been counted already.
+    words = words.select(F.col("lang").cast("string").alias("lang"), F.col("word").cast("string").alias("phrase"), F.col("n").alias("f"))
+    totals = words.groupBy("lang").agg(F.sum("f").alias("f"))
     return (phrases.select("lang", "size", F.concat_ws(" ", *names).alias("phrase"), "f")
+            .unionByName(words.where(F.col("f") >= least).select("lang", F.lit(1).alias("size"), "phrase", "f"))
             .unionByName(totals.select("lang", F.lit(0).alias("size"), F.lit("").alias("phrase"), "f")))
 
 

@@ -64,7 +64,8 @@ def test_chunks_and_full_tables_change_nothing(monkeypatch):
     def counted():
         total = Counter()
         for lang, words, numbers in collocations.chunks(batches):
-            columns, count = collocations.windows(words, numbers, (numbers[:-1] > 0) & (numbers[1:] > 0))
+            runs = collocations.runs(collocations.word_keys(lang, words), numbers, [])
+            columns, count = collocations.windows(words, numbers, *(possible for _, possible in runs))
             for *window, n in zip(*columns, count.tolist()):
                 total[lang, *window] += n
         return {k: n for k, n in total.items() if k[1]}

@@ -10,8 +10,10 @@ text first leads to them; most words leave the trie after a few letters.
 
 Words that clean documents use are no misspellings, however near a term.
 
-A hit counts by where it stands.  Within quotation marks, or near words of
-reporting, a term is being talked about; elsewhere it is used.  A logistic
+A hit counts by where it stands.  Between a pair of quotation marks, or near
+words of reporting, a term is being talked about; elsewhere it is used.  Marks
+pair up within a line: the first stands before a word, the second after one.
+A mark without its counterpart, such as a sign for inches, quotes nothing.  A logistic
 regression weighs the terms used, quoted and misspelt.
 
 Null, empty and very long texts get a score like any other; a text without
@@ -34,8 +36,6 @@ from encore.llm.common import stored, text_or_empty
 
 #: Labelled documents that are learned from, at most.
 SAMPLE = 10_000
-#: Terms of the lexicon, at most.
-TERMS = 4_000
 #: What a term's likelihood ratio must reach; by chance about one in ten thousand does.
 EVIDENCE = 15.0
 #: Letters of a word beginning.
@@ -43,7 +43,7 @@ STEM = 5
 FEATURES = 7
 WORD = re.compile(r"[^\W_]+")
 REPORTING = frozenset("said says saying quote quoted quotes called wrote word words term".split())
-MARKS = re.compile(r"[\"“”„«»]")
+QUOTED = re.compile(r"(?<!\w)[\"“„«][^\n\"“”„«»]+[\"“”»](?!\w)")
 
 
 @dataclass
@@ -152,10 +152,11 @@ class Reader:
         hits = {w: t for w in set(words) if (t := self.known[w])}
         used: dict[str, bool] = {}  # of each word hit, whether it stands outside quotations
         if hits:
-            marks = np.array([m.start() for m in MARKS.finditer(text)])
+            quotations = np.array([m.span() for m in QUOTED.finditer(text)]).reshape(-1, 2)
             for i, m in enumerate(WORD.finditer(text)):
                 if m[0] in hits and not used.get(m[0]):
-                    inside = len(marks) and np.searchsorted(marks, m.start()) % 2 == 1
+                    before = np.searchsorted(quotations[:, 0], m.start())
+                    inside = before and m.start() < quotations[before - 1, 1]
                     used[m[0]] = not (inside or REPORTING.intersection(words[max(0, i - 4):i + 5]))
         exact, near, quoted = {}, {}, {}
         for word, plain in used.items():
@@ -167,7 +168,7 @@ class Reader:
                 best(quoted), float(np.log1p(len(words)))]
 
 
-def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, terms: int = TERMS) -> Model:
+def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     """Fit lexicon and weights on at most ``sample`` labelled documents, drawn
     by a hash of their ids.  ``labels`` has doc_id and toxic (0 or 1)."""
     chosen = (labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
@@ -196,7 +197,7 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, terms: int =
     far = 2 * (F.col("bad") * F.log(F.col("bad") / both / share)
                + F.when(F.col("good") > 0, F.col("good") * F.log(F.col("good") / both / (1 - share))).otherwise(0))
     best = (counts.where((F.col("term") != "") & (F.col("bad") > share * both * 2)).withColumn("far", far)
-            .where(F.col("far") >= EVIDENCE).orderBy(F.desc("far"), "term").limit(terms).collect())
+            .where(F.col("far") >= EVIDENCE).orderBy("term").collect())  # words of the sample only
     lexicon = {r.term: (r.bad, r.good) for r in best}
 
     def lookalikes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -441,9 +441,6 @@ def venue_footprints(spark: SparkSession, folder: str) -> DataFrame:
 
 # Capacity estimation.
 
-QUANTILE_ROUNDS = 50
-
-
 def _light_frame(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows with province, type and known capacity only (no location)."""
     from pyspark.sql import functions as F
@@ -524,24 +521,24 @@ _FITTED: dict = {}
 
 
 def _fit_key(spark: SparkSession, folder: str) -> tuple:
-    """Cache key of a fit: the Spark application, the folder, and (for a
-    local folder) the input files' modification times, so a changed table
-    is fitted again."""
-    import os
-    stamps = tuple(os.stat(os.path.join(folder, f"{n}.parquet")).st_mtime_ns
-                   if os.path.exists(os.path.join(folder, f"{n}.parquet")) else None
-                   for n in ("raw_venues", "geocodes", "buildings"))
-    return (spark.sparkContext.applicationId, folder.rstrip("/"), QUANTILE_ROUNDS, stamps)
-
-
-def _models(spark: SparkSession, folder: str):
-    """The venue frame and the three fitted models of a folder.  Fitting
-    takes a few hundred small Spark jobs, so the result is kept for the
+    """Cache key of a frame: the Spark application, the folder, and path, time
+    and size of the input files as the table's own file system has them, so a
+    changed table is read again."""
+    from pyspark.sql import functions as F
+    tables = [f"{folder}/{n}.parquet" for n in ("raw_venues", "geocodes", "buildings")]
+    # The listing holds names and times only; no file is opened.
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(tables)
+             .agg(F.count("*"), F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)"))).first())
+    return (spark.sparkContext.applicationId, folder.rstrip("/"), *files)
+
+
+def _models(spark: SparkSession, folder: str, quantile_rounds: int = MD.ROUNDS):
+    """The venue frame and the three fitted models of a folder, kept for the
     session: every job over the same tables scores with the same models."""
-    key = _fit_key(spark, folder)
+    key = (*_fit_key(spark, folder), quantile_rounds)
     if key not in _FITTED:
         frame = _frame(spark, folder)
-        _FITTED[key] = (frame, MD.fit_models(K.training_rows(frame), quantile_rounds=QUANTILE_ROUNDS))
+        _FITTED[key] = (frame, MD.fit_models(K.training_rows(frame), quantile_rounds=quantile_rounds))
     return _FITTED[key]
 
 
@@ -551,9 +548,9 @@ def capacity_model(spark: SparkSession, folder: str) -> DataFrame:
     return MD.predict_point(models, frame)
 
 
-def capacity_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def capacity_quantiles(spark: SparkSession, folder: str, rounds: int = MD.ROUNDS) -> DataFrame:
     """10th and 90th percentile capacity of every venue with a footprint."""
-    frame, models = _models(spark, folder)
+    frame, models = _models(spark, folder, rounds)
     return MD.predict_quantiles(models, frame)
 
 

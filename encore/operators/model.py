@@ -1,37 +1,27 @@
 """The capacity model: features, boosted trees on log capacity, quantile
 models for interval bounds, cross-validation and guarded intervals.
 
-All fitting runs as Spark ML jobs over the training rows, which stay a
-distributed DataFrame throughout.  What reaches the driver is model
-parameters only: the fitted trees and, for the quantile models, at most
-2^depth leaf values per round.
-
-Spark's ``GBTRegressor`` offers squared and absolute loss only, so the 10th
-and 90th percentile models are gradient boosting with pinball loss built
-from Spark parts: start at the sample quantile, fit a regression tree to the
-pinball gradient ``alpha - [y < f]``, then move each leaf by the learning
-rate times the ``alpha`` quantile of its residuals (Friedman, "Greedy
-function approximation", 2001).  The point model and both quantile models
-are independent, so they are fitted concurrently from driver threads; each
-fit is a sequence of small Spark jobs, and running them side by side keeps
-the executors busy.
+The point model minimises squared error on the logarithm of capacity, the
+models of the 10th and 90th percentile the pinball loss.  They are fitted side
+by side, as are the folds of a cross-validation (see ``boosting``).
+
+Trees fit their own training rows too well for quantiles to hold elsewhere, so
+the bounds are moved by what rows outside the training folds were missed by
+(Romano and others, "Conformalized quantile regression", 2019).
 """
 
 from __future__ import annotations
 
-import math
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from encore.operators.boosting import SAMPLE_ROWS, Settings, Trees, fit_all, predict_all
 from encore.operators.load import assign_dense_ids
-from encore.session import checkpoint_root
 
 # Numeric model inputs, in order, and the categories that are one-hot encoded.
 NUM_FEATURES = [
@@ -45,12 +35,7 @@ CAT_FEATURES = ["venue_type", "province"]
 MISSING_VALUE = -1.0
 BLANK_CATEGORY = "(blank)"
 
-# Boosting settings of the capacity model.
 ROUNDS = 250
-MAX_DEPTH = 4
-LEARNING_RATE = 0.07
-MIN_ROWS_PER_LEAF = 3
-SEED = 42
 QUANTILES = (0.10, 0.90)
 MIN_TRAIN_ROWS = 2
 MAX_FOLDS = 5
@@ -59,8 +44,6 @@ MIN_MID = 10.0
 MIN_LOW = 5.0
 LOW_FALLBACK = 0.65
 HIGH_FALLBACK = 1.55
-# Quantile boosting cuts its lineage with a checkpoint this often.
-CHECKPOINT_EVERY = 10
 
 
 def model_inputs(frame: DataFrame) -> DataFrame:
@@ -104,125 +87,62 @@ def feature_matrix(frame: DataFrame, train: DataFrame) -> DataFrame:
                       vector_to_array("features").alias("features"))
 
 
-def _label(df: DataFrame) -> DataFrame:
-    return df.withColumn("label", F.log1p(F.col("capacity_known").cast("double")))
-
-
-def _sized(df: DataFrame, rows: int) -> DataFrame:
-    """Training rows in about one partition per 100k rows: the sets are
-    small, and fewer partitions mean fewer tasks per boosting round."""
-    return df.repartition(max(1, math.ceil(rows / 100_000)))
-
+def encoded(encoder: PipelineModel, frame: DataFrame, *columns: str | Column) -> DataFrame:
+    """key (the row's ord) and features of each row, with further columns."""
+    return encoder.transform(model_inputs(frame)).select(F.col("ord").alias("key"), vector_to_array("features").alias("features"), *columns)
 
-def fit_point_model(train: DataFrame, rounds: int = ROUNDS) -> PipelineModel:
-    """Boosted trees with squared loss on ln(1 + capacity)."""
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", predictionCol="f",
-                       lossType="squared", maxIter=rounds, maxDepth=MAX_DEPTH, stepSize=LEARNING_RATE,
-                       minInstancesPerNode=MIN_ROWS_PER_LEAF, seed=SEED, maxBins=64)
-    return Pipeline(stages=feature_stages() + [gbt]).fit(_label(model_inputs(train)))
 
-
-@dataclass
-class QuantileBoost:
-    """A pinball-loss boosted model: encoder, start value, trees and their
-    leaf values (leaf index to value)."""
-    encoder: PipelineModel
-    alpha: float
-    init: float
-    learning_rate: float
-    trees: list
-    leaf_values: list
-
-    def predict_log(self, df: DataFrame, out: str) -> DataFrame:
-        x = self.encoder.transform(model_inputs(df))
-        f = F.lit(self.init)
-        for i, (tree, values) in enumerate(zip(self.trees, self.leaf_values)):
-            leaf = f"_leaf{i}"
-            tree = tree.copy().setLeafCol(leaf).setPredictionCol(f"_p{i}")
-            x = tree.transform(x).drop(f"_p{i}")
-            m = F.create_map(*[F.lit(v) for kv in values.items() for v in kv])
-            f = f + self.learning_rate * F.coalesce(F.try_element_at(m, F.col(leaf)), F.lit(0.0))
-        leaves = [f"_leaf{i}" for i in range(len(self.trees))]
-        return x.withColumn(out, f).drop(*leaves)
-
-
-def fit_quantile_model(train: DataFrame, alpha: float, rounds: int = ROUNDS) -> QuantileBoost:
-    """Gradient boosting with pinball loss at ``alpha``."""
-    spark = train.sparkSession
-    checkpoint_root(spark)
-    encoder = Pipeline(stages=feature_stages()).fit(model_inputs(train))
-    base = _label(encoder.transform(model_inputs(train))).select("ord", "features", "label")
-    init = base.agg(F.percentile("label", alpha).alias("q")).first()["q"]
-    cur = base.withColumn("f", F.lit(float(init))).cache()
-    trees, leaf_values = [], []
-    y, f = F.col("label"), F.col("f")
-    for r in range(rounds):
-        grad = cur.withColumn("g", F.lit(alpha) - F.when(y < f, 1.0).otherwise(0.0))
-        tree = DecisionTreeRegressor(featuresCol="features", labelCol="g", predictionCol="_gp",
-                                     leafCol="_leaf", maxDepth=MAX_DEPTH, minInstancesPerNode=MIN_ROWS_PER_LEAF,
-                                     seed=SEED + r, maxBins=64).fit(grad)
-        scored = tree.transform(grad)
-        steps = scored.groupBy("_leaf").agg(F.percentile(y - f, alpha).alias("_v"))
-        values = {float(row["_leaf"]): float(row["_v"]) for row in steps.collect()}
-        m = F.create_map(*[F.lit(v) for kv in values.items() for v in kv])
-        nxt = scored.select("ord", "features", "label",
-                            (f + LEARNING_RATE * F.coalesce(F.try_element_at(m, F.col("_leaf")), F.lit(0.0)))
-                            .alias("f"))
-        nxt = nxt.checkpoint() if (r + 1) % CHECKPOINT_EVERY == 0 else nxt.cache()
-        nxt.count()
-        cur.unpersist()
-        cur = nxt
-        trees.append(tree)
-        leaf_values.append(values)
-    cur.unpersist()
-    return QuantileBoost(encoder, alpha, float(init), LEARNING_RATE, trees, leaf_values)
+def log_capacity() -> Column:
+    return F.log1p(F.col("capacity_known").cast("double")).alias("label")
 
 
 @dataclass
 class CapacityModels:
-    point: PipelineModel | None
-    low: QuantileBoost | None
-    high: QuantileBoost | None
+    """The fitted trees by name (``predicted``, ``q10`` and ``q90``), and by how
+    much the logarithms of the bounds are moved apart."""
+    encoder: PipelineModel | None
+    trees: dict[str, Trees]
     n_train: int
+    widening: float = 0.0
 
 
-def fit_models(train: DataFrame, rounds: int = ROUNDS, quantile_rounds: int = ROUNDS,
-               quantiles: bool = True, point: bool = True) -> CapacityModels:
-    """Point model and, when asked, both quantile models, fitted side by
-    side.  Below two training rows there is no model; if either quantile
-    fit fails, both are dropped."""
+def fit_models(train: DataFrame, rounds: int = ROUNDS, quantile_rounds: int = ROUNDS, quantiles: bool = True,
+               point: bool = True, sample: int = SAMPLE_ROWS) -> CapacityModels:
+    """Point model and, when asked, both quantile models, each from at most
+    ``sample`` training rows.  Below two rows there is no model."""
     n = train.count()
     if n < MIN_TRAIN_ROWS:
-        return CapacityModels(None, None, None, n)
-    t = _sized(train, n).cache()
-    t.count()
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        fut = pool.submit(fit_point_model, t, rounds) if point else None
-        qs = [pool.submit(fit_quantile_model, t, a, quantile_rounds) for a in QUANTILES] if quantiles else []
-        p = fut.result() if fut is not None else None
-        try:
-            low, high = (qs[0].result(), qs[1].result()) if qs else (None, None)
-        except Exception:
-            low = high = None
-    return CapacityModels(p, low, high, n)
+        return CapacityModels(None, {}, n)
+    encoder = Pipeline(stages=feature_stages()).fit(model_inputs(train))
+    models = [Settings("predicted", rounds)] if point else []
+    if quantiles:
+        models += [Settings(name, quantile_rounds, q) for name, q in zip(("q10", "q90"), QUANTILES)]
+    rows = encoded(encoder, train, F.lit(None).cast("int").alias("fold"), log_capacity())
+    trees, widening = fit_all(rows, models, sample), 0.0
+    if quantiles:
+        y, held = F.log1p("capacity_known"), held_out_predictions(train, quantile_rounds, True, sample)
+        missed = F.greatest(F.col("f10") - y, y - F.col("f90"))
+        widening = held.agg(F.percentile_approx(missed, QUANTILES[1] - QUANTILES[0], 10_000)).first()[0]
+    return CapacityModels(encoder, trees, n, widening)
+
+
+def predict(models: CapacityModels, frame: DataFrame, names: list[str]) -> DataFrame:
+    """ord and the named predictions in people, e^f - 1, for venues with a
+    positive footprint; no rows if a named model is missing."""
+    if not all(n in models.trees for n in names):
+        return frame.sparkSession.createDataFrame([], ", ".join(["ord bigint", *(f"{n} double" for n in names)]))
+    rows = encoded(models.encoder, frame.where(F.col("adj_area_sqft") > 0))
+    moved = {"q10": -models.widening, "q90": models.widening}
+    return predict_all(rows, {n: models.trees[n] for n in names}).select(
+        F.col("key").alias("ord"), *[F.expm1(F.col(n) + moved.get(n, 0.0)).alias(n) for n in names])
 
 
 def predict_point(models: CapacityModels, frame: DataFrame) -> DataFrame:
-    """ord and ``predicted`` = e^f - 1 for venues with a positive footprint."""
-    if models.point is None:
-        return frame.sparkSession.createDataFrame([], "ord bigint, predicted double")
-    rows = frame.where(F.col("adj_area_sqft") > 0)
-    return models.point.transform(model_inputs(rows)).select("ord", F.expm1("f").alias("predicted"))
+    return predict(models, frame, ["predicted"])
 
 
 def predict_quantiles(models: CapacityModels, frame: DataFrame) -> DataFrame:
-    """ord, q10 and q90 in people for venues with a positive footprint."""
-    if models.low is None or models.high is None:
-        return frame.sparkSession.createDataFrame([], "ord bigint, q10 double, q90 double")
-    rows = frame.where(F.col("adj_area_sqft") > 0).select("*")
-    lo = models.low.predict_log(rows, "_flo").select("ord", F.expm1("_flo").alias("q10"))
-    hi = models.high.predict_log(rows, "_fhi").select("ord", F.expm1("_fhi").alias("q90"))
-    return lo.join(hi, "ord")
+    return predict(models, frame, ["q10", "q90"])
 
 
 def guarded_interval(mid: Column, low: Column, high: Column) -> tuple[Column, Column, Column]:
@@ -239,11 +159,12 @@ def guarded_interval(mid: Column, low: Column, high: Column) -> tuple[Column, Co
 
 def model_intervals(models: CapacityModels, frame: DataFrame) -> DataFrame:
     """ord, mid, low and high for every venue the point model scores."""
-    p = predict_point(models, frame)
-    q = predict_quantiles(models, frame)
-    j = p.join(q, "ord", "left")
+    if "q10" in models.trees:
+        rows = predict(models, frame, ["predicted", "q10", "q90"])
+    else:
+        rows = predict_point(models, frame).select("*", *[F.lit(None).cast("double").alias(n) for n in ("q10", "q90")])
     mid, lo, hi = guarded_interval(F.col("predicted"), F.col("q10"), F.col("q90"))
-    return j.select("ord", mid.alias("mid"), lo.alias("low"), hi.alias("high"))
+    return rows.select("ord", mid.alias("mid"), lo.alias("low"), hi.alias("high"))
 
 
 def fold_of(rank: Column, n: int, k: int) -> Column:
@@ -255,40 +176,43 @@ def fold_of(rank: Column, n: int, k: int) -> Column:
     return F.when(r < big, F.floor(r / (q + 1))).otherwise(m + F.floor((r - big) / max(q, 1))).cast("int")
 
 
-def cross_validate(train: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """k = min(5, max(2, n // 4)) contiguous folds by ord; one fit per fold
-    on the others, fitted concurrently.  rmse and mape pool held-out
-    predictions in people; r2 is the mean of per-fold R squared on log
-    capacity."""
-    spark = train.sparkSession
+def held_out_predictions(train: DataFrame, rounds: int = ROUNDS, quantiles: bool = False, sample: int = SAMPLE_ROWS) -> DataFrame | None:
+    """Each training row as models see it that never learned from its fold:
+    ord, fold, capacity_known, capacity_hint and predictions of log capacity
+    (``f``, or ``f10`` and ``f90``).  There are k = min(5, max(2, n // 4))
+    folds, contiguous by ord.  None below two rows."""
     n = train.count()
     if n < MIN_TRAIN_ROWS:
-        return spark.createDataFrame([(n, 0, None, None, None)],
-                                     "n_rows bigint, folds int, rmse double, mape double, r2 double")
+        return None
     k = min(MAX_FOLDS, max(2, n // 4))
-    ranked = assign_dense_ids(train, "ord", 0, "_rank")
-    folded = _sized(ranked.withColumn("_fold", fold_of(F.col("_rank"), n, k)), n).cache()
-    folded.count()
-
-    def run(i):
-        model = fit_point_model(folded.where(F.col("_fold") != i), rounds)
-        return model.transform(model_inputs(folded.where(F.col("_fold") == i))).select(
-            "_fold", "capacity_known", F.col("f").alias("_pred_log"))
-
-    with ThreadPoolExecutor(max_workers=k) as pool:
-        held = list(pool.map(run, range(k)))
-    preds = held[0]
-    for h in held[1:]:
-        preds = preds.unionByName(h)
-    y = F.col("capacity_known").cast("double")
-    p = F.expm1("_pred_log")
-    ylog = F.log1p(y)
-    per_fold = preds.groupBy("_fold").agg(
-        F.sum((ylog - F.col("_pred_log")) ** 2).alias("_ss_res"),
-        F.sum(ylog * ylog).alias("_syy"), F.sum(ylog).alias("_sy"), F.count(F.lit(1)).alias("_n"))
-    ss_tot = F.col("_syy") - F.col("_sy") * F.col("_sy") / F.col("_n")
-    r2 = per_fold.select(F.avg(F.when(ss_tot > 0, 1 - F.col("_ss_res") / ss_tot)).alias("r2"))
-    pooled = preds.agg(F.sqrt(F.avg((p - y) ** 2)).alias("rmse"),
-                       (100 * F.avg(F.abs(p - y) / F.greatest(y, F.lit(1.0)))).alias("mape"))
-    return pooled.crossJoin(r2).select(F.lit(n).cast("long").alias("n_rows"), F.lit(k).cast("int").alias("folds"),
-                                       "rmse", "mape", "r2")
+    folded = assign_dense_ids(train, "ord", 0, "_rank").withColumn("fold", fold_of(F.col("_rank"), n, k)).checkpoint()
+    encoder = Pipeline(stages=feature_stages()).fit(model_inputs(folded))
+    rows = encoded(encoder, folded, "fold", log_capacity())
+    kinds = {"f10": QUANTILES[0], "f90": QUANTILES[1]} if quantiles else {"f": None}
+    trees = fit_all(rows, [Settings(f"{name}_{i}", rounds, q, leave_out=i) for name, q in kinds.items() for i in range(k)], sample)
+    # Every model scores every row; of these, the one that didn't see the row counts.
+    own = [F.element_at(F.array(*[f"{name}_{i}" for i in range(k)]), F.col("fold") + 1).alias(name) for name in kinds]
+    scored = predict_all(rows, trees).withColumnRenamed("key", "ord")
+    return folded.select("ord", "fold", "capacity_known", "capacity_hint").join(scored, "ord").select(
+        "ord", "fold", "capacity_known", "capacity_hint", *own)
+
+
+def percent_error(predicted: Column, actual: Column) -> Column:
+    """Mean absolute error in percent of the actual capacity."""
+    return 100 * F.avg(F.abs(predicted - actual) / F.greatest(actual, F.lit(1.0)))
+
+
+def cross_validate(train: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+    """rmse and mape pool held-out predictions in people; r2 is the mean of
+    the folds' R squared on log capacity."""
+    held = held_out_predictions(train, rounds)
+    if held is None:
+        return train.sparkSession.createDataFrame([(train.count(), 0, None, None, None)],
+                                                  "n_rows bigint, folds int, rmse double, mape double, r2 double")
+    y, f = F.col("capacity_known").cast("double"), F.col("f")
+    residual, spread = F.sum((F.log1p(y) - f) ** 2), F.var_pop(F.log1p(y)) * F.count("*")
+    people = F.expm1(f)
+    folds = held.groupBy("fold").agg(F.count("*").alias("n"), F.sum((people - y) ** 2).alias("squares"), percent_error(people, y).alias("mape"),
+                                     F.when(spread > 0, 1 - residual / spread).alias("r2"))
+    return folds.agg(F.sum("n").alias("n_rows"), F.count("*").cast("int").alias("folds"), F.sqrt(F.sum("squares") / F.sum("n")).alias("rmse"),
+                     (F.sum(F.col("mape") * F.col("n")) / F.sum("n")).alias("mape"), F.avg("r2").alias("r2"))

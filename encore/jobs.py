@@ -640,6 +640,26 @@ def profile_crawl_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return crawl.run(spark, _t(spark, folder)).new_rows
 
 
+def directory_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Profiles of a later capture compared with the stored venues: new,
+    still listed, gone, or unchecked where a region wasn't read in full."""
+    from encore.plans import refresh
+    t = _t(spark, folder)
+    return refresh.run(spark, t.new_pages, t.raw_venues, root=root).venues
+
+
+def csv_export(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """The estimated venue table delivered as CSV files under ``path`` (a new
+    folder by default), as a reader of the files gets it."""
+    from encore.operators import store as ST
+    from encore.session import scratch_path
+    from encore.sources.tables import ESTIMATE_HEADERS, RAW_VENUE_COLUMNS, RAW_VENUE_CSV_HEADERS
+    headers = dict(zip(RAW_VENUE_COLUMNS, RAW_VENUE_CSV_HEADERS)) | ESTIMATE_HEADERS
+    path = path or scratch_path(spark, "venue-csv")
+    ST.export_csv(_t(spark, folder).estimated_venues, path, list(headers), list(headers.values()))
+    return ST.read_csv_delivery(spark, path, list(headers))
+
+
 # Streaming loads.
 
 def venue_stream_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -822,9 +842,8 @@ def handoff_export(spark: SparkSession, folder: str) -> DataFrame:
     est = estimation.run(spark, t, frame=frame, models=models)
     built = venue_build.run(spark, t, est.venues, _mention_pairs(spark, folder))
     artists = A.build_artists(t.chart_responses, t.search_responses, t.catalog_responses, t.areas)
-    paths = ST.export_tables(built.venues, built.artists.unionByName(
-        ST.typed(artists, ST.ARTIST_EXPORT_COLUMNS), allowMissingColumns=True), built.runs,
-        scratch_path(spark, "handoff"))
+    paths = ST.export_tables(built.venues, ST.add_artists(built.artists, artists, venue_build.DEFAULT_AS_OF), built.runs,
+                             scratch_path(spark, "handoff"))
     return spark.read.parquet(paths["venues"])
 
 

@@ -44,10 +44,7 @@ def run(spark: SparkSession, tables: Tables, seen: DataFrame | None = None, per_
     kept_pages = P.page_cutoff(pages).select("ord")
     result_pages = pages.join(kept_pages, "ord", "left_semi")
     links = P.work_caps(P.unseen_links(result_pages, seen, host), per_region_cap)
-    profiles = pages.where(F.col("kind") == "profile").withColumn("link_key", url_key(F.col("url")))
-    fetched = profiles.join(links.select("link_key"), "link_key", "left_semi").drop("link_key")
-    rows = P.profile_extract(fetched, host)
-    in_scope = rows.where(in_city_scope_expr())
+    in_scope = P.profiles_of(pages, links, host).where(in_city_scope_expr())
     rejects_path = rejects_path or scratch_path(spark, "crawl-rejects")
     # Profile pages scraped in an earlier pass are no part of this one.
     failed = P.reject_records(pages.where(F.col("kind") != "profile")).unionByName(

@@ -51,12 +51,15 @@ def run(spark: SparkSession, tables: Tables, estimated: DataFrame, pairs: DataFr
 
     state = {}
 
+    def added(table: str, before: DataFrame | None) -> int:
+        return state[table].count() - (0 if before is None else before.count())
+
     def load_venues():
         new = ST.insert_new(ST.conform_estimated_venues(estimated), venue_store, "venue_key", as_of,
                             ST.VENUE_STORE_COLUMNS)
         merged = new if venue_store is None else ST.typed(venue_store, ST.VENUE_STORE_COLUMNS).unionByName(new)
         state["venues"] = save(merged, "venues-loaded")
-        return new.count()
+        return added("venues", venue_store)
 
     def load_artists():
         rows = A.artists_from_pairs(pairs)
@@ -64,7 +67,7 @@ def run(spark: SparkSession, tables: Tables, estimated: DataFrame, pairs: DataFr
         ided = _artist_ids(new, artist_store, as_of)
         merged = ided if artist_store is None else artist_store.unionByName(ided, allowMissingColumns=True)
         state["artists"] = save(merged, "artists-loaded")
-        return ided.count()
+        return added("artists", artist_store)
 
     def flag():
         v = state["venues"]

@@ -28,6 +28,14 @@ RAW_VENUE_CSV_HEADERS = [
     "Scraped_At",
 ]
 
+# Further text columns of a file of estimated venues, and their header names.
+ESTIMATE_HEADERS = {
+    "venue_type": "venue_type", "lat": "lat", "lon": "lon", "raw_building_area_sqft": "Raw_Building_Area_SqFt",
+    "building_area_sqft": "Building_Area_SqFt", "multi_tenant_flag": "Multi_Tenant_Flag", "heuristic_capacity": "heuristic_capacity",
+    "estimated_capacity": "Estimated_Capacity", "estimated_capacity_low": "Estimated_Capacity_Low",
+    "estimated_capacity_high": "Estimated_Capacity_High", "estimation_method": "Estimation_Method", "confidence": "Confidence",
+}
+
 _S, _L, _I, _D = T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType()
 
 LATLON = T.StructType([T.StructField("lon", _D), T.StructField("lat", _D)])

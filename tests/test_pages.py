@@ -2,8 +2,9 @@
 markup included, and on the sample tables."""
 
 from encore import jobs
+from encore.functions import rules
 from encore.functions.text import url_key
-from encore.plans import crawl
+from encore.plans import crawl, refresh
 from encore.sources import pages as P
 from encore.sources.tables import Tables
 
@@ -114,3 +115,43 @@ def test_html_tree_tolerates_broken_markup():
     assert [p.text() for p in doc.find_all("p")] == ["one\ntwo", "two"]
     assert doc.find("tbody", ("bg-white",)).find("a").get("href") == "u"
     assert doc.find("div", ("b", "a")) is not None and doc.find("div", ("c",)) is None
+
+
+def _listing(*slugs):
+    links = "".join(f"<a href='https://{rules.DIRECTORY_HOST}/venues/{s}'>{s}</a>" for s in slugs)
+    return f"<table><tbody class='bg-white'>{links}</tbody></table>"
+
+
+def test_refresh_tells_new_listed_gone_and_unchecked_venues(spark, tmp_path):
+    # A made-up capture: region B lost a result page.
+    base = f"https://{rules.DIRECTORY_HOST}/venues"
+    profile = "<h4 class='card-title'>{}</h4><meta name='og:locality' content='{}'>"
+    pages = [
+        (1, "r1", None, 200, _listing("Old/?x=1", "fresh", "bare"), "results", "A", 1, "1", None),
+        (2, "r2", None, 200, _listing("fresh", "far"), "results", "California", 1, "1", None),
+        (3, "r3", None, 500, None, "results", "B", 1, "1", None),
+        (4, "r4", None, 200, _listing(), "results", "B", 2, "2", None),
+        (5, f"{base}/fresh", None, 404, "gone", "profile", "A", None, None, None),
+        (6, f"{base}/Fresh/", None, 200, profile.format("Fresh Hall", "Town"), "profile", "A", None, None, None),
+        (7, f"{base}/fresh", None, 200, profile.format("Later Name", "Town"), "profile", "A", None, None, None),
+        (8, f"{base}/far", None, 200, profile.format("Far Hall", "Nowhere"), "profile", "California", None, None, None),
+        (9, f"{base}/old", None, 200, profile.format("Old Hall", "Town"), "profile", "A", None, None, None)]
+    raw = [(1, f"{base}/old", " A "), (2, f"{base}/closed", "A"), (3, f"{base}/closed/", "B"), (4, f"{base}/hidden", "B"), (5, f"{base}/lost", "N/A"), (6, None, "A")]
+    stored = spark.createDataFrame([(o, u, None, r) for o, u, r in raw], "ord long, profile_url string, normalized_profile_url string, source_province_search string")
+    done = refresh.run(spark, _pages(spark, pages), stored, root=str(tmp_path / "refresh"))
+    got = {r.link_key.rsplit("/", 1)[1]: (r.status, r.region, r.name, r.city) for r in done.venues.collect()}
+    assert got == {"old": ("listed", "A", None, None), "fresh": ("new", "A", "Fresh Hall", "Town"), "bare": ("new", "A", None, None),
+                   "far": ("new", "California", "Far Hall", "Nowhere"), "closed": ("gone", "A", None, None), "hidden": ("unchecked", "B", None, None),
+                   "lost": ("unchecked", None, None, None)}
+    assert [r.name for r in done.new_rows.collect()] == ["Fresh Hall"]  # the other lies outside California's cities
+    assert sorted(r.ord for r in done.rejects.collect()) == [3, 5]
+    assert {r.region: (r.new, r.listed, r.gone, r.unchecked) for r in done.report.collect()} == {
+        "A": (2, 1, 1, 0), "California": (1, 0, 0, 0), "B": (0, 0, 0, 1), None: (0, 0, 0, 1)}
+
+
+def test_each_profile_gives_one_row_however_often_it_was_fetched(spark, monkeypatch):
+    pages = [(i, f"https://d.example/venues/{'AB'[i % 2]}", None, 200, f"<h4 class='card-title'>Hall {i}</h4>", "profile", "R", None, None, None) for i in range(6)]
+    keys = spark.createDataFrame([("https://d.example/venues/a",), ("https://d.example/venues/c",)], "link_key string")
+    for most in (10, 0):  # with page numbers sent to the scan, and without
+        monkeypatch.setattr(P, "BROADCAST_PAGES", most)
+        assert [(r.ord, r.name) for r in P.profiles_of(_pages(spark, pages), keys).collect()] == [(0, "Hall 0")]

@@ -17,10 +17,8 @@ from encore.sources.tables import Tables, read_keyed_json, read_raw_venue_csv
 
 def test_csv_export_round_trip(spark, sf001):
     raw = Tables(spark, sf001).raw_venues
-    out = os.path.join(tempfile.mkdtemp(), "venues")
     cols = [c for c in raw.columns if c != "ord"]
-    ST.export_csv(raw, out, cols)
-    back = read_raw_venue_csv(spark, out)
+    back = read_raw_venue_csv(spark, ST.export_csv(raw, os.path.join(tempfile.mkdtemp(), "venues"), cols))
     blank = F.lit(None).cast("string")
 
     def norm(df):
@@ -101,3 +99,32 @@ def test_recent_runs_are_numbered_from_the_newest(spark, sf001):
     assert [r.run_id for r in rows] == sorted((r.run_id for r in rows), reverse=True)
     stored = {r.run_id: r for r in spark.read.parquet(f"{sf001}/run_records.parquet").collect()}
     assert len(rows) == len(stored) and all(tuple(r)[1:] == tuple(stored[r.run_id]) for r in rows)
+
+
+def test_csv_delivery_keeps_every_text(spark, tmp_path):
+    import csv
+    # Made-up values that CSV files often lose.
+    odd = ["N/A", " padded ", 'a "quoted" word', "back\\slash \\", "two\nlines", "old\r\nlines", "one\rreturn", "a,b;c", "été \U0001f600", "#", "", None, '"', '\\"']
+    rows = [(t, u) for t in odd for u in ("x", None, "y\n")] + [(None, None), (None, None)]
+    df = spark.createDataFrame(rows, "name string, city string")
+    for _ in range(2):  # the second delivery replaces the first
+        folder = ST.export_csv(df, str(tmp_path), ["name", "city"], ["Name", "State/Province"])
+    expected = sorted(((a or None, b) for a, b in rows), key=str)
+    assert sorted((tuple(r) for r in ST.read_csv_delivery(spark, str(tmp_path), ["name", "city"]).collect()), key=str) == expected
+    plain = []
+    for name in os.listdir(folder):
+        if name.endswith(".csv"):
+            with open(os.path.join(folder, name), encoding="utf-8", newline="") as f:
+                head, *values = csv.reader(f)
+            assert head == ["Name", "State/Province"]
+            plain += [tuple(v or None for v in row) for row in values]
+    assert sorted(plain, key=str) == expected
+
+
+def test_added_artists_have_ids_and_stand_once(spark):
+    t = dt.datetime(2026, 1, 1)
+    stored = ST.typed(spark.createDataFrame([(7, "A", "x"), (9, "B", None)], "id long, name string, spotify_id string"), ST.ARTIST_EXPORT_COLUMNS)
+    found = spark.createDataFrame([("B", "y"), ("C", None), ("D", "z")], "name string, spotify_id string")
+    rows = {r.name: r for r in ST.add_artists(stored, found, t).collect()}
+    assert sorted((r.id, n) for n, r in rows.items())[:2] == [(7, "A"), (9, "B")]
+    assert {rows["C"].id, rows["D"].id} == {10, 11} and rows["C"].updated_at == t and rows["B"].spotify_id is None

@@ -29,12 +29,6 @@ def clean(c: Column | str) -> Column:
     return F.when(is_null_token(c), F.lit(None).cast("string")).otherwise(strip(c))
 
 
-def blank_to_null(c: Column | str) -> Column:
-    """Stripped text, NULL when blank."""
-    s = strip(c)
-    return F.when(s == "", F.lit(None).cast("string")).otherwise(s)
-
-
 def url_key(c: Column | str) -> Column:
     """Deduplication key of a URL: strip, cut at '?' and '#', drop trailing
     slashes, lowercase.  NULL for a missing URL."""

@@ -717,16 +717,19 @@ def venue_upsert(spark: SparkSession, folder: str) -> DataFrame:
     import datetime as dt
     from pyspark.sql import functions as F
     from encore.operators import store as ST
+    from encore.operators.buckets import BucketStore
+    from encore.session import scratch_path
     t = _t(spark, folder)
     raw = t.raw_venues
-    cut = raw.agg(F.percentile("ord", 0.5)).first()[0]
+    cut = raw.agg(F.percentile_approx("ord", 0.5, 10_000)).first()[0]
     fields = ["name", "city", "region", "country"]
     first_load = L.conform_venue_rows(raw.where(F.col("ord") <= cut))
-    store = ST.insert_new(first_load, None, "venue_key", dt.datetime(2026, 1, 1), ST.VENUE_STORE_COLUMNS)
+    store = BucketStore(spark, scratch_path(spark, "venue-store"), "venue_key", ST.VENUE_STORE_COLUMNS)
+    store.write(ST.insert_new(first_load, None, "venue_key", dt.datetime(2026, 1, 1), ST.VENUE_STORE_COLUMNS))
     later = L.first_by(L.conform_venue_rows(raw.where(F.col("ord") > cut)), ["venue_key"], ["ord"],
                        ["venue_key", "ord"] + fields)
-    merged = ST.upsert(store, later, "venue_key", fields, dt.datetime(2026, 2, 1), ST.VENUE_STORE_COLUMNS)
-    return merged.select("id", "venue_key", "ord", *fields, "created_at", "updated_at")
+    store.merge(later, fields, dt.datetime(2026, 2, 1))
+    return store.read().select("id", "venue_key", "ord", *fields, "created_at", "updated_at")
 
 
 def run_log(spark: SparkSession, folder: str) -> DataFrame:

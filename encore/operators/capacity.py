@@ -21,6 +21,7 @@ from encore.operators import spatial as G
 from encore.operators.clean import (capacity_hint_expr, city_tier_expr, feature_columns,
                                     known_capacity_expr, type_blob_expr, unit_flag_expr,
                                     venue_type_of, with_province)
+from encore.operators.groups import stored
 
 # Rule-of-thumb bounds around a point estimate, per method: (low, high) factors.
 HEURISTIC_BOUNDS = (0.6, 1.7)
@@ -71,12 +72,6 @@ def venue_frame(raw_venues: DataFrame, geocodes: DataFrame, buildings: DataFrame
         F.col("adj_area_sqft"), F.col("levels"), F.col("venue_type")))
 
 
-def province_rows(raw_venues: DataFrame) -> DataFrame:
-    """Each raw row with its province (search region first, full names)."""
-    return with_province(raw_venues.select("ord", "source_province_search", "state_province")) \
-        .select("ord", "province")
-
-
 def capacity_medians(frame: DataFrame) -> DataFrame:
     """Exact median of known capacities by (province, type), by type and
     overall, from one rollup.  The blank province is a group of its own."""
@@ -111,7 +106,9 @@ def training_rows(frame: DataFrame) -> DataFrame:
 
 def _median_lookup(frame: DataFrame, medians: DataFrame) -> DataFrame:
     """Each row's most specific positive-or-not median: (province, type),
-    then type, then overall."""
+    then type, then overall.  The medians are stored first, so Spark knows how
+    few they are and sends them to the venues, which then aren't shuffled."""
+    medians = stored(medians, "capacity-medians")
     pt = medians.where("level = 'province_type'").select("province", "venue_type", F.col("median").alias("_m_pt"))
     t = medians.where("level = 'type'").select("venue_type", F.col("median").alias("_m_t"))
     o = medians.where("level = 'overall'").select(F.col("median").alias("_m_o"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from encore.functions.text import clean, strip, url_key
 from encore.operators.clean import country_expr
+from encore.operators.groups import stored
 
 
 def first_by(df: DataFrame, keys: list[str], order: list[str], values: list[str]) -> DataFrame:
@@ -43,6 +44,7 @@ def assign_dense_ids(df: DataFrame, order_col: str = "ord", start: int | Column
     """
     from pyspark.ml.feature import Bucketizer
     spark = df.sparkSession
+    df = stored(df, "rows-to-number")  # read twice, computed once
     if buckets is None:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(1, buckets)
@@ -109,11 +111,6 @@ def new_venues(raw: DataFrame, store: DataFrame | None = None) -> DataFrame:
     return ided.select("id", "venue_key", "ord", "name", "city", "region", "country")
 
 
-def merge_store(store: DataFrame | None, inserted: DataFrame) -> DataFrame:
-    """The store with inserted rows appended (the inserted rows when there is no store)."""
-    return inserted if store is None else store.unionByName(inserted)
-
-
 def key_violations(raw_venues: DataFrame, artist_entries: DataFrame) -> DataFrame:
     """Store constraints checked as data, before deduplication.
 

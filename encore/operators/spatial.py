@@ -2,12 +2,13 @@
 choice, floor area and the multi-tenant adjustment.
 
 The search is a range join.  Spark would plan a range predicate as a
-nested loop, so both sides are keyed by grid cells of ``cell_deg`` degrees:
-a venue by the cells its widest search square can touch, a building by the
-cells its bounding box covers.  The equi-join on cell is an ordinary hash
-or sort-merge join; each pair is kept only in the lowest cell the two share,
-so no distinct is needed, and the exact test runs on projected metres
-afterwards.
+nested loop, so both sides are keyed by grid cells.  There are several grids,
+each eight times as coarse as the one before, and a building lies in the one
+whose cells are no smaller than its bounding box: in four cells at most,
+whatever its size.  A venue is looked up in every grid in use, by the cells its
+widest search square touches.  Only boxes are joined by cell; each pair is kept
+in the lowest cell the two share, so no distinct is needed, and the geometry of
+the buildings found is joined by id for the exact test in projected metres.
 """
 
 from __future__ import annotations
@@ -20,11 +21,14 @@ from pyspark.sql import functions as F
 from encore.functions import geo, rules
 from encore.functions.text import clean
 from encore.operators.clean import unit_flag_expr, with_address_key, with_venue_type
+from encore.operators.groups import stored
 from encore.operators.load import first_by
 
 SEARCH_RADII = (50, 100, 200)
 NEAR_METRES = 15.0
 CELL_DEG = 0.005
+# How much coarser each grid is than the one before, and how many there are.
+GRID_GROWTH, GRIDS = 8, 7
 _M_PER_DEG_LAT = 110_000.0  # a little under the true minimum, for a safe margin
 
 
@@ -65,33 +69,42 @@ def _cells(lo: Column, hi: Column, cell_deg: float) -> Column:
     return F.sequence(F.floor(lo / cell_deg).cast("long"), F.floor(hi / cell_deg).cast("long"))
 
 
-def _venue_cells(venues: DataFrame, max_radius: float, cell_deg: float) -> DataFrame:
+def _in_cells(boxes: DataFrame, side: str, cell: Column) -> DataFrame:
+    """A row for each cell (cy, cx) that a box touches, with the lowest one."""
+    lowest = {f"{side}_cy0": f"{side}_la0", f"{side}_cx0": f"{side}_lo0"}
+    b = boxes.select("*", F.explode(_cells(F.col(f"{side}_la0"), F.col(f"{side}_la1"), cell)).alias("cy"))
+    b = b.select("*", F.explode(_cells(F.col(f"{side}_lo0"), F.col(f"{side}_lo1"), cell)).alias("cx"))
+    return b.select("*", *[F.floor(F.col(c) / cell).cast("long").alias(name) for name, c in lowest.items()])
+
+
+def _venue_boxes(venues: DataFrame, max_radius: float) -> DataFrame:
     dlat = max_radius * 1.3 / _M_PER_DEG_LAT
     dlon = dlat / F.greatest(F.cos(F.radians("lat")), F.lit(0.01))
-    v = venues.select("*", (F.col("lat") - dlat).alias("_la0"), (F.col("lat") + dlat).alias("_la1"),
-                      (F.col("lon") - dlon).alias("_lo0"), (F.col("lon") + dlon).alias("_lo1"))
-    v = v.select("*", F.explode(_cells(F.col("_la0"), F.col("_la1"), cell_deg)).alias("cy"))
-    v = v.select("*", F.explode(_cells(F.col("_lo0"), F.col("_lo1"), cell_deg)).alias("cx"))
-    return v.select("*", F.floor(F.col("_la0") / cell_deg).cast("long").alias("v_cy0"),
-                    F.floor(F.col("_lo0") / cell_deg).cast("long").alias("v_cx0")) \
-        .withColumnsRenamed({"_la0": "v_la0", "_la1": "v_la1", "_lo0": "v_lo0", "_lo1": "v_lo1"})
+    return venues.select("*", (F.col("lat") - dlat).alias("v_la0"), (F.col("lat") + dlat).alias("v_la1"),
+                         (F.col("lon") - dlon).alias("v_lo0"), (F.col("lon") + dlon).alias("v_lo1"))
 
 
-def _building_cells(buildings: DataFrame, cell_deg: float) -> DataFrame:
+def building_boxes(buildings: DataFrame, cell_deg: float = CELL_DEG) -> DataFrame:
+    """Bounding box and grid of each shape, without its geometry.  Boxes end a
+    degree outside the world, so a stray vertex can't spread one further."""
     verts = F.flatten(F.flatten(F.col("parts")))
-    b = buildings.where(F.size(verts) > 0).select(
-        "building_id", "parts", "tags",
-        F.array_min(F.transform(verts, lambda v: v["lat"])).alias("_la0"),
-        F.array_max(F.transform(verts, lambda v: v["lat"])).alias("_la1"),
-        F.array_min(F.transform(verts, lambda v: v["lon"])).alias("_lo0"),
-        F.array_max(F.transform(verts, lambda v: v["lon"])).alias("_lo1"))
-    b = b.select("*", F.explode(_cells(F.col("_la0"), F.col("_la1"), cell_deg)).alias("cy"))
-    b = b.select("*", F.explode(_cells(F.col("_lo0"), F.col("_lo1"), cell_deg)).alias("cx"))
-    return b.select("building_id", "parts", "tags", "cy", "cx",
-                    F.floor(F.col("_la0") / cell_deg).cast("long").alias("b_cy0"),
-                    F.floor(F.col("_lo0") / cell_deg).cast("long").alias("b_cx0"),
-                    F.col("_la0").alias("b_la0"), F.col("_la1").alias("b_la1"),
-                    F.col("_lo0").alias("b_lo0"), F.col("_lo1").alias("b_lo1"))
+
+    def bounds(axis: str, most: float) -> list[Column]:
+        values = F.transform(verts, lambda v: v[axis])
+        return [F.greatest(F.array_min(values), F.lit(-most)).alias(f"b_{axis[:2]}0"), F.least(F.array_max(values), F.lit(most)).alias(f"b_{axis[:2]}1")]
+
+    boxes = buildings.where(F.size(verts) > 0).select("building_id", shape_key().alias("shape"), *bounds("lat", 91.0), *bounds("lon", 181.0))
+    extent = F.greatest(F.col("b_la1") - F.col("b_la0"), F.col("b_lo1") - F.col("b_lo0"))
+    grid = F.lit(GRIDS - 1)
+    for i in reversed(range(GRIDS - 1)):
+        grid = F.when(extent <= cell_deg * GRID_GROWTH ** i, i).otherwise(grid)
+    # NaN compares as greater than any number.
+    return boxes.where("b_la0 <= 91 AND b_lo0 <= 181").withColumn("grid", grid).dropDuplicates(["shape"])
+
+
+def shape_key() -> Column:
+    """Tells rows apart that repeat a building id with another shape."""
+    return F.xxhash64("building_id", "parts")
 
 
 def nearby_pairs(venues: DataFrame, buildings: DataFrame, radii=SEARCH_RADII,
@@ -100,15 +113,19 @@ def nearby_pairs(venues: DataFrame, buildings: DataFrame, radii=SEARCH_RADII,
     in the venue's UTM zone: ``square_m`` (half-width of the smallest
     venue-centred square the building touches), ``distance_m`` and
     ``centroid_m``."""
-    vc = _venue_cells(venues, float(max(radii)), cell_deg)
-    bc = _building_cells(buildings, cell_deg)
+    boxes = stored(building_boxes(buildings, cell_deg), "building-boxes")
+    used = [row.grid for row in boxes.select("grid").distinct().collect()]  # GRIDS at most
+    cell = F.lit(cell_deg) * F.pow(F.lit(float(GRID_GROWTH)), F.col("grid"))
+    around = _venue_boxes(venues, float(max(radii))).withColumn("grid", F.explode(F.array(*map(F.lit, used)).cast("array<int>")))
     # Keep each pair once (in the lowest cell both touch), and only when the
     # building's bounding box meets the venue's widest search box, so the
     # exact geometry below runs on few pairs.
-    pairs = vc.join(bc, ["cy", "cx"]).where(
+    pairs = _in_cells(around, "v", cell).join(_in_cells(boxes, "b", cell), ["grid", "cy", "cx"]).where(
         (F.col("cy") == F.greatest("v_cy0", "b_cy0")) & (F.col("cx") == F.greatest("v_cx0", "b_cx0"))
         & (F.col("b_la1") >= F.col("v_la0")) & (F.col("b_la0") <= F.col("v_la1"))
         & (F.col("b_lo1") >= F.col("v_lo0")) & (F.col("b_lo0") <= F.col("v_lo1")))
+    shapes = buildings.select("building_id", "parts", "tags", shape_key().alias("shape"))
+    pairs = pairs.select(*venues.columns, "shape").join(shapes, "shape")
     zone, north = geo.utm_zone(F.col("lon")), F.col("lat") >= 0
     keep = [c for c in venues.columns] + ["building_id", "tags"]
     p = pairs.select(*keep, "parts", geo.project_point(F.col("lon"), F.col("lat"), zone, north).alias("_v"))

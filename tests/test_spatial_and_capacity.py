@@ -25,6 +25,31 @@ def test_grid_join_equals_brute_force(spark, sf001):
     assert grid.count() > 0
 
 
+def test_large_and_broken_shapes_lie_in_few_cells(spark):
+    # Made-up shapes: a house, a park 30 km wide, one with a stray vertex and one without numbers.
+    def box(x0, y0, x1, y1):
+        return [[[{"lon": x, "lat": y} for x, y in ((x0, y0), (x1, y0), (x1, y1), (x0, y1), (x0, y0))]]]
+
+    nan = float("nan")
+    shapes = [(1, box(-79.0002, 43.0001, -79.0001, 43.0002)), (2, box(-79.2, 42.9, -78.8, 43.1)), (3, box(-79.0003, 43.0, 1e12, 43.0001)),
+              (4, box(nan, nan, nan, nan)), (5, []), (1, box(-79.0002, 43.0001, -79.0001, 43.0002))]
+    buildings = spark.createDataFrame([(i, {"building": "yes"}, parts) for i, parts in shapes],
+                                      "building_id bigint, tags map<string,string>, parts array<array<array<struct<lon:double,lat:double>>>>")
+    boxes = G.building_boxes(buildings)
+    cell = F.lit(G.CELL_DEG) * F.pow(F.lit(float(G.GRID_GROWTH)), F.col("grid"))
+    cells = {r.building_id: r["count"] for r in G._in_cells(boxes, "b", cell).groupBy("building_id").count().collect()}
+    assert set(cells) == {1, 2, 3} and max(cells.values()) <= 6
+    venues = spark.createDataFrame([(7, 43.0, -79.0)], "ord bigint, lat double, lon double")
+    found = [r.building_id for r in G.nearby_pairs(venues, buildings).collect()]
+    assert sorted(i for i in found if i != 3) == [1, 1, 2]
+
+
+def test_medians_are_sent_to_the_venues(spark, sf001):
+    frame = jobs._light_frame(spark, sf001)
+    plan = K._median_lookup(frame, K.capacity_medians(frame))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_footprint_area_of_a_square(spark):
     # A made-up building: a square of about 20 m x 20 m with a 10 m x 10 m hole.
     d = 20 / 111_320.0

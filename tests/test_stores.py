@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from encore import jobs
 from encore.operators import load as L
 from encore.operators import store as ST
+from encore.operators.buckets import BucketStore
 from encore.plans import map_import
 from encore.sources.tables import Tables, read_keyed_json, read_raw_venue_csv
 
@@ -128,3 +129,25 @@ def test_added_artists_have_ids_and_stand_once(spark):
     rows = {r.name: r for r in ST.add_artists(stored, found, t).collect()}
     assert sorted((r.id, n) for n, r in rows.items())[:2] == [(7, "A"), (9, "B")]
     assert {rows["C"].id, rows["D"].id} == {10, 11} and rows["C"].updated_at == t and rows["B"].spotify_id is None
+
+
+def test_a_merge_rewrites_only_the_buckets_it_changes(spark, tmp_path):
+    t0, t1 = dt.datetime(2026, 1, 1), dt.datetime(2026, 2, 1)
+    schema = "venue_key string, ord bigint, name string, city string"
+    store = BucketStore(spark, str(tmp_path / "venues"), "venue_key", ST.VENUE_STORE_COLUMNS, buckets=8)
+    first = spark.createDataFrame([(f"k{i}", i, f"Hall {i}", None) for i in range(100)], schema)
+    store.write(ST.insert_new(first, None, "venue_key", t0, ST.VENUE_STORE_COLUMNS))
+
+    def files():
+        return {os.path.join(d, f) for d, _, fs in os.walk(tmp_path / "venues") for f in fs if f.endswith(".parquet")}
+
+    before = files()
+    changed = store.merge(spark.createDataFrame([("k7", 200, "Renamed", None), ("k8", 201, "Hall 8", None)], schema), ["name", "city"], t1)
+    new = files() - before
+    assert len(changed) == 1 and before <= files() and {f.split("bucket=")[1].split("/")[0] for f in new} == {str(b) for b in changed}
+    rows = {r.venue_key: r for r in store.read().collect()}
+    assert len(rows) == 100 and (rows["k7"].name, rows["k7"].updated_at, rows["k7"].created_at) == ("Renamed", t1, t0)
+    assert rows["k8"].updated_at == t0
+    store.merge(spark.createDataFrame([("new", 300, "New Hall", "Town")], schema), ["name", "city"], t1)
+    assert {r.id for r in store.read().where("venue_key = 'new'").collect()} == {101} and store.read().count() == 101
+    assert store.merge(first.limit(0), ["name"], t1) == set()

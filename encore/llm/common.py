@@ -44,16 +44,16 @@ def running_total(df: DataFrame, order: list[str], value: str, out: str, name: s
 
 
 def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose doc_id is in ``kept``, in docs' own columns.
+    """Rows of ``docs`` that ``kept`` names by doc_id and text_key, the
+    xxhash64 of their text, in docs' own columns.  Null ids are equal.
 
-    A row without an id can't be told apart and stays.  Rows that repeat an
-    id and its text stand for one document, of which one row stays.
+    Rows that repeat an id and its text stand for one document, of which one
+    row stays.
     """
-    ids = kept.select(F.col("doc_id").alias("_kept_id")).where("_kept_id IS NOT NULL").distinct()
-    rows = docs.withColumn("_text_key", F.xxhash64("text"))
-    with_id = (rows.join(ids, F.col("doc_id") == F.col("_kept_id"), "left_semi")
-               .dropDuplicates(["doc_id", "_text_key"]))
-    return with_id.unionByName(rows.where("doc_id IS NULL")).select(*docs.columns)
+    named = kept.select(F.struct("doc_id", "text_key").alias("_kept")).distinct()
+    rows = docs.withColumn("_row", F.struct("doc_id", F.xxhash64("text").alias("text_key")))
+    return (rows.join(named, F.col("_row") == F.col("_kept"), "left_semi")
+            .dropDuplicates(["_row"]).select(*docs.columns))
 
 
 def in_ranges(df: DataFrame, key: str, columns: list[str]) -> DataFrame:

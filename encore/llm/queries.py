@@ -37,7 +37,7 @@ def tokenizer_file(name: str) -> str:
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of each document and the smallest id that links reach."""
-    return simhash.group_near(table(spark, folder, "documents"))
+    return simhash.group_near(table(spark, folder, "documents")).drop("text_key")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,7 +50,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which document each one is a copy of, and whether it stays."""
-    return exact_dedup.find_copies(table(spark, folder, "documents"))
+    return exact_dedup.find_copies(table(spark, folder, "documents")).drop("text_key")
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,8 @@ its fingerprints go to all the words within 2 bits of them instead, where no
 more than 2,081 can meet.
 
 Null texts count as empty.  A row without a doc_id takes part only by its
-fingerprint; its group is that of the rows with the same one, or null.
+fingerprint; its group is that of the rows with the same one, or null.  Rows
+that repeat an id with another text are documents of their own.
 """
 
 from __future__ import annotations
@@ -60,13 +61,15 @@ def fingerprint(text: str, shingle: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """Rows (doc_id, print), print a signed long."""
+    """Rows (doc_id, text_key, print): text_key is a hash of the text, print a
+    signed long."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = np.array([fingerprint(x.as_py(), shingle) for x in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], ["doc_id", "print"])
+            prints = np.array([fingerprint(x.as_py(), shingle) for x in batch.column(2)], np.uint64)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(prints.view(np.int64))], ["doc_id", "text_key", "print"])
 
-    return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")).mapInArrow(run, "doc_id long, print long")
+    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), text_or_empty().alias("text"))
+    return rows.mapInArrow(run, "doc_id long, text_key long, print long")
 
 
 def golay_anchor(words: np.ndarray) -> np.ndarray:
@@ -147,7 +150,7 @@ def links_of(prints: np.ndarray, ids: np.ndarray, distance: int) -> tuple[np.nda
 
 
 def _compared(dealt: DataFrame, distance: int, crowd: int) -> DataFrame:
-    """Links (a, b) between first ids of near fingerprints that share an
+    """Links (a, b) between near fingerprints that share an
     anchor; b is null for those at an anchor with more than ``crowd``."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
@@ -197,25 +200,27 @@ def _compared(dealt: DataFrame, distance: int, crowd: int) -> DataFrame:
 
 
 def group_near(docs: DataFrame, shingle: int = 3, distance: int = 3, crowd: int = CROWD) -> DataFrame:
-    """One row for each row of ``docs``: doc_id, fingerprint (16 hex digits)
-    and component_id, the smallest doc_id that links reach from it."""
+    """One row for each row of ``docs``: doc_id, fingerprint (16 hex digits),
+    component_id, the smallest doc_id that links reach from it, and text_key."""
     if distance > 4:
         raise ValueError("anchors meet within 4 bits only")
     prints = stored(fingerprints(docs, shingle), "fingerprints")
     firsts = stored(prints.groupBy("print").agg(F.min("doc_id").alias("first")), "first-ids")
-    known = firsts.where("first IS NOT NULL")
+    # Fingerprints are linked, not ids: two texts may share an id.
+    known = firsts.where("first IS NOT NULL").select("print", F.col("print").alias("first"))
     links = stored(_compared(_dealt(known, anchors, 2_000), distance, crowd), "near")
     crowded = links.where("b IS NULL").select(F.col("a").alias("first"))
     if not crowded.isEmpty():
         again = _dealt(known.join(crowded, "first"), nearby_words, 100)
         links = links.where("b IS NOT NULL").unionByName(_compared(again, distance, 1 << 62))
     roots = components(links)
-    groups = (firsts.join(roots, F.col("first") == F.col("node"), "left")
-              .select("print", F.coalesce("root", "first").alias("component_id")))
+    groups = stored(firsts.join(roots, F.col("print") == F.col("node"), "left").select("print", "first", F.coalesce("root", "print").alias("root")), "roots")
+    groups = groups.join(groups.groupBy("root").agg(F.min("first").alias("component_id")), "root").select("print", "component_id")
     return (prints.join(groups, "print")
-            .select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id"))
+            .select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id", "text_key"))
 
 
 def drop_near(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """``docs`` with one document of each group: the one with the smallest id."""
-    return keep_rows(docs, group_near(docs, shingle, distance).where("doc_id = component_id"))
+    """``docs`` with one document of each group: the one with the smallest id.
+    A row without an id stays if no row with one is near."""
+    return keep_rows(docs, group_near(docs, shingle, distance).where("doc_id <=> component_id"))

@@ -1,6 +1,8 @@
 import hashlib
 import re
 
+from pyspark.sql import functions as F
+
 from encore.llm import exact_dedup
 from rows import ODD_TEXTS, documents, prose
 
@@ -12,8 +14,8 @@ def expected(rows):
     return {i: (min(g), len(g), i == min(g), hashlib.sha256(t.encode()).hexdigest()) for t, g in groups.items() for i in g}
 
 
-def found(df, capacity):
-    return {r.doc_id: (r.keep_id, r.group_size, r.kept, r.text_sha256) for r in exact_dedup.find_copies(df, capacity).collect()}
+def found(df, capacity, **key):
+    return {r.doc_id: (r.keep_id, r.group_size, r.kept, r.text_sha256) for r in exact_dedup.find_copies(df, capacity, **key).collect()}
 
 
 def test_copies_as_in_plain_python(spark):
@@ -21,16 +23,24 @@ def test_copies_as_in_plain_python(spark):
     df = documents(spark, texts, extra="key body keep_id")
     assert found(df, 1_000) == expected(enumerate(texts))
     assert found(df, 3) == expected(enumerate(texts))
+    # Keys that collide: texts are told apart by their place in the chain.
+    assert found(df, 3, key=lambda body: F.shiftleft(F.length(body) % 5, 61)) == expected(enumerate(texts))
 
 
 def test_buckets_hold_no_more_than_their_capacity(spark):
-    index = exact_dedup.build_index(documents(spark, [prose(i, 9) for i in range(500)]), 20)
-    sizes = [r["count"] for r in index.groupBy("bucket").count().collect()]
+    rows = exact_dedup.find_copies(documents(spark, [prose(i, 9) for i in range(500)] * 2), 20)
+    sizes = [r.n for r in rows.groupBy("bucket").agg(F.count_distinct("text_sha256").alias("n")).collect()]
     assert sum(sizes) == 500 and max(sizes) <= 20 and len(sizes) > 25
-    names = sorted(r.bucket for r in index.select("bucket").distinct().collect())
+    names = sorted(r.bucket for r in rows.select("bucket").distinct().collect())
     assert not any(b.startswith(a) for a, b in zip(names, names[1:]))
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    rows = [(1, "a b"), (5, "a  b"), (5, "c"), (6, "c"), (None, "c"), (None, "d")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, exact_dedup.drop_copies(df).collect()), key=str) == sorted([rows[0], rows[2], rows[5]], key=str)
+
+
 def test_kept_rows_keep_their_columns(spark):
     df = documents(spark, ["a b", "a  b", "c", None, ""], extra="kept")
     df = df.unionByName(df)  # every row twice

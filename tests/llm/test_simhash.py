@@ -77,3 +77,10 @@ def test_one_row_of_a_group_stays(spark):
     assert simhash.drop_near(df.limit(0)).count() == 0
     no_id = df.selectExpr("CAST(NULL AS LONG) AS doc_id", "text")
     assert simhash.group_near(no_id).where("component_id IS NULL").count() == 5
+
+
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    text = prose(1, 300)
+    rows = [(1, text), (5, text + " x"), (5, prose(2, 300)), (None, text), (None, prose(3, 300))]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, simhash.drop_near(df).collect()), key=str) == sorted([rows[0], rows[2], rows[4]], key=str)

@@ -18,17 +18,20 @@ must have come with the entity in several texts that differ around it, or have
 stood within 60 characters of it in several surroundings, so copies of one text
 are no evidence.
 
-Everything is DataFrame functions.  Positions are in characters, the end is
+Everything is DataFrame functions, and takes time in proportion to a text's
+length, but for a logarithm of its matches.  Positions are in characters, the end is
 exclusive.  Null texts count as empty.  Rows that repeat an id are documents of
 their own only if their texts differ.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from encore.llm.common import stored, text_or_empty
+from encore.llm.common import stored, text_or_empty, using
 
 # The possessive quantifiers match what greedy ones would, without recursion
 # on long runs.  An email can start only where its run of characters does, or
@@ -42,23 +45,35 @@ LETTER = r"[\p{L}\p{M}\p{N}_]"
 WORD = rf"{LETTER}++(?:['-]++{LETTER}++)*+"
 #: Characters on either side of an entity that count as its surroundings.
 NEAR = 60
-SPAN = "struct<start:int,stop:int,value:string>"
+SPAN = "struct<kind:string,start:int,stop:int,value:string,left:string,right:string>"
+#: Stands for the characters of an entity where texts are searched for words.
+MASK = "\x1f"
 TERMS = "array<struct<start:int,stop:int,known:double>>"
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """All matches of a pattern with their places: what splits the text at the
-    matches also gives the lengths between them."""
-    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("found"))
+def running_sums(numbers: Column) -> Column:
+    """The sum of an array's numbers up to each one.  Each step adds the sums
+    that end 1, 2, 4 and so on places earlier."""
+    steps = F.sequence(F.lit(0), F.ceil(F.log2(F.greatest(F.size(numbers), F.lit(1)))).cast("int"))
+
+    def add(sums: Column, step: Column) -> Column:
+        back = F.pow(F.lit(2.0), step).cast("int")
+        return F.transform(sums, lambda value, i: value + F.coalesce(F.get(sums, i - back), F.lit(0)))
+
+    return F.aggregate(steps, numbers, add)
+
 
-    def add(state: Column, part: Column) -> Column:
-        start = state.at + F.length(part.gap)
-        stop = start + F.coalesce(F.length(part.value), F.lit(0))
-        span = F.struct(start.alias("start"), stop.alias("stop"), part.value.alias("value"))
-        return F.struct(stop.alias("at"), F.concat(state.found, F.array(span)).cast(f"array<{SPAN}>").alias("found"))
+def placed(text: Column, pattern: str, make: Callable[..., Column]) -> Column:
+    """``make(value, start, stop, i, gaps)`` for each match of a pattern; the
+    i-th match stands between the i-th text of ``gaps`` and the next."""
+    found = F.struct(F.split(text, pattern, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("values"))
 
-    return F.filter(F.aggregate(parts, empty, add, lambda s: s.found), lambda s: s.value.isNotNull())
+    def spans(m: Column) -> Column:
+        lengths = F.transform(m["values"], lambda value, i: F.length(F.get(m.gaps, i)) + F.length(value))
+        return using(running_sums(lengths), lambda stops: F.transform(m["values"], lambda value, i: make(
+            value, F.get(stops, i) - F.length(value), F.get(stops, i), i, m.gaps)))
+
+    return using(found, spans)
 
 
 def digits(value: Column) -> Column:
@@ -80,32 +95,53 @@ def is_card(value: Column) -> Column:
     return F.length(number).between(13, 19) & luhn(number)
 
 
-def spans_of(kind: str, text: Column, pattern: str, possible: Column, right) -> Column:
-    """Spans of one kind; texts that can't have any skip the search."""
-    spans = F.when(possible, F.filter(matches(text, pattern), lambda s: right(s.value)))
-    return F.transform(F.coalesce(spans, F.array().cast(f"array<{SPAN}>")), lambda s: F.struct(
-        F.lit(kind).alias("kind"), s.start.alias("start"), s.stop.alias("stop"), s.value.alias("value")))
+KINDS = {
+    "email": (EMAIL, lambda text: F.contains(text, F.lit("@")), lambda v: F.lit(True)),
+    "ip": (IP, lambda text: text.rlike(r"[0-9]\.[0-9]"), lambda v: v.rlike(rf"^{BYTE}(?:\.{BYTE}){{3}}$")),
+    "card": (CARD, lambda text: text.rlike(r"[0-9][\x20-]?[0-9]"), is_card),
+    "phone": (PHONE, lambda text: F.contains(text, F.lit("+")), lambda v: F.length(digits(v)).between(9, 15)),
+}
+
+
+def spans_of(kind: str, text: Column) -> Column:
+    """Spans of one kind, with the text on either side up to the next match.
+    Texts that can't have any skip the search."""
+    pattern, possible, right = KINDS[kind]
+
+    def span(value: Column, start: Column, stop: Column, i: Column, gaps: Column) -> Column:
+        before, after = F.get(gaps, i), F.get(gaps, i + 1)
+        return F.struct(F.lit(kind).alias("kind"), start.alias("start"), stop.alias("stop"), value.alias("value"),
+                        F.substring(before, F.greatest(F.length(before) - NEAR, F.lit(0)) + 1, F.lit(NEAR)).alias("left"),
+                        F.substring(after, F.lit(1), F.lit(NEAR)).alias("right"))
+
+    spans = F.when(possible(text), F.filter(placed(text, pattern, span), lambda s: right(s.value)))
+    return F.coalesce(spans, F.array().cast(f"array<{SPAN}>"))
 
 
 def entities(text: Column) -> Column:
     """Spans of all four kinds as one array, by kind and then place."""
-    return F.concat(
-        spans_of("email", text, EMAIL, F.contains(text, F.lit("@")), lambda v: F.lit(True)),
-        spans_of("ip", text, IP, text.rlike(r"[0-9]\.[0-9]"), lambda v: v.rlike(rf"^{BYTE}(?:\.{BYTE}){{3}}$")),
-        spans_of("card", text, CARD, text.rlike(r"[0-9][\x20-]?[0-9]"), is_card),
-        spans_of("phone", text, PHONE, F.contains(text, F.lit("+")), lambda v: F.length(digits(v)).between(9, 15)))
+    return F.concat(*[spans_of(kind, text) for kind in KINDS])
 
 
-def without(text: Column, spans: Column) -> Column:
-    """The text with blanks in place of its spans, so that places stay."""
-    def blank(state: Column, s: Column) -> Column:
-        start, stop = F.greatest(state.at, s.start), F.greatest(state.at, s.stop)
-        return F.struct(stop.alias("at"), F.concat(state.out, F.substring(text, state.at + 1, start - state.at),
-                                                   F.repeat(F.lit(" "), stop - start)).alias("out"))
+def masked(text: Column, kind: str) -> Column:
+    """The text with its entities of one kind masked, so that places stay."""
+    pattern, _, right = KINDS[kind]
+
+    def hidden(value: Column, start: Column, stop: Column, i: Column, gaps: Column) -> Column:
+        mask = F.when(right(value), F.repeat(F.lit(MASK), F.length(value))).otherwise(value)
+        return F.concat(mask, F.get(gaps, i + 1))
+
+    return F.concat(F.get(F.split(text, pattern, 2), F.lit(0)), F.array_join(placed(text, pattern, hidden), ""))
 
-    rest = F.aggregate(F.array_sort(spans), F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), blank,
-                       lambda s: F.concat(s.out, F.substring(text, s.at + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, rest).otherwise(text)
+
+def without(text: Column, spans: Column) -> Column:
+    """The text with all its entities masked.  Of entities that overlap, the
+    later kind's may keep some characters."""
+    found = F.transform(spans, lambda s: s.kind)
+    for kind in KINDS:
+        here = F.array_contains(found, kind)
+        text = using(text, lambda t: F.when(here, masked(t, kind)).otherwise(t))
+    return text
 
 
 def words_of(text: Column) -> Column:
@@ -115,18 +151,11 @@ def words_of(text: Column) -> Column:
 
 def places_of(text: Column, known: Column) -> Column:
     """Where the words stand that are keys of the map ``known``, with its values."""
-    parts = F.arrays_zip(F.split(text, WORD, -1).alias("gap"), F.regexp_extract_all(text, F.lit(WORD), F.lit(0)).alias("word"))
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(TERMS).alias("found"))
+    def place(word: Column, start: Column, stop: Column, i: Column, gaps: Column) -> Column:
+        return F.struct(start.alias("start"), stop.alias("stop"), F.try_element_at(known, F.lower(word)).alias("known"))
 
-    def add(state: Column, part: Column) -> Column:
-        start = state.at + F.length(part.gap)
-        stop = start + F.coalesce(F.length(part.word), F.lit(0))
-        value = F.try_element_at(known, F.lower(F.coalesce(part.word, F.lit(""))))
-        span = F.struct(start.alias("start"), stop.alias("stop"), value.alias("known"))
-        return F.struct(stop.alias("at"), F.when(value.isNotNull(), F.concat(state.found, F.array(span)).cast(TERMS))
-                        .otherwise(state.found).alias("found"))
-
-    return F.when(known.isNotNull(), F.aggregate(parts, empty, add, lambda s: s.found)).otherwise(F.array().cast(TERMS))
+    places = F.filter(placed(text, WORD, place), lambda s: s.known.isNotNull())
+    return F.when(known.isNotNull(), places).otherwise(F.array().cast(TERMS))
 
 
 def revealing(found: DataFrame, share: float, bits: float, surroundings: int) -> DataFrame:
@@ -161,15 +190,11 @@ def find(docs: DataFrame, share: float = 0.5, bits: float = 3.0, surroundings: i
     rows = (docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), text_or_empty().alias("text"))
             .withColumn("base", entities(F.col("text"))).withColumn("rest", without(F.col("text"), F.col("base"))))
 
-    def sides(text: str, start: Column, stop: Column) -> tuple[Column, Column]:
-        return F.substring(text, F.greatest(start - NEAR, F.lit(0)) + 1, F.least(start, F.lit(NEAR))), F.substring(text, stop + 1, F.lit(NEAR))
-
     def surrounded(s: Column) -> Column:
-        left, right = sides("rest", s.start, s.stop)
         # A word that touches the edge of the window may go on outside it.
-        left = F.when(s.start > NEAR, F.regexp_replace(left, rf"^(?:{LETTER}|['-])++", "")).otherwise(left)
-        right = F.when(F.length(right) == NEAR, F.regexp_replace(right, rf"(?:{LETTER}|['-])++$", "")).otherwise(right)
-        return F.struct(F.xxhash64(s.kind, s.value).alias("entity"), F.xxhash64(*sides("text", s.start, s.stop)).alias("around"),
+        left = F.when(F.length(s.left) == NEAR, F.regexp_replace(s.left, rf"^(?:{LETTER}|['-])++", "")).otherwise(s.left)
+        right = F.when(F.length(s.right) == NEAR, F.regexp_replace(s.right, rf"(?:{LETTER}|['-])++$", "")).otherwise(s.right)
+        return F.struct(F.xxhash64(s.kind, s.value).alias("entity"), F.xxhash64(s.left, s.right).alias("around"),
                         words_of(F.concat_ws(" ", left, right)).alias("words"))
 
     base = F.transform("base", lambda s: F.struct(s.kind.alias("kind"), s.start.alias("start"), s.stop.alias("stop")))

@@ -23,12 +23,10 @@ are groups like others.  Repeated rows are documents of their own.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.llm.common import stored, text_or_empty
+from encore.llm.common import stored, text_or_empty, using
 
 SPACES = "\t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -43,11 +41,6 @@ MEASURES = {"word_length": "word_chars / n_words", "symbols": "n_symbols / word_
             "repeated_lines": "n_dup_lines / (n_lines + 10)", "repeated_words": "n_repeat_words / n_words"}
 
 
-def using(value: Column, f: Callable[[Column], Column]) -> Column:
-    """f(value), with the value computed once however often f names it."""
-    return F.get(F.transform(F.array(value), f), F.lit(0))
-
-
 def without(text: Column, characters: str) -> Column:
     return F.translate(text, characters, "")
 

@@ -8,7 +8,7 @@ from rows import ODD_TEXTS, documents, prose
 # Addresses and numbers are made up for the test.
 ODD = ["a@b.co c@d.e_f@g.h x@y.z@q.r", "me@mail.example.com.", "@a.b a@b a@.c", "1.2.3.4 256.1.1.1 1.2.3.4.5.6.7.8 0001.2.3.255",
        "4111 1111 1111 1111 and 4111-1111-1111-1112, 4111111111111111", "+1 (555) 010-9999 x +12 +123456789 +1234567890123456",
-       "9" * 30_000, "a." * 20_000 + "@", "é\U0001f600 a@b.c", "+49 30 4111 1111 1111 1111", "a@b.c" * 3, "1 2 3 4 5 6 7 8 9 0 1 2 3 4"]
+       "9" * 30_000, "a." * 20_000 + "@", "é\U0001f600 a@b.c", "+49 30 4111 1111 1111 1111", "a@b.c" * 3, "a@b.c 1.2.3.4 " * 20_000, "1 2 3 4 5 6 7 8 9 0 1 2 3 4"]
 
 
 def plain(text):

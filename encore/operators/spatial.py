@@ -256,8 +256,3 @@ def heuristic_capacity_expr(adj_area: Column, levels: Column, venue_type: Column
     sqft = F.coalesce(F.try_element_at(m, venue_type), F.lit(rules.DEFAULT_SQFT_PER_PERSON))
     floors = F.when(levels > 1, 2).otherwise(1)
     return F.when(adj_area > 0, adj_area * rules.FRONT_OF_HOUSE_SHARE * floors / sqft)
-
-
-def venue_footprints(venues: DataFrame, store: DataFrame) -> DataFrame:
-    """Each located venue with its stored footprint."""
-    return venues.join(store, FOOTPRINT_KEY, "left")

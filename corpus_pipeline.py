@@ -3,6 +3,10 @@
 ``STAGES`` names the steps in order.  Each takes (spark, docs, folder), where
 docs is what the step before kept and folder holds the input tables, and
 returns a DataFrame.  All but the last return documents in their own columns.
+
+Null texts count as empty and pass like others; of empty texts one stays.
+Rows that repeat an id and its text are one document.  An empty table gives an
+empty result.
 """
 
 from __future__ import annotations

@@ -117,6 +117,22 @@ def test_html_tree_tolerates_broken_markup():
     assert doc.find("div", ("b", "a")) is not None and doc.find("div", ("c",)) is None
 
 
+def test_deeply_nested_pages_are_read_in_one_pass():
+    # Pages broken on purpose: no element is closed, so each holds all later ones.  Reading the
+    # rest of the page again for each of them would take hours.
+    f = P.extract_profile("<div class='card card-body'><h4 class='card-header'>x" * 50_000 + "Booking <b>Info</b><div class='card-body'>Call us")
+    assert f["booking_info"].endswith("xBooking Info\nCall us")
+    f = P.extract_profile("<div class='card-body'><p class='mb-0'>1 Main St</p>" * 3)
+    assert f["address"] == "1 Main St, 1 Main St, 1 Main St"  # once each, though three bodies hold the last
+
+
+def test_text_keeps_the_order_of_the_page():
+    from encore.functions.html import parse
+    page = parse("<li>one <b>two</b> three<script>four</script></li>Booking\t Info")
+    assert page.find("li").strings() == ["one", "two", "three"]
+    assert page.says("Booking Info") and not page.find("li").says("Booking Info") and page.find("li").says("three")
+
+
 def _listing(*slugs):
     links = "".join(f"<a href='https://{rules.DIRECTORY_HOST}/venues/{s}'>{s}</a>" for s in slugs)
     return f"<table><tbody class='bg-white'>{links}</tbody></table>"

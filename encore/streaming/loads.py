@@ -4,12 +4,12 @@ Both read their input folder with the file stream source and keep their
 progress in a checkpoint folder, so a stopped query restarts where it left
 off and never writes a micro-batch twice.
 
-* ``venue_stream_load``: rows arrive in capture order; each micro-batch is
-  reduced to the first row per store key, keys already stored are dropped
-  by an anti join, and the new rows are written under the batch's own
-  folder.  A replayed batch finds its folder already committed and writes
-  nothing, and each batch compares against earlier batches only, so
-  replays are idempotent and nothing is ever deleted.
+* ``venue_stream_load``: a streaming aggregation keeps, per store key, the
+  row with the lowest ``ord`` seen so far and when it arrived.  A micro-batch
+  writes only keys whose row came with it: new ones, and those for which a
+  late row replaces the earlier pick.  Seen keys live in the state, so no
+  batch reads the store.  Each batch has its own folder; a replayed one finds
+  it committed and writes nothing, and nothing is ever deleted.
 * ``page_signal_stream``: pages are reduced to small signal rows right away
   (no HTML in state), then a streaming aggregation keeps, per URL, the row
   with the lowest ``ord`` seen so far.  A late page with a lower ``ord``
@@ -67,32 +67,28 @@ def venue_stream_load(spark: SparkSession, source: str, store_path: str | None =
     left, and return the store.  Rerunning with the same
     ``store_path`` and ``checkpoint`` continues the same load."""
     checkpoint_root(spark)
+    _state_store(spark)
     store_path = store_path or scratch_path(spark, "venue-store")
     checkpoint = checkpoint or scratch_path(spark, "venue-store-checkpoint")
     stream = _reader(spark, "raw_venues", files_per_batch, base_path).parquet(source)
+    # Within a micro-batch this time is the same for all rows, and a replay has it again.
+    rows = conform_venue_rows(stream).withColumn("arrived", F.current_timestamp())
+    values = [c for c in STORE_COLUMNS if c != "venue_key"]
+    firsts = rows.groupBy("venue_key").agg(F.min(F.struct(*values, "arrived")).alias("first"), F.max("arrived").alias("latest"))
+    changed = firsts.where("first.arrived = latest").select("venue_key", *[f"first.{c}" for c in values])
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(spark, batch, f"{store_path}/batch={batch_id}")
 
-    def load_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = conform_venue_rows(batch)
-        firsts = first_by(rows, ["venue_key"], ["ord"], STORE_COLUMNS)
-        new = firsts
-        try:
-            stored = spark.read.parquet(store_path).where(F.col("batch") < batch_id).select("venue_key")
-            new = firsts.join(stored, "venue_key", "left_anti")
-        except Exception as e:  # no batch stored yet
-            if "PATH_NOT_FOUND" not in str(e) and "UNABLE_TO_INFER_SCHEMA" not in str(e):
-                raise
-        _write_batch(spark, new, f"{store_path}/batch={batch_id}")
-
-    q = (stream.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
+    q = (changed.writeStream.outputMode("update").foreachBatch(store)
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
     return stored_venues(spark, store_path)
 
 
 def stored_venues(spark: SparkSession, store_path: str) -> DataFrame:
-    """The store written by ``venue_stream_load``.  Should two batches
-    have stored the same key (rows arriving out of order), the lower ord
-    wins."""
+    """The store written by ``venue_stream_load``.  Where a late row made a
+    later batch store a key again, the lower ord wins."""
     rows = spark.read.parquet(store_path)
     return first_by(rows, ["venue_key"], ["ord"], STORE_COLUMNS)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from encore import jobs
 from encore.operators import load as L
 from encore.operators import signals as S
-from encore.sources.tables import read_table
+from encore.sources.tables import SCHEMAS, read_table
 from encore.streaming import loads
 
 
@@ -61,6 +61,21 @@ def test_stream_load_with_restart_equals_batch_load(spark, sf001):
     assert again.count() == got.count()
 
 
+def test_stream_load_writes_keys_once_unless_an_earlier_row_comes_late(spark, tmp_path):
+    def arrive(n, *rows):
+        whole = {c: [None] * len(rows) for c in SCHEMAS["raw_venues"].names} | {
+            "ord": [o for o, _, _ in rows], "name": [x for _, _, x in rows], "profile_url": [f"https://d.example/venues/{k}" for _, k, _ in rows]}
+        df = spark.createDataFrame(list(zip(*whole.values())), SCHEMAS["raw_venues"])
+        df.coalesce(1).write.parquet(str(tmp_path / "in" / f"n={n}"))
+        done = loads.venue_stream_load(spark, str(tmp_path / "in" / "*"), str(tmp_path / "store"), str(tmp_path / "ckpt"), base_path=str(tmp_path / "in"))
+        written = spark.read.parquet(str(tmp_path / "store")).where(F.col("batch") == n).select("ord").collect()
+        return {r.venue_key[-1]: r.name for r in done.collect()}, sorted(r.ord for r in written)
+
+    assert arrive(0, (5, "a", "A5"), (6, "a", "A6"), (7, "b", "B7")) == ({"a": "A5", "b": "B7"}, [5, 7])
+    assert arrive(1, (8, "a", "A8"), (9, "c", "C9"), (7, "b", "B7")) == ({"a": "A5", "b": "B7", "c": "C9"}, [9])
+    assert arrive(2, (1, "b", "B1"), (10, "c", "C10")) == ({"a": "A5", "b": "B1", "c": "C9"}, [1])
+
+
 def test_page_signal_stream_equals_batch(spark, sf001):
     parts = _split_parquet(os.path.join(sf001, "web_pages.parquet"), 3)
     got = loads.page_signal_stream(spark, parts)

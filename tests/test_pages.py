@@ -165,6 +165,21 @@ def test_refresh_tells_new_listed_gone_and_unchecked_venues(spark, tmp_path):
         "A": (2, 1, 1, 0), "California": (1, 0, 0, 0), "B": (0, 0, 0, 1), None: (0, 0, 0, 1)}
 
 
+def test_seen_keys_are_not_shuffled_to_find_unseen_links(spark, tmp_path):
+    # Made-up links; a null key never matches.
+    rows = [(i, f"r{i}", None, 200, _listing(*slugs), "results", "A", i, str(i), None) for i, slugs in enumerate([("a", "B?x=1"), ("b", "c", "a"), ("d",)])]
+    spark.range(50_000).selectExpr(f"concat('https://{rules.DIRECTORY_HOST}/venues/', CASE id WHEN 7 THEN 'b' WHEN 8 THEN 'd' ELSE string(id) END) AS link_key").unionByName(
+        spark.createDataFrame([(None,)], "link_key string")).write.parquet(str(tmp_path / "seen"))
+    seen = spark.read.parquet(str(tmp_path / "seen"))
+    new = P.unseen_links(_pages(spark, rows), seen.distinct())
+    assert sorted((r.url.rsplit("/", 1)[1], r.first_ord) for r in new.collect()) == [("a", 0), ("c", 1)]
+    lines = new._jdf.queryExecution().sparkPlan().toString().split("\n")  # from the result down to the scans
+    scan = next(i for i, x in enumerate(lines) if "/seen" in x)
+    joins = [i for i, x in enumerate(lines) if "BroadcastHashJoin" in x and "LeftSemi" in x]
+    merged = [i for i, x in enumerate(lines) if "Aggregate" in x]
+    assert joins and max(merged) < joins[0] < scan  # seen keys meet the links before anything groups them
+
+
 def test_each_profile_gives_one_row_however_often_it_was_fetched(spark, monkeypatch):
     pages = [(i, f"https://d.example/venues/{'AB'[i % 2]}", None, 200, f"<h4 class='card-title'>Hall {i}</h4>", "profile", "R", None, None, None) for i in range(6)]
     keys = spark.createDataFrame([("https://d.example/venues/a",), ("https://d.example/venues/c",)], "link_key string")

@@ -16,7 +16,8 @@ stands, as it discloses most where the entity is absent.  Near certainty
 removes it; between the thresholds it is generalised to its class.  The word
 must have come with the entity in several texts that differ around it, or have
 stood within 60 characters of it in several surroundings, so copies of one text
-are no evidence.
+are no evidence.  Entities that always come together, as in a log and its
+later versions, are weighed as one.
 
 Everything is DataFrame functions, and takes time in proportion to a text's
 length, but for a logarithm of its matches.  Positions are in characters, the end is
@@ -167,16 +168,21 @@ def revealing(found: DataFrame, share: float, bits: float, surroundings: int) ->
     often = (each.groupBy("entity", "around").agg(F.lit(1).alias("one")).groupBy("entity").agg(F.count("*").alias("arounds"))
              .where(F.col("arounds") >= surroundings).join(seen, "entity").where(F.log2(total / F.col("carriers")) >= bits))
     each = stored(each.join(often, "entity"), "frequent-entities")
-    beside = (each.select("entity", "around", F.explode("words").alias("term")).distinct()
-              .groupBy("term", "entity").agg(F.count("*").alias("beside")))
     # A text counts once for an entity, however often it has it.
-    once = each.groupBy("row_key", "entity", "carriers").agg(F.min("around").alias("around"))
-    held = stored(once.groupBy("row_key").agg(F.collect_list(F.struct("entity", "carriers", "around")).alias("has")), "entities-held")
+    once = each.groupBy("row_key", "entity", "carriers", "arounds").agg(F.min("around").alias("around"))
+    # Entities of the very same texts are revealed alike: they count as one set, in the surroundings of its most varied member.
+    sets = once.groupBy("entity").agg(F.sum(F.col("row_key").cast("decimal(38,0)")).alias("texts"), F.bit_xor("row_key").alias("mix"))
+    sets = stored(sets.select("entity", F.xxhash64("texts", "mix").alias("set")), "entity-sets")
+    beside = (each.select("entity", "around", F.explode("words").alias("term")).distinct()
+              .groupBy("term", "entity").agg(F.count("*").alias("beside"))
+              .join(sets, "entity").groupBy("term", "set").agg(F.max("beside").alias("beside")))
+    once = once.join(sets, "entity").groupBy("row_key", "set", "carriers").agg(F.max_by("around", F.struct("arounds", "entity")).alias("around"))
+    held = stored(once.groupBy("row_key").agg(F.collect_list(F.struct("set", "carriers", "around")).alias("has")), "entities-held")
     pairs = (found.join(held, "row_key").select("has", F.explode(words_of(F.col("text"))).alias("term"))
              .select("term", F.explode("has").alias("e")).select("term", "e.*")
-             .groupBy("term", "entity", "carriers", "around").agg(F.count("*").alias("docs"))
-             .groupBy("term", "entity", "carriers").agg(F.count("*").alias("places"), F.sum("docs").alias("together"))
-             .join(beside, ["term", "entity"], "left").where(F.greatest("places", "beside") >= surroundings))
+             .groupBy("term", "set", "carriers", "around").agg(F.count("*").alias("docs"))
+             .groupBy("term", "set", "carriers").agg(F.count("*").alias("places"), F.sum("docs").alias("together"))
+             .join(beside, ["term", "set"], "left").where(F.greatest("places", "beside") >= surroundings))
     spread = found.select(F.explode(words_of(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("spread"))
     return (pairs.join(spread, "term").withColumn("known", F.col("together") / F.col("spread"))
             .where((F.col("known") >= share) & (F.log2(F.col("known") * total / F.col("carriers")) >= bits))

@@ -71,3 +71,14 @@ def test_short_words_user_names_and_distant_names_reveal_too(spark):
     found = {r.doc_id: [texts[r.doc_id][s.start:s.stop] for s in r.terms] for r in pii.find(documents(spark, texts)).collect()}
     assert all("Kim" in found[i] and "jdoe42" in found[i + 5] for i in range(5))
     assert {"Kim", "jdoe42"} <= set(found[70])
+
+
+def test_entities_that_always_come_together_are_weighed_as_one(spark):
+    # Made-up logs of the same hosts; all their words with all their addresses would be 64 million pairs.
+    hosts = [f"172.16.{i // 200}.{i % 200} task{i}" for i in range(4_000)]
+    logs = [" ".join([f"10.0.0.{day} run{day}", *hosts[day:], *hosts[:day]]) for day in range(4)]
+    texts = logs + [prose(i + 200, 60) for i in range(60)]
+    found = pii.find(documents(spark, texts), surroundings=1)
+    terms = {r.doc_id: {texts[r.doc_id][s.start:s.stop] for s in r.terms} for r in found.collect()}
+    assert all({f"task{i}" for i in range(4_000)} <= terms[day] for day in range(4))
+    assert not any(terms[i] for i in range(4, 64))

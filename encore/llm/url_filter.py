@@ -8,8 +8,8 @@ A URL could match as many strings as it has host endings and listed path
 lengths.  These candidates are hashed and first looked up in a blocked Bloom
 filter: one 512-bit block for each, of which eight bits must be set.  Few
 candidates pass, and an exact join with the list removes those that passed by
-chance.  The filter has a fixed number of blocks, so it can be sent to every
-task; a longer list lets more candidates through to the join, never fewer.
+chance.  The filter grows with the list, up to a size that can be sent to every
+task; a list too long for it lets more candidates through to the join, never fewer.
 
 The host is what follows the first ``://`` up to a slash, question mark or
 hash, with A-Z in lower case; the path is what follows up to a question mark
@@ -26,8 +26,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Blocks of the filter: 4 MB.
-BLOCKS = 1 << 16
+#: Entries for each block of 64 bytes, and most blocks: 64 MB, enough for 32 million entries.
+FILL, BLOCKS = 32, 1 << 20
 WORDS = 8
 
 
@@ -38,10 +38,10 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(part(1), string.ascii_uppercase, string.ascii_lowercase), part(2)
 
 
-def bits_of(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def bits_of(hashes: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
     """The block of each hash, and its bit in each of the block's words."""
     hashes = hashes.view(np.uint64)
-    block = (hashes >> np.uint64(32)) % np.uint64(BLOCKS)
+    block = (hashes >> np.uint64(32)) % np.uint64(blocks)
     odd = np.random.default_rng(3).integers(0, 1 << 31, WORDS, np.uint64) * np.uint64(2) + np.uint64(1)
     places = ((hashes & np.uint64(0xFFFFFFFF))[:, None] * odd & np.uint64(0xFFFFFFFF)) >> np.uint64(26)
     return block.astype(np.int64), np.uint64(1) << places
@@ -51,15 +51,16 @@ def bloom_filter(entries: DataFrame) -> np.ndarray:
     """The filter of the strings in column ``entry``, merged by Spark: at most
     one row for each block reaches the driver."""
     names = ["block", *(f"w{i}" for i in range(WORDS))]
+    blocks = min(entries.count() // FILL + 1, BLOCKS)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            block, bits = bits_of(batch.column(0).to_numpy())
+            block, bits = bits_of(batch.column(0).to_numpy(), blocks)
             yield pa.RecordBatch.from_arrays([pa.array(block), *(pa.array(w) for w in bits.view(np.int64).T)], names)
 
     rows = (entries.select(F.xxhash64("entry").alias("h")).mapInArrow(run, ", ".join(f"{n} long" for n in names))
             .groupBy("block").agg(*(F.bit_or(n).alias(n) for n in names[1:])))
-    table = np.zeros((BLOCKS, WORDS), np.uint64)
+    table = np.zeros((blocks, WORDS), np.uint64)
     for block, *words in rows.toLocalIterator():
         table[block] = np.array(words, np.int64).view(np.uint64)
     return table
@@ -80,7 +81,7 @@ def judge(urls: DataFrame, rules: DataFrame, key: str = "page_id", default: str
 
     def passing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            block, bits = bits_of(batch.column(batch.num_columns - 1).to_numpy())
+            block, bits = bits_of(batch.column(batch.num_columns - 1).to_numpy(), len(table.value))
             yield batch.filter(pa.array(((table.value[block] & bits) == bits).all(axis=1)))
 
     host, path = host_and_path(F.col("url"))

@@ -1,5 +1,7 @@
 import re
 
+import numpy as np
+
 from encore.llm import url_filter
 
 RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("com", "/fr/", "allow"), ("com", "/de/", "block")]
@@ -18,3 +20,13 @@ def test_verdicts_as_in_trying_every_rule(spark):
     none = spark.createDataFrame([], "host string, path string, verdict string")
     assert url_filter.judge(df, none).where("verdict = 'allow'").count() == len(URLS)
     assert url_filter.judge(df.limit(0), none).count() == 0
+
+
+def test_filter_grows_with_the_list_and_passes_few_others(spark):
+    for n in (0, 1, 20_000):
+        table = url_filter.bloom_filter(spark.range(n).selectExpr("concat('host', id, '/') AS entry"))
+        assert len(table) == n // url_filter.FILL + 1
+        hashes = np.array([r.h for r in spark.range(30_000).selectExpr("xxhash64(concat('host', id, '/')) AS h").collect()])
+        block, bits = url_filter.bits_of(hashes, len(table))
+        passed = ((table[block] & bits) == bits).all(axis=1)
+        assert passed[:n].all() and passed[n:].mean() < 0.02

@@ -43,9 +43,10 @@ def test_hot_act_counts(spark, sf001):
 
 def test_first_row_pick_is_an_aggregate(spark, sf001):
     raw = read_table(spark, sf001, "raw_venues")
-    plan = L.new_venues(raw)._jdf.queryExecution().executedPlan().toString()
-    # Partial aggregation before the shuffle: a hot key sends one row per task.
-    assert "partial" in plan.lower() or "SortAggregate" in plan or "HashAggregate" in plan
+    firsts = L.first_by(L.conform_venue_rows(raw), ["venue_key"], ["ord"], ["ord", "name"])
+    # From the result down to the scan: a hot key sends one row per task through the shuffle.
+    before_shuffle = firsts._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning(venue_key")[1]
+    assert "partial_min(struct(" in before_shuffle and "Window" not in before_shuffle
 
 
 def test_dedup_load_does_not_depend_on_partitioning(spark, sf001):

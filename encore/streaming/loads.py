@@ -27,6 +27,9 @@ from encore.operators.signals import email_expr, homepage_candidates, owner_expr
 from encore.session import checkpoint_root, scratch_path
 from encore.sources.tables import SCHEMAS
 
+#: Input that a micro-batch takes, about; a restart repeats one at most.
+BATCH_BYTES = 1 << 30
+
 STORE_COLUMNS = ["venue_key", "ord", "name", "city", "region", "country"]
 
 
@@ -54,13 +57,17 @@ def _state_store(spark: SparkSession) -> None:
         spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
 
-def _reader(spark: SparkSession, table: str, files_per_batch: int, base_path: str | None):
-    r = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+def _reader(spark: SparkSession, table: str, files_per_batch: int | None, base_path: str | None):
+    """Files of a table as a stream.  A micro-batch opens and commits every
+    state partition, whatever it reads, so it takes files by their size: many
+    small ones are read side by side.  ``files_per_batch`` sets a number instead."""
+    r = spark.readStream.schema(SCHEMAS[table])
+    r = r.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else r.option("maxBytesPerTrigger", BATCH_BYTES)
     return r.option("basePath", base_path) if base_path else r
 
 
 def venue_stream_load(spark: SparkSession, source: str, store_path: str | None = None,
-                      checkpoint: str | None = None, files_per_batch: int = 1,
+                      checkpoint: str | None = None, files_per_batch: int | None = 1,
                       base_path: str | None = None) -> DataFrame:
     """Run the streaming venue load over the Parquet files at ``source``
     (a folder, or a file or glob under ``base_path``) until no input is
@@ -97,7 +104,7 @@ SIGNAL_COLUMNS = ["url", "ord", "signal", "email", "year_established", "owner"]
 
 
 def page_signal_stream(spark: SparkSession, source: str, out_path: str | None = None,
-                       checkpoint: str | None = None, files_per_batch: int = 1,
+                       checkpoint: str | None = None, files_per_batch: int | None = None,
                        base_path: str | None = None) -> DataFrame:
     """Run the streaming homepage scan over the Parquet files at ``source``
     until no input is left, and return the current signal per URL."""

@@ -50,10 +50,10 @@ def test_stream_load_with_restart_equals_batch_load(spark, sf001):
         os.link(os.path.join(parts, n), os.path.join(first_two, n))
     store = tempfile.mkdtemp(prefix="stream-store-") + "/store"
     ckpt = tempfile.mkdtemp(prefix="stream-ckpt-") + "/ckpt"
-    loads.venue_stream_load(spark, first_two, store, ckpt)
+    loads.venue_stream_load(spark, first_two, store, ckpt, files_per_batch=1)
     for n in names[2:]:
         os.link(os.path.join(parts, n), os.path.join(first_two, n))
-    got = loads.venue_stream_load(spark, first_two, store, ckpt)
+    got = loads.venue_stream_load(spark, first_two, store, ckpt, files_per_batch=1)
     again = loads.venue_stream_load(spark, first_two, store, ckpt)
     want = jobs.venue_dedup_load(spark, sf001).drop("id")
     cols = loads.STORE_COLUMNS
@@ -78,7 +78,7 @@ def test_stream_load_writes_keys_once_unless_an_earlier_row_comes_late(spark, tm
 
 def test_page_signal_stream_equals_batch(spark, sf001):
     parts = _split_parquet(os.path.join(sf001, "web_pages.parquet"), 3)
-    got = loads.page_signal_stream(spark, parts)
+    got = loads.page_signal_stream(spark, parts, files_per_batch=1)
     pages = read_table(spark, sf001, "web_pages")
     sig = S.homepage_signals(pages)
     contacts = S.page_contacts(S.site_pages_ok(pages)).select("ord", "email", "year_established", "owner")
@@ -86,6 +86,14 @@ def test_page_signal_stream_equals_batch(spark, sf001):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
+def test_small_files_share_a_micro_batch(spark, sf001, tmp_path):
+    for run, table in ((loads.page_signal_stream, "web_pages"),):
+        parts, out = _split_parquet(os.path.join(sf001, f"{table}.parquet"), 5), str(tmp_path / table)
+        together = run(spark, parts, out, str(tmp_path / f"{table}-ckpt"))
+        assert os.listdir(out) == ["batch=0"]
+        assert sorted(together.collect()) == sorted(run(spark, parts, files_per_batch=2).collect())
+
+
 def test_page_signal_stream_takes_late_pages(spark, sf001):
     # Files arrive newest first: the pages with the lowest ord come last.
     src = os.path.join(sf001, "web_pages.parquet")
@@ -96,7 +104,7 @@ def test_page_signal_stream_takes_late_pages(spark, sf001):
         path = os.path.join(out, f"part-{n:03d}.parquet")
         pq.write_table(table.slice(i * step, step), path)
         os.utime(path, (1_700_000_000 + n, 1_700_000_000 + n))
-    got = loads.page_signal_stream(spark, out)
+    got = loads.page_signal_stream(spark, out, files_per_batch=1)
     pages = read_table(spark, sf001, "web_pages")
     sig = S.homepage_signals(pages)
     contacts = S.page_contacts(S.site_pages_ok(pages)).select("ord", "email", "year_established", "owner")

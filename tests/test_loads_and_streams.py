@@ -87,7 +87,7 @@ def test_page_signal_stream_equals_batch(spark, sf001):
 
 
 def test_small_files_share_a_micro_batch(spark, sf001, tmp_path):
-    for run, table in ((loads.page_signal_stream, "web_pages"),):
+    for run, table in ((loads.page_signal_stream, "web_pages"), (loads.venue_stream_load, "raw_venues")):
         parts, out = _split_parquet(os.path.join(sf001, f"{table}.parquet"), 5), str(tmp_path / table)
         together = run(spark, parts, out, str(tmp_path / f"{table}-ckpt"))
         assert os.listdir(out) == ["batch=0"]

@@ -25,6 +25,23 @@ def test_grid_join_equals_brute_force(spark, sf001):
     assert grid.count() > 0
 
 
+def test_wider_squares_are_searched_only_where_narrow_ones_are_empty(spark):
+    # Made-up streets of small houses 30 m apart, one house alone, one of a single point, and a venue near each.
+    def house(x, y):
+        return [[[{"lon": x + dx * 1e-4, "lat": y + dy * 1e-4} for dx, dy in ((0, 0), (1, 0), (1, 1), (0, 1), (0, 0))]]]
+
+    shapes = [house(-79 + i * 3.7e-4, 43 + j * 2.7e-4) for i in range(-8, 9) for j in range(-8, 9)] + [house(-78.0, 43.0), [[[{"lon": -77.0, "lat": 43.0}]]], house(-77.0, 43.0014)]
+    buildings = spark.createDataFrame([(i, {"building": "yes"}, x) for i, x in enumerate(shapes)],
+                                      "building_id bigint, tags map<string,string>, parts array<array<array<struct<lon:double,lat:double>>>>")
+    venues = spark.createDataFrame([(1, 43.0, -79.0), (2, 43.0007, -78.0), (3, 43.0016, -78.0), (4, 43.0, -77.0), (5, 43.0, -76.0)], "ord bigint, lat double, lon double")
+    every, closest = G.nearby_pairs(venues, buildings), G.closest_pairs(venues, buildings)
+    cols = ["ord", "building_id", "radius_m", "distance_m", "centroid_m"]
+    found = sorted(G.building_candidates(closest).select(*cols).collect())
+    assert found == sorted(G.building_candidates(every).select(*cols).collect())
+    assert {(r.ord, r.radius_m) for r in found} == {(1, 50), (2, 100), (3, 200), (4, 200)}
+    assert closest.where("ord = 1").count() < every.where("ord = 1").count() / 4
+
+
 def test_large_and_broken_shapes_lie_in_few_cells(spark):
     # Made-up shapes: a house, a park 30 km wide, one with a stray vertex and one without numbers.
     def box(x0, y0, x1, y1):

@@ -61,6 +61,12 @@ def test_large_and_broken_shapes_lie_in_few_cells(spark):
     assert sorted(i for i in found if i != 3) == [1, 1, 2]
 
 
+def test_training_rows_come_from_the_stored_frame(spark, sf001):
+    rows = jobs.training_trim(spark, sf001)
+    assert rows.count() > 0 and not any("raw_venues" in f or "buildings" in f for f in rows.inputFiles())
+    assert "Join LeftOuter" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_medians_are_sent_to_the_venues(spark, sf001):
     frame = jobs._light_frame(spark, sf001)
     plan = K._median_lookup(frame, K.capacity_medians(frame))._jdf.queryExecution().executedPlan().toString()

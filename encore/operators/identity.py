@@ -34,6 +34,6 @@ def same_venues(records: DataFrame) -> DataFrame:
     keys = F.array(F.concat(F.lit("~phone:"), "phone"), F.concat(F.lit("~site:"), "site"))
     links = rows.select(F.col("record_id").alias("a"), F.explode(keys).alias("b")).where("b IS NOT NULL")
     roots = components(links).select(F.col("node").alias("record_id"), "root")
-    named = rows.join(roots, "record_id", "left").select("record_id", F.coalesce("root", "record_id").alias("venue_id"))
+    named = rows.join(roots.hint("merge"), "record_id", "left").select("record_id", F.coalesce("root", "record_id").alias("venue_id"))
     sizes = named.groupBy("venue_id").agg(F.count("*").alias("n_records"))
-    return named.join(sizes, "venue_id").select("record_id", "venue_id", "n_records")
+    return named.join(sizes.hint("merge"), "venue_id").select("record_id", "venue_id", "n_records")

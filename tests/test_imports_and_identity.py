@@ -4,7 +4,7 @@ import datetime as dt
 import json
 
 from encore import jobs
-from encore.operators import artists, identity, imports
+from encore.operators import artists, groups, identity, imports
 from encore.sources.tables import SCHEMAS
 
 VENUE_TEXT = ["name", "city", "state_province", "zip_code", "address", "phone", "website", "categories", "genres", "capacity",
@@ -95,3 +95,19 @@ def test_same_venue_through_others(spark):
     got = identity.same_venues(spark.createDataFrame(rows, "record_id string, phone string, website string"))
     together = {"profile:1", "listing:x", "map:2", "map:3", "directory:4"}
     assert {tuple(r) for r in got.collect()} == {(r, "directory:4", 5) for r in together} | {(f"profile:{i}", f"profile:{i}", 1) for i in (5, 6, 7)}
+
+
+def test_records_are_grouped_without_broadcasts(spark, monkeypatch):
+    plans = []
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().sparkPlan().toString())
+        return stored(df, name)
+
+    stored = groups.stored
+    monkeypatch.setattr(groups, "stored", noted)
+    rows = spark.range(40).selectExpr("concat('profile:', id) AS record_id", "string(5550100000 + id DIV 2) AS phone", "concat('http://a.example/', (id + 1) DIV 2) AS website")
+    got = identity.same_venues(rows)
+    assert {r.n_records for r in got.collect()} == {40}
+    plans.append(got._jdf.queryExecution().sparkPlan().toString())
+    assert any("SortMergeJoin" in p for p in plans) and not any("Broadcast" in p for p in plans)

@@ -4,6 +4,7 @@ markup included, and on the sample tables."""
 from encore import jobs
 from encore.functions import rules
 from encore.functions.text import url_key
+from encore.operators import signals as S
 from encore.plans import crawl, refresh
 from encore.sources import pages as P
 from encore.sources.tables import Tables
@@ -171,9 +172,11 @@ def test_seen_keys_are_not_shuffled_to_find_unseen_links(spark, tmp_path):
     spark.range(50_000).selectExpr(f"concat('https://{rules.DIRECTORY_HOST}/venues/', CASE id WHEN 7 THEN 'b' WHEN 8 THEN 'd' ELSE string(id) END) AS link_key").unionByName(
         spark.createDataFrame([(None,)], "link_key string")).write.parquet(str(tmp_path / "seen"))
     seen = spark.read.parquet(str(tmp_path / "seen"))
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)  # plans cut long paths otherwise
     new = P.unseen_links(_pages(spark, rows), seen.distinct())
     assert sorted((r.url.rsplit("/", 1)[1], r.first_ord) for r in new.collect()) == [("a", 0), ("c", 1)]
     lines = new._jdf.queryExecution().sparkPlan().toString().split("\n")  # from the result down to the scans
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
     scan = next(i for i, x in enumerate(lines) if "/seen" in x)
     joins = [i for i, x in enumerate(lines) if "BroadcastHashJoin" in x and "LeftSemi" in x]
     merged = [i for i, x in enumerate(lines) if "Aggregate" in x]
@@ -186,3 +189,15 @@ def test_each_profile_gives_one_row_however_often_it_was_fetched(spark, monkeypa
     for most in (10, 0):  # with page numbers sent to the scan, and without
         monkeypatch.setattr(P, "BROADCAST_PAGES", most)
         assert [(r.ord, r.name) for r in P.profiles_of(_pages(spark, pages), keys).collect()] == [(0, "Hall 0")]
+
+
+def test_only_pages_of_chosen_venues_are_searched_for_contacts(spark):
+    # Made-up sites and addresses.
+    html = "<p>Since 1987. Write to box{}@hall.example</p>"
+    pages = _pages(spark, [(i, url, None, 200, html.format(i), "site", None, None, None, None) for i, url in enumerate(
+        ["https://a.example/about", "https://b.example/contact", "http://c.example/contact", "https://a.example/contact", "https://a.example/menu"])])
+    venues = spark.createDataFrame([(1, " https://a.example/ "), (2, "c.example"), (3, "N/A"), (4, None)], "ord long, website string")
+    chosen = S.contact_pages_of(venues, pages)
+    assert chosen.columns == pages.columns and sorted(r.ord for r in chosen.collect()) == [0, 2, 3]
+    found = sorted(map(tuple, S.contact_enrichment(venues, chosen).collect()))
+    assert found == sorted(map(tuple, S.contact_enrichment(venues, pages).collect())) and {r[4] for r in found} == {1987}

@@ -42,6 +42,24 @@ def test_wider_squares_are_searched_only_where_narrow_ones_are_empty(spark):
     assert closest.where("ord = 1").count() < every.where("ord = 1").count() / 4
 
 
+def test_a_near_building_decides_without_those_further_off(spark):
+    # Made-up rows of houses, about 30 m apart; the third venue has none within 15 m.
+    def house(x, y):
+        return [[[{"lon": x + dx * 1e-4, "lat": y + dy * 1e-4} for dx, dy in ((0, 0), (1, 0), (1, 1), (0, 1), (0, 0))]]]
+
+    shapes = [house(-79 + i * 3.7e-4, 43 + j * 2.7e-4) for i in range(-8, 9) for j in range(-8, 9)] + [house(-78.0, 43.0), house(-78.0, 43.0001)]
+    buildings = spark.createDataFrame([(i, {"amenity": "bar" if i % 3 else "theatre"}, x) for i, x in enumerate(shapes)],
+                                      "building_id bigint, tags map<string,string>, parts array<array<array<struct<lon:double,lat:double>>>>")
+    venues = spark.createDataFrame([(1, 43.0, -79.0, "bar", False), (2, 43.0002, -79.0001, "theatre", True), (3, 43.0005, -78.0, "bar", False), (4, 43.0, -76.0, "bar", False)],
+                                   "ord bigint, lat double, lon double, venue_type string, unit_flag boolean")
+    every, deciding = G.nearby_pairs(venues, buildings), G.deciding_pairs(venues, buildings)
+    found = sorted(G.building_match(G.building_candidates(deciding)).collect())
+    assert found == sorted(G.building_match(G.building_candidates(every)).collect())
+    assert [r.ord for r in found] == [1, 2, 3] and found[2].distance_m > 15
+    assert deciding.where("ord = 1").count() == 1 < every.where("ord = 1 AND pair_radius = 50").count()
+    assert sorted(G.matched_footprints(venues, buildings).collect()) == sorted(G.matched_footprints(venues, buildings, pairs=every).collect())
+
+
 def test_large_and_broken_shapes_lie_in_few_cells(spark):
     # Made-up shapes: a house, a park 30 km wide, one with a stray vertex and one without numbers.
     def box(x0, y0, x1, y1):

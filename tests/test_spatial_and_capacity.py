@@ -79,6 +79,16 @@ def test_large_and_broken_shapes_lie_in_few_cells(spark):
     assert sorted(i for i in found if i != 3) == [1, 1, 2]
 
 
+def test_point_predictions_need_no_quantile_models(spark, sf001, monkeypatch):
+    fitted, fit = [], MD.fit_models
+    monkeypatch.setattr(jobs, "_FITTED", {})
+    monkeypatch.setattr(MD, "fit_models", lambda *args, **named: fitted.append(fit(*args, **named)) or fitted[-1])
+    alone = sorted(jobs.capacity_model(spark, sf001).collect())
+    assert [set(m.trees) for m in fitted] == [{"predicted"}]
+    frame, models = jobs._models(spark, sf001)
+    assert alone and alone == sorted(MD.predict_point(models, frame).collect())
+
+
 def test_training_rows_come_from_the_stored_frame(spark, sf001):
     rows = jobs.training_trim(spark, sf001)
     assert rows.count() > 0 and not any("raw_venues" in f or "buildings" in f for f in rows.inputFiles())

@@ -33,6 +33,11 @@ def test_capacity_hint_examples(spark):
     assert got == [150, None, 200, None, 300]
 
 
+def test_capacity_hint_needs_a_number(spark):
+    got = one_col(spark, ["capacity unknown, seats many", "", "room\nfor 45", "seats ٨٠"], capacity_hint_expr)
+    assert got == [None, None, 45, None]
+
+
 def test_url_key_laws(spark):
     got = one_col(spark, [" HTTPS://Site.example.com/Venues/A/?x=1#top ", "https://site.example.com/venues/a",
                           "nan", None], url_key)
